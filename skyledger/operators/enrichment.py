@@ -17,10 +17,10 @@ ENDPOINT_ATTRIBUTES = [
 ]
 
 FLIGHT_COLUMNS = PERIOD + ["source_file"] + ACCEPTED_COLUMNS
-ENRICHED_COLUMNS = (FLIGHT_COLUMNS
-                    + [f"Origin{o}" for _, o in ENDPOINT_ATTRIBUTES]
-                    + [f"Dest{o}" for _, o in ENDPOINT_ATTRIBUTES]
-                    + ["OriginAirportMatched", "DestAirportMatched"])
+ENRICHMENT_COLUMNS = ([f"Origin{o}" for _, o in ENDPOINT_ATTRIBUTES]
+                      + [f"Dest{o}" for _, o in ENDPOINT_ATTRIBUTES]
+                      + ["OriginAirportMatched", "DestAirportMatched"])
+ENRICHED_COLUMNS = FLIGHT_COLUMNS + ENRICHMENT_COLUMNS
 
 
 def _endpoint(airports: DataFrame, side: str) -> DataFrame:
@@ -32,6 +32,8 @@ def enrich_flights(flights: DataFrame, airports: DataFrame,
                    broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
     """Left-join the airport dimension on ``Origin = IATA`` and on ``Dest = IATA``.
 
+    Flight columns pass through unchanged, followed by both ends' attributes
+    and match flags.
     Codes match exactly: a flight code with a stray space or in lower case
     matches nothing, its attributes stay NULL and its match flag is false.
     ``airports`` must hold each IATA code once (see ``unique_airports``), so
@@ -45,9 +47,8 @@ def enrich_flights(flights: DataFrame, airports: DataFrame,
     joined = (flights.join(o, F.col("Origin") == F.col("_Origin_iata"), "left")
               .join(d, F.col("Dest") == F.col("_Dest_iata"), "left"))
     return joined.select(
-        *FLIGHT_COLUMNS,
-        *[f"Origin{x}" for _, x in ENDPOINT_ATTRIBUTES],
-        *[f"Dest{x}" for _, x in ENDPOINT_ATTRIBUTES],
+        *flights.columns,
+        *ENRICHMENT_COLUMNS[:-2],
         F.col("_Origin_iata").isNotNull().alias("OriginAirportMatched"),
         F.col("_Dest_iata").isNotNull().alias("DestAirportMatched"),
     )

@@ -74,13 +74,28 @@ def flight_rejects(raw: DataFrame, classified: DataFrame | None = None) -> DataF
 ACCEPTED_COLUMNS = [c for c in FLIGHT_SOURCE_COLUMNS if c not in ("Year", "Month")]
 
 
+def accepted_raw(classified: DataFrame) -> DataFrame:
+    """Classified rows that break no rule, still as raw text."""
+    return classified.where(F.size(REASONS) == 0).drop(REASONS)
+
+
+def type_accepted(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Accepted raw rows cast to their typed schema, then any ``extra`` columns unchanged.
+
+    Apply this last, above any join: the casts also occur inside the rule
+    expressions, and Catalyst derives one extra constraint per aliased cast
+    for every join above them, which grows exponentially with the columns.
+    """
+    return rows.select(*_period(), *[_typed(x) for x in ACCEPTED_COLUMNS], *(extra or []))
+
+
 def accepted_flights(raw: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Typed rows of the records that break no rule, without Year and Month.
 
     The period columns come from the file: ``report_year``, ``report_month``.
     """
     c = classified if classified is not None else classify_flights(raw)
-    return c.where(F.size(REASONS) == 0).select(*_period(), *[_typed(x) for x in ACCEPTED_COLUMNS])
+    return type_accepted(accepted_raw(c))
 
 
 # ---------------------------------------------------------------- airports

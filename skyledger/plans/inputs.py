@@ -49,8 +49,17 @@ class StageInputs:
 
     @cached_property
     def airport_dimension(self) -> DataFrame:
-        return validation.unique_airports(self.accepted_airports)
+        """Accepted airports keyed by IATA, or no rows at all when an accepted code repeats.
+
+        A repeated code fails the airport build, which then provides no
+        airports; duplicates are never dropped.  The check is one small
+        aggregate over the airport list.
+        """
+        repeated = validation.duplicate_iata_codes(self.accepted_airports).limit(1).count()
+        return self.accepted_airports.limit(0) if repeated else self.accepted_airports
 
     @cached_property
     def enriched_flights(self) -> DataFrame:
-        return enrichment.enrich_flights(self.accepted_flights, self.airport_dimension)
+        # Join the raw accepted rows and cast afterwards: see validation.type_accepted.
+        joined = enrichment.enrich_flights(validation.accepted_raw(self.classified_flights), self.airport_dimension)
+        return validation.type_accepted(joined, enrichment.ENRICHMENT_COLUMNS)
