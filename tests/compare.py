@@ -7,6 +7,7 @@ NULL; arrays compare element-wise in order; maps compare as sorted items.
 from __future__ import annotations
 
 import math
+from datetime import datetime, timezone
 from collections import Counter
 
 import duckdb
@@ -24,6 +25,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits: int):
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
