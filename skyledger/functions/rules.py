@@ -44,8 +44,24 @@ AIRPORT_DOUBLE_COLUMNS = ["Latitude", "Longitude", "Timezone"]
 
 
 def reasons(rules: list[tuple[str, Column]]) -> Column:
-    """array of the codes whose condition is true, in rule order (never NULL)."""
-    return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in rules]))
+    """array of the codes whose condition is true, in rule order (never NULL).
+
+    Built as a concatenation of one- or zero-element arrays, which keeps the
+    whole classification inside whole-stage code generation (a lambda-based
+    array function would force row-by-row interpretation of the stage).
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(code))).otherwise(empty)
+                      for code, cond in rules])
+
+
+def breaks_any(rules: list[tuple[str, Column]]) -> Column:
+    """True when at least one rule is broken (never NULL)."""
+    out = None
+    for _, cond in rules:
+        c = F.coalesce(cond, F.lit(False))
+        out = c if out is None else out | c
+    return out
 
 
 def flight_rules(year_col: str = "file_year", month_col: str = "file_month") -> list[tuple[str, Column]]:

@@ -19,6 +19,7 @@ from skyledger.functions.measures import (
     rollup_measures,
     safe_rate,
     season_of,
+    with_rates,
 )
 from skyledger.operators.validation import PERIOD
 
@@ -75,6 +76,26 @@ AIRPORT_SUMMARY_COLUMNS = (PERIOD + ["airport", "airport_name", "latitude", "lon
                               "departure_cancellation_rate", "arrival_cancellation_rate"])
 
 
+def _merge_airport_sides(dep: DataFrame, arr: DataFrame) -> DataFrame:
+    """Full outer join of departure and arrival sides per (period, airport), with zero counts for a missing side."""
+    both = dep.join(arr, PERIOD + ["airport"], "full")
+    has_dep = F.col("scheduled_departures").isNotNull()
+    out = both.select(
+        *PERIOD, "airport",
+        F.when(has_dep, F.col("_dep_name")).otherwise(F.col("_arr_name")).alias("airport_name"),
+        F.when(has_dep, F.col("_dep_lat")).otherwise(F.col("_arr_lat")).alias("latitude"),
+        F.when(has_dep, F.col("_dep_lon")).otherwise(F.col("_arr_lon")).alias("longitude"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _AIRPORT_COUNTS],
+        "average_departure_delay_minutes", "average_arrival_delay_minutes")
+    return out.select(
+        *AIRPORT_SUMMARY_COLUMNS[:-4],
+        safe_rate(F.col("delayed_departures"), F.col("departure_result_flights")).alias("departure_delay_rate"),
+        safe_rate(F.col("delayed_arrivals"), F.col("arrival_result_flights")).alias("arrival_delay_rate"),
+        safe_rate(F.col("cancelled_departures"), F.col("scheduled_departures")).alias("departure_cancellation_rate"),
+        safe_rate(F.col("cancelled_arrivals"), F.col("scheduled_arrivals")).alias("arrival_cancellation_rate"),
+    )
+
+
 def airport_summary(enriched: DataFrame, threshold: float = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
     """Departure measures by Origin (on DepDelay) and arrival measures by Dest, merged per airport.
 
@@ -92,22 +113,7 @@ def airport_summary(enriched: DataFrame, threshold: float = DEFAULT_DELAY_THRESH
         F.max("DestLatitude").alias("_arr_lat"),
         F.max("DestLongitude").alias("_arr_lon"),
         *outcome_aggs("ArrDelay", threshold, _ARRIVAL_NAMES))
-    both = dep.join(arr, PERIOD + ["airport"], "full")
-    has_dep = F.col("scheduled_departures").isNotNull()
-    out = both.select(
-        *PERIOD, "airport",
-        F.when(has_dep, F.col("_dep_name")).otherwise(F.col("_arr_name")).alias("airport_name"),
-        F.when(has_dep, F.col("_dep_lat")).otherwise(F.col("_arr_lat")).alias("latitude"),
-        F.when(has_dep, F.col("_dep_lon")).otherwise(F.col("_arr_lon")).alias("longitude"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _AIRPORT_COUNTS],
-        "average_departure_delay_minutes", "average_arrival_delay_minutes")
-    return out.select(
-        *AIRPORT_SUMMARY_COLUMNS[:-4],
-        safe_rate(F.col("delayed_departures"), F.col("departure_result_flights")).alias("departure_delay_rate"),
-        safe_rate(F.col("delayed_arrivals"), F.col("arrival_result_flights")).alias("arrival_delay_rate"),
-        safe_rate(F.col("cancelled_departures"), F.col("scheduled_departures")).alias("departure_cancellation_rate"),
-        safe_rate(F.col("cancelled_arrivals"), F.col("scheduled_arrivals")).alias("arrival_cancellation_rate"),
-    )
+    return _merge_airport_sides(dep, arr)
 
 
 def airport_connectivity(enriched: DataFrame) -> DataFrame:
@@ -211,3 +217,123 @@ def carrier_range_rollup(flights: DataFrame, first: tuple[int, int] | None = Non
     if last is not None:
         f = f.where(period_index() <= last[0] * 12 + last[1] - 1)
     return measures(f, [F.col("Reporting_Airline").alias("reporting_airline")], threshold)
+
+
+# ------------------------------------------------------------ shared cells
+#
+# A job that builds several monthly tables reads the flights once: it first
+# aggregates them into cells keyed by (period, origin, destination, carrier,
+# cancellation code) holding additive sums, and rolls every table up from
+# the cells.  Cells are bounded by routes x carriers x codes per month, far
+# fewer than flights, and Spark combines them inside each task before the
+# shuffle, so a hub airport or a large carrier adds partial rows, not skew.
+
+CELL_KEYS = PERIOD + ["Origin", "Dest", "Reporting_Airline", "cancellation_code"]
+_ATTRIBUTES = [("OriginAirportName", "o_name"), ("OriginLatitude", "o_lat"), ("OriginLongitude", "o_lon"),
+               ("DestAirportName", "d_name"), ("DestLatitude", "d_lat"), ("DestLongitude", "d_lon")]
+
+
+def cancellation_code():
+    """Trimmed cancellation code; NULL or blank becomes UNKNOWN, case is kept."""
+    return F.coalesce(F.nullif(F.trim(F.col("CancellationCode")), F.lit("")), F.lit("UNKNOWN"))
+
+
+def flight_cells(flights: DataFrame, threshold: float = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
+    """Additive per-cell sums from which every monthly table is rolled up.
+
+    Endpoint attributes are carried when ``flights`` is enriched.
+    """
+    t = F.lit(float(threshold))
+    cancelled, arr, dep = F.col("Cancelled"), F.col("ArrDelay"), F.col("DepDelay")
+    arr_res, dep_res = ~cancelled & arr.isNotNull(), ~cancelled & dep.isNotNull()
+    attrs = [F.max(src).alias(dst) for src, dst in _ATTRIBUTES if src in flights.columns]
+    return flights.groupBy(*PERIOD, "Origin", "Dest", "Reporting_Airline",
+                           F.when(cancelled, cancellation_code()).alias("cancellation_code")).agg(
+        *attrs,
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(~cancelled).alias("operated"),
+        F.count_if(cancelled).alias("cancelled"),
+        F.count_if(arr_res).alias("arr_results"),
+        F.count_if(arr_res & (arr >= t)).alias("arr_delayed"),
+        F.sum(F.when(arr_res, arr)).alias("arr_delay_sum"),
+        F.count_if(dep_res).alias("dep_results"),
+        F.count_if(dep_res & (dep >= t)).alias("dep_delayed"),
+        F.sum(F.when(dep_res, dep)).alias("dep_delay_sum"),
+        F.sum("Distance").alias("distance_sum"),
+        F.count("Distance").alias("distance_n"))
+
+
+def _cell_sums(side: str = "arr") -> list:
+    return [F.sum("n").cast("bigint").alias("scheduled_flights"),
+            F.sum("operated").cast("bigint").alias("operated_flights"),
+            F.sum(f"{side}_results").cast("bigint").alias("arrival_result_flights"),
+            F.sum(f"{side}_delayed").cast("bigint").alias("delayed_flights"),
+            F.sum("cancelled").cast("bigint").alias("cancelled_flights"),
+            F.sum(f"{side}_delay_sum").alias("_delay_sum")]
+
+
+def _cell_measures(agg: DataFrame, keys: list[str]) -> DataFrame:
+    mean = F.when(F.col("arrival_result_flights") > 0, F.col("_delay_sum") / F.col("arrival_result_flights"))
+    return with_rates(agg.withColumn("average_arrival_delay_minutes", mean)).select(*keys, *MEASURE_COLUMNS)
+
+
+def carrier_summary_from_cells(cells: DataFrame) -> DataFrame:
+    keys = PERIOD + ["reporting_airline"]
+    agg = cells.groupBy(*PERIOD, F.col("Reporting_Airline").alias("reporting_airline")).agg(*_cell_sums())
+    return _cell_measures(agg, keys)
+
+
+def month_summary_from_cells(cells: DataFrame) -> DataFrame:
+    m = _cell_measures(cells.groupBy(*PERIOD).agg(*_cell_sums()), PERIOD)
+    return m.select(*PERIOD, season_of("report_month").alias("season"), *MEASURE_COLUMNS)
+
+
+def airport_summary_from_cells(cells: DataFrame) -> DataFrame:
+    dep = cells.groupBy(*PERIOD, F.col("Origin").alias("airport")).agg(
+        F.max("o_name").alias("_dep_name"), F.max("o_lat").alias("_dep_lat"), F.max("o_lon").alias("_dep_lon"),
+        F.sum("n").alias("scheduled_departures"), F.sum("operated").alias("operated_departures"),
+        F.sum("dep_results").alias("departure_result_flights"), F.sum("dep_delayed").alias("delayed_departures"),
+        F.sum("cancelled").alias("cancelled_departures"), F.sum("dep_delay_sum").alias("_dep_sum"))
+    arr = cells.groupBy(*PERIOD, F.col("Dest").alias("airport")).agg(
+        F.max("d_name").alias("_arr_name"), F.max("d_lat").alias("_arr_lat"), F.max("d_lon").alias("_arr_lon"),
+        F.sum("n").alias("scheduled_arrivals"), F.sum("operated").alias("operated_arrivals"),
+        F.sum("arr_results").alias("arrival_result_flights"), F.sum("arr_delayed").alias("delayed_arrivals"),
+        F.sum("cancelled").alias("cancelled_arrivals"), F.sum("arr_delay_sum").alias("_arr_sum"))
+    dep = dep.withColumn("average_departure_delay_minutes",
+                         F.when(F.col("departure_result_flights") > 0,
+                                F.col("_dep_sum") / F.col("departure_result_flights"))).drop("_dep_sum")
+    arr = arr.withColumn("average_arrival_delay_minutes",
+                         F.when(F.col("arrival_result_flights") > 0,
+                                F.col("_arr_sum") / F.col("arrival_result_flights"))).drop("_arr_sum")
+    return _merge_airport_sides(dep, arr)
+
+
+def airport_connectivity_from_cells(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*PERIOD, F.col("Origin").alias("airport")).agg(
+        F.max("o_name").alias("airport_name"), F.max("o_lat").alias("latitude"), F.max("o_lon").alias("longitude"),
+        F.sum("n").cast("bigint").alias("scheduled_departures"),
+        F.sum("operated").cast("bigint").alias("operated_departures"),
+        F.count_distinct("Dest").cast("bigint").alias("unique_destinations"),
+        F.count_distinct("Reporting_Airline").cast("bigint").alias("unique_carriers"))
+
+
+def route_summary_from_cells(cells: DataFrame) -> DataFrame:
+    keys = PERIOD + ["origin", "destination"]
+    agg = cells.groupBy(*PERIOD, F.col("Origin").alias("origin"), F.col("Dest").alias("destination")).agg(
+        F.max("o_name").alias("origin_airport_name"), F.max("d_name").alias("destination_airport_name"),
+        F.max("o_lat").alias("origin_latitude"), F.max("o_lon").alias("origin_longitude"),
+        F.max("d_lat").alias("destination_latitude"), F.max("d_lon").alias("destination_longitude"),
+        (F.sum("distance_sum") / F.sum("distance_n")).alias("average_distance_miles"), *_cell_sums())
+    m = _cell_measures(agg, keys + ["origin_airport_name", "destination_airport_name", "origin_latitude",
+                                    "origin_longitude", "destination_latitude", "destination_longitude",
+                                    "average_distance_miles"])
+    return m.select(*ROUTE_SUMMARY_COLUMNS)
+
+
+def cancellation_summary_from_cells(cells: DataFrame) -> DataFrame:
+    per_code = (cells.where(F.col("cancellation_code").isNotNull())
+                .groupBy(*PERIOD, "cancellation_code").agg(F.sum("cancelled").cast("bigint").alias("cancelled_flights")))
+    total = F.sum("cancelled_flights").over(Window.partitionBy(*PERIOD)).cast("bigint")
+    return (per_code.withColumn("all_cancelled_flights", total)
+            .withColumn("cancellation_share",
+                        safe_rate(F.col("cancelled_flights"), F.col("all_cancelled_flights"))))

@@ -22,6 +22,7 @@ from skyledger.functions.rules import (
     FLIGHT_INT_COLUMNS,
     FLIGHT_SOURCE_COLUMNS,
     airport_rules,
+    breaks_any,
     flight_rules,
     reasons,
 )
@@ -57,16 +58,20 @@ def typed_flights(raw: DataFrame) -> DataFrame:
     return raw.select(*_period(), *[_typed(c) for c in FLIGHT_SOURCE_COLUMNS])
 
 
+ACCEPTED_FLAG = "_accepted"
+
+
 def classify_flights(raw: DataFrame) -> DataFrame:
-    """Raw rows plus ``rejection_reasons``: every broken rule, in rule order."""
-    return raw.withColumn(REASONS, reasons(flight_rules()))
+    """Raw rows plus ``rejection_reasons`` (every broken rule, in rule order) and an accepted flag."""
+    rules = flight_rules()
+    return raw.withColumn(REASONS, reasons(rules)).withColumn(ACCEPTED_FLAG, ~breaks_any(rules))
 
 
 def flight_rejects(raw: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Rows that break at least one rule, raw text kept; Year and Month renamed SourceYear, SourceMonth."""
     c = classified if classified is not None else classify_flights(raw)
     rest = [x for x in FLIGHT_SOURCE_COLUMNS if x not in ("Year", "Month")]
-    return (c.where(F.size(REASONS) > 0)
+    return (c.where(~F.col(ACCEPTED_FLAG))
             .select(*_period(), F.col("Year").alias("SourceYear"), F.col("Month").alias("SourceMonth"),
                     *rest, REASONS))
 
@@ -76,7 +81,7 @@ ACCEPTED_COLUMNS = [c for c in FLIGHT_SOURCE_COLUMNS if c not in ("Year", "Month
 
 def accepted_raw(classified: DataFrame) -> DataFrame:
     """Classified rows that break no rule, still as raw text."""
-    return classified.where(F.size(REASONS) == 0).drop(REASONS)
+    return classified.where(F.col(ACCEPTED_FLAG)).drop(REASONS, ACCEPTED_FLAG)
 
 
 def type_accepted(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -105,6 +110,7 @@ def classify_airports(raw: DataFrame) -> DataFrame:
     return raw.select(*AIRPORT_COLUMNS).withColumn(REASONS, reasons(airport_rules()))
 
 
+
 def airport_rejects(raw: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     c = classified if classified is not None else classify_airports(raw)
     return c.where(F.size(REASONS) > 0).select(*AIRPORT_COLUMNS, REASONS)

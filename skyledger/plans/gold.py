@@ -13,26 +13,29 @@ ANALYTICS_TABLES = ["month_summary", "season_summary", "airport_summary", "airpo
                     "route_summary", "cancellation_summary", "route_scores", "airport_scores"]
 
 
-def analytics_tables(s: StageInputs) -> dict[str, DataFrame]:
-    """The eight month-level tables built from one enriched input."""
-    t = s.threshold
-    enriched = s.enriched_flights
-    months = summaries.month_summary(enriched, t)
-    airports = summaries.airport_summary(enriched, t)
-    connectivity = summaries.airport_connectivity(enriched)
-    routes = summaries.route_summary(enriched, t)
+def tables_from_cells(cells: DataFrame) -> dict[str, DataFrame]:
+    """The eight month-level tables, all rolled up from one set of flight cells."""
+    months = summaries.month_summary_from_cells(cells)
+    airports = summaries.airport_summary_from_cells(cells)
+    connectivity = summaries.airport_connectivity_from_cells(cells)
+    routes = summaries.route_summary_from_cells(cells)
     return {
         "month_summary": months,
         "season_summary": summaries.season_summary(months),
         "airport_summary": airports,
         "airport_connectivity": connectivity,
         "route_summary": routes,
-        "cancellation_summary": summaries.cancellation_summary(enriched),
+        "cancellation_summary": summaries.cancellation_summary_from_cells(cells),
         "route_scores": scores.route_scores(routes),
         "airport_scores": scores.airport_scores(airports, connectivity),
     }
 
 
+def analytics_tables(s: StageInputs) -> dict[str, DataFrame]:
+    """The eight month-level tables from one pass over the enriched flights."""
+    return tables_from_cells(s.cells)
+
+
 def carrier_gold_build(spark: SparkSession, folder: str, threshold: float = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
     """Per period and carrier: the delay and cancellation measures."""
     s = StageInputs(spark, folder, threshold)
@@ -48,7 +51,7 @@ def season_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airport_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.airport_summary(StageInputs(spark, folder).enriched_flights)
+    return summaries.airport_summary_from_cells(StageInputs(spark, folder).cells)
 
 
 def airport_connectivity(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +72,8 @@ def route_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_scores(spark: SparkSession, folder: str) -> DataFrame:
     s = StageInputs(spark, folder)
-    return scores.airport_scores(summaries.airport_summary(s.enriched_flights),
-                                 summaries.airport_connectivity(s.enriched_flights))
+    return scores.airport_scores(summaries.airport_summary_from_cells(s.cells),
+                                 summaries.airport_connectivity_from_cells(s.cells))
 
 
 def analytics_gold_build(spark: SparkSession, folder: str,

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.measures import DEFAULT_DELAY_THRESHOLD, check_threshold
-from skyledger.operators import enrichment, validation
+from skyledger.operators import enrichment, summaries, validation
 from skyledger.sources import tables
 
 
@@ -58,6 +58,16 @@ class StageInputs:
         repeated = validation.duplicate_iata_codes(self.accepted_airports).limit(1).count()
         return self.accepted_airports.limit(0) if repeated else self.accepted_airports
 
+    @cached_property
+    def cells(self) -> DataFrame:
+        """Enriched flights aggregated to (period, origin, destination, carrier, code) cells, materialised once.
+
+        Every enriched summary table rolls up from these cells.  Checkpointing
+        them (a small aggregate) to the cluster's checkpoint folder means the
+        flights are read and classified once per job, not once per table.
+        """
+        return summaries.flight_cells(self.enriched_flights, self.threshold).checkpoint()
+
     @cached_property
     def enriched_flights(self) -> DataFrame:
         # Join the raw accepted rows and cast afterwards: see validation.type_accepted.

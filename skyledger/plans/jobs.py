@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import DEFAULT_DELAY_THRESHOLD
 from skyledger.functions.rules import FLIGHT_SOURCE_COLUMNS
-from skyledger.operators import enrichment, quality, scores, serving, summaries, validation
+from skyledger.operators import enrichment, quality, serving, summaries, validation
 from skyledger.operators.validation import PERIOD
 from skyledger.sources.ledger import append_records, read_ledger
 
@@ -324,17 +324,11 @@ def build_analytics_gold(spark: SparkSession, store: str, threshold: int = DEFAU
     that gained a month, from the stored current month rows of that year, and
     replace that year's season partition.
     """
+    from skyledger.plans.gold import tables_from_cells
+
     flights, todo = _gold_input(spark, store, "analytics_gold", threshold)
-    flights = flights.persist()
-    months = summaries.month_summary(flights, threshold)
-    airports = summaries.airport_summary(flights, threshold)
-    connectivity = summaries.airport_connectivity(flights)
-    routes = summaries.route_summary(flights, threshold)
-    built = {"month_summary": months, "season_summary": summaries.season_summary(months),
-             "airport_summary": airports, "airport_connectivity": connectivity, "route_summary": routes,
-             "cancellation_summary": summaries.cancellation_summary(flights),
-             "route_scores": scores.route_scores(routes),
-             "airport_scores": scores.airport_scores(airports, connectivity)}
+    cells = summaries.flight_cells(flights, threshold).persist()
+    built = tables_from_cells(cells)
     _raise_on_failed(quality.gold_reconciliation(flights, built), "analytics reconciliation")
     periods = flights.select(*GOLD_PARTITIONS).distinct()
     for name, df in built.items():
@@ -349,7 +343,7 @@ def build_analytics_gold(spark: SparkSession, store: str, threshold: int = DEFAU
     seasons = summaries.season_summary(stored_months).withColumn("delay_threshold_minutes", F.lit(int(threshold)))
     (seasons.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_year", "delay_threshold_minutes").parquet(f"{store}/gold/season_summary"))
-    flights.unpersist()
+    cells.unpersist()
     stored = []
     for n in built:
         df = (spark.read.parquet(f"{store}/gold/season_summary")

@@ -45,7 +45,7 @@ def cancellation_reasons(spark: SparkSession, folder: str, year=None, month="all
 def airport_reliability(spark: SparkSession, folder: str, year=None, month="all", season="all",
                         airport: str | None = None) -> DataFrame:
     s = StageInputs(spark, folder)
-    return reports.airport_reliability(summaries.airport_summary(s.enriched_flights), year, month, season, airport)
+    return reports.airport_reliability(summaries.airport_summary_from_cells(s.cells), year, month, season, airport)
 
 
 def yearly_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,32 +69,32 @@ def busiest_routes(spark: SparkSession, folder: str, year=None, month="all", sea
 
 
 def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
-    s = StageInputs(spark, folder)
-    months = _months(s)
+    cells = StageInputs(spark, folder).cells
+    months = summaries.month_summary_from_cells(cells)
     return reports.filter_domains(months, summaries.season_summary(months),
-                                  summaries.carrier_summary(s.accepted_flights),
-                                  summaries.airport_summary(s.enriched_flights),
-                                  summaries.route_summary(s.enriched_flights))
+                                  summaries.carrier_summary_from_cells(cells),
+                                  summaries.airport_summary_from_cells(cells),
+                                  summaries.route_summary_from_cells(cells))
 
 
 def dashboard_bundle(spark: SparkSession, folder: str, year=None, month="all", season="all",
                      carrier: str | None = None, airport: str | None = None,
                      route: str | None = None) -> dict[str, DataFrame]:
-    """Every report section for one filter set, by section name."""
-    s = StageInputs(spark, folder)
-    months = _months(s)
-    reliability = reports.airport_reliability(summaries.airport_summary(s.enriched_flights),
+    """Every report section for one filter set, by section name, from one pass over the flights."""
+    cells = StageInputs(spark, folder).cells
+    months = summaries.month_summary_from_cells(cells)
+    reliability = reports.airport_reliability(summaries.airport_summary_from_cells(cells),
                                               year, month, season, airport)
-    traffic = reports.route_traffic(summaries.route_summary(s.enriched_flights), year, month, season,
+    traffic = reports.route_traffic(summaries.route_summary_from_cells(cells), year, month, season,
                                     route, airport)
     return {
         "kpis": reports.period_kpis(months, year, month, season),
         "coverage": reports.month_coverage(months, year, month, season),
-        "carriers": reports.carrier_performance(summaries.carrier_summary(s.accepted_flights),
+        "carriers": reports.carrier_performance(summaries.carrier_summary_from_cells(cells),
                                                 year, month, season, carrier),
         "trend": reports.monthly_delay_trend(months),
         "cancellation_reasons": reports.cancellation_reasons(
-            summaries.cancellation_summary(s.accepted_flights), year, month, season),
+            summaries.cancellation_summary_from_cells(cells), year, month, season),
         "airports": reliability,
         "yearly_comparison": reports.yearly_comparison(months),
         "routes": traffic,

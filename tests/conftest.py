@@ -30,6 +30,7 @@ def spark():
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
          .config("spark.driver.memory", "4g")
+         .config("spark.driver.extraJavaOptions", "-XX:-DontCompileHugeMethods")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     yield s
