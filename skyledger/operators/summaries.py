@@ -76,17 +76,14 @@ AIRPORT_SUMMARY_COLUMNS = (PERIOD + ["airport", "airport_name", "latitude", "lon
                               "departure_cancellation_rate", "arrival_cancellation_rate"])
 
 
-def _merge_airport_sides(dep: DataFrame, arr: DataFrame) -> DataFrame:
-    """Full outer join of departure and arrival sides per (period, airport), with zero counts for a missing side."""
+def _merge_airport_sides(dep: DataFrame, arr: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Full outer join of departure and arrival sides per (period, airport); a missing side counts zero."""
     both = dep.join(arr, PERIOD + ["airport"], "full")
-    has_dep = F.col("scheduled_departures").isNotNull()
     out = both.select(
         *PERIOD, "airport",
-        F.when(has_dep, F.col("_dep_name")).otherwise(F.col("_arr_name")).alias("airport_name"),
-        F.when(has_dep, F.col("_dep_lat")).otherwise(F.col("_arr_lat")).alias("latitude"),
-        F.when(has_dep, F.col("_dep_lon")).otherwise(F.col("_arr_lon")).alias("longitude"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _AIRPORT_COUNTS],
         "average_departure_delay_minutes", "average_arrival_delay_minutes")
+    out = attach_attributes(out, attributes, "airport", ("airport_name", "latitude", "longitude"))
     return out.select(
         *AIRPORT_SUMMARY_COLUMNS[:-4],
         safe_rate(F.col("delayed_departures"), F.col("departure_result_flights")).alias("departure_delay_rate"),
@@ -96,47 +93,61 @@ def _merge_airport_sides(dep: DataFrame, arr: DataFrame) -> DataFrame:
     )
 
 
-def airport_summary(enriched: DataFrame, threshold: float = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
+def airport_attributes(airports: DataFrame) -> DataFrame:
+    """Per IATA code: name, latitude and longitude, for labelling aggregated rows."""
+    return airports.select(F.col("IATA").alias("code"), F.col("Name").alias("name"),
+                           F.col("Latitude").alias("latitude"), F.col("Longitude").alias("longitude"))
+
+
+def attach_attributes(df: DataFrame, attributes: DataFrame, code_col: str, names: tuple[str, str, str]) -> DataFrame:
+    """Left-join airport name and coordinates onto aggregated rows by exact code.
+
+    Attributes depend only on the airport code, so they are joined after
+    aggregating: the join sees one row per airport and period, not one per
+    flight, and no text is carried through the aggregation buffers.
+    """
+    key = f"_{code_col}_code"
+    a = attributes.select(F.col("code").alias(key), F.col("name").alias(names[0]),
+                          F.col("latitude").alias(names[1]), F.col("longitude").alias(names[2]))
+    return df.join(a, F.col(code_col) == F.col(key), "left").drop(key)
+
+
+def airport_summary(flights: DataFrame, attributes: DataFrame,
+                    threshold: float = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
     """Departure measures by Origin (on DepDelay) and arrival measures by Dest, merged per airport.
 
     A cancelled flight counts at both of its ends.  A side without flights has
-    zero counts and NULL means and rates.  Name and coordinates come from the
-    departure side when the airport has departures, else from the arrival side.
+    zero counts and NULL means and rates.  Name and coordinates are those of
+    the accepted airport with exactly this code (NULL when none matches).
     """
-    dep = enriched.groupBy(*PERIOD, F.col("Origin").alias("airport")).agg(
-        F.max("OriginAirportName").alias("_dep_name"),
-        F.max("OriginLatitude").alias("_dep_lat"),
-        F.max("OriginLongitude").alias("_dep_lon"),
+    dep = flights.groupBy(*PERIOD, F.col("Origin").alias("airport")).agg(
         *outcome_aggs("DepDelay", threshold, _DEPARTURE_NAMES))
-    arr = enriched.groupBy(*PERIOD, F.col("Dest").alias("airport")).agg(
-        F.max("DestAirportName").alias("_arr_name"),
-        F.max("DestLatitude").alias("_arr_lat"),
-        F.max("DestLongitude").alias("_arr_lon"),
+    arr = flights.groupBy(*PERIOD, F.col("Dest").alias("airport")).agg(
         *outcome_aggs("ArrDelay", threshold, _ARRIVAL_NAMES))
-    return _merge_airport_sides(dep, arr)
+    return _merge_airport_sides(dep, arr, attributes)
 
 
-def airport_connectivity(enriched: DataFrame) -> DataFrame:
+def airport_connectivity(flights: DataFrame, attributes: DataFrame) -> DataFrame:
     """Per period and origin: scheduled and operated departures, exact distinct destinations and carriers.
 
     Flights are first reduced to one row per (period, origin, destination,
     carrier); the two distinct counts then run over that much smaller set.
     Cancelled flights are included.
     """
-    cells = enriched.groupBy(*PERIOD, F.col("Origin").alias("airport"), "Dest", "Reporting_Airline").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(~F.col("Cancelled")).alias("_op"),
-        F.max("OriginAirportName").alias("_name"),
-        F.max("OriginLatitude").alias("_lat"),
-        F.max("OriginLongitude").alias("_lon"))
-    return cells.groupBy(*PERIOD, "airport").agg(
-        F.max("_name").alias("airport_name"),
-        F.max("_lat").alias("latitude"),
-        F.max("_lon").alias("longitude"),
-        F.sum("_n").cast("bigint").alias("scheduled_departures"),
-        F.sum("_op").cast("bigint").alias("operated_departures"),
+    cells = flights.groupBy(*PERIOD, "Origin", "Dest", "Reporting_Airline").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("Cancelled")).alias("operated"))
+    return _connectivity(cells, attributes)
+
+
+def _connectivity(cells: DataFrame, attributes: DataFrame) -> DataFrame:
+    g = cells.groupBy(*PERIOD, F.col("Origin").alias("airport")).agg(
+        F.sum("n").cast("bigint").alias("scheduled_departures"),
+        F.sum("operated").cast("bigint").alias("operated_departures"),
         F.count_distinct("Dest").cast("bigint").alias("unique_destinations"),
         F.count_distinct("Reporting_Airline").cast("bigint").alias("unique_carriers"))
+    g = attach_attributes(g, attributes, "airport", ("airport_name", "latitude", "longitude"))
+    return g.select(*PERIOD, "airport", "airport_name", "latitude", "longitude", "scheduled_departures",
+                    "operated_departures", "unique_destinations", "unique_carriers")
 
 
 ROUTE_SUMMARY_COLUMNS = (PERIOD + ["origin", "destination", "origin_airport_name",
@@ -147,18 +158,19 @@ ROUTE_SUMMARY_COLUMNS = (PERIOD + ["origin", "destination", "origin_airport_name
                             "arrival_delay_rate", "cancellation_rate"])
 
 
-def route_summary(enriched: DataFrame, threshold: float = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
+def _route_attributes(df: DataFrame, attributes: DataFrame) -> DataFrame:
+    df = attach_attributes(df, attributes, "origin", ("origin_airport_name", "origin_latitude", "origin_longitude"))
+    df = attach_attributes(df, attributes, "destination",
+                           ("destination_airport_name", "destination_latitude", "destination_longitude"))
+    return df.select(*ROUTE_SUMMARY_COLUMNS)
+
+
+def route_summary(flights: DataFrame, attributes: DataFrame,
+                  threshold: float = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
     """Per period and directed route: measures, mean distance (cancelled included), endpoint attributes."""
-    m = measures(enriched, PERIOD + [F.col("Origin").alias("origin"), F.col("Dest").alias("destination")],
-                 threshold,
-                 extra=[F.max("OriginAirportName").alias("origin_airport_name"),
-                        F.max("DestAirportName").alias("destination_airport_name"),
-                        F.max("OriginLatitude").alias("origin_latitude"),
-                        F.max("OriginLongitude").alias("origin_longitude"),
-                        F.max("DestLatitude").alias("destination_latitude"),
-                        F.max("DestLongitude").alias("destination_longitude"),
-                        F.avg("Distance").alias("average_distance_miles")])
-    return m.select(*ROUTE_SUMMARY_COLUMNS)
+    m = measures(flights, PERIOD + [F.col("Origin").alias("origin"), F.col("Dest").alias("destination")],
+                 threshold, extra=[F.avg("Distance").alias("average_distance_miles")])
+    return _route_attributes(m, attributes)
 
 
 def cancellation_summary(flights: DataFrame) -> DataFrame:
@@ -229,8 +241,6 @@ def carrier_range_rollup(flights: DataFrame, first: tuple[int, int] | None = Non
 # shuffle, so a hub airport or a large carrier adds partial rows, not skew.
 
 CELL_KEYS = PERIOD + ["Origin", "Dest", "Reporting_Airline", "cancellation_code"]
-_ATTRIBUTES = [("OriginAirportName", "o_name"), ("OriginLatitude", "o_lat"), ("OriginLongitude", "o_lon"),
-               ("DestAirportName", "d_name"), ("DestLatitude", "d_lat"), ("DestLongitude", "d_lon")]
 
 
 def cancellation_code():
@@ -239,17 +249,12 @@ def cancellation_code():
 
 
 def flight_cells(flights: DataFrame, threshold: float = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
-    """Additive per-cell sums from which every monthly table is rolled up.
-
-    Endpoint attributes are carried when ``flights`` is enriched.
-    """
+    """Additive per-cell sums from which every monthly table is rolled up (numeric buffers only)."""
     t = F.lit(float(threshold))
     cancelled, arr, dep = F.col("Cancelled"), F.col("ArrDelay"), F.col("DepDelay")
     arr_res, dep_res = ~cancelled & arr.isNotNull(), ~cancelled & dep.isNotNull()
-    attrs = [F.max(src).alias(dst) for src, dst in _ATTRIBUTES if src in flights.columns]
     return flights.groupBy(*PERIOD, "Origin", "Dest", "Reporting_Airline",
                            F.when(cancelled, cancellation_code()).alias("cancellation_code")).agg(
-        *attrs,
         F.count(F.lit(1)).alias("n"),
         F.count_if(~cancelled).alias("operated"),
         F.count_if(cancelled).alias("cancelled"),
@@ -288,14 +293,12 @@ def month_summary_from_cells(cells: DataFrame) -> DataFrame:
     return m.select(*PERIOD, season_of("report_month").alias("season"), *MEASURE_COLUMNS)
 
 
-def airport_summary_from_cells(cells: DataFrame) -> DataFrame:
+def airport_summary_from_cells(cells: DataFrame, attributes: DataFrame) -> DataFrame:
     dep = cells.groupBy(*PERIOD, F.col("Origin").alias("airport")).agg(
-        F.max("o_name").alias("_dep_name"), F.max("o_lat").alias("_dep_lat"), F.max("o_lon").alias("_dep_lon"),
         F.sum("n").alias("scheduled_departures"), F.sum("operated").alias("operated_departures"),
         F.sum("dep_results").alias("departure_result_flights"), F.sum("dep_delayed").alias("delayed_departures"),
         F.sum("cancelled").alias("cancelled_departures"), F.sum("dep_delay_sum").alias("_dep_sum"))
     arr = cells.groupBy(*PERIOD, F.col("Dest").alias("airport")).agg(
-        F.max("d_name").alias("_arr_name"), F.max("d_lat").alias("_arr_lat"), F.max("d_lon").alias("_arr_lon"),
         F.sum("n").alias("scheduled_arrivals"), F.sum("operated").alias("operated_arrivals"),
         F.sum("arr_results").alias("arrival_result_flights"), F.sum("arr_delayed").alias("delayed_arrivals"),
         F.sum("cancelled").alias("cancelled_arrivals"), F.sum("arr_delay_sum").alias("_arr_sum"))
@@ -305,29 +308,18 @@ def airport_summary_from_cells(cells: DataFrame) -> DataFrame:
     arr = arr.withColumn("average_arrival_delay_minutes",
                          F.when(F.col("arrival_result_flights") > 0,
                                 F.col("_arr_sum") / F.col("arrival_result_flights"))).drop("_arr_sum")
-    return _merge_airport_sides(dep, arr)
+    return _merge_airport_sides(dep, arr, attributes)
 
 
-def airport_connectivity_from_cells(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*PERIOD, F.col("Origin").alias("airport")).agg(
-        F.max("o_name").alias("airport_name"), F.max("o_lat").alias("latitude"), F.max("o_lon").alias("longitude"),
-        F.sum("n").cast("bigint").alias("scheduled_departures"),
-        F.sum("operated").cast("bigint").alias("operated_departures"),
-        F.count_distinct("Dest").cast("bigint").alias("unique_destinations"),
-        F.count_distinct("Reporting_Airline").cast("bigint").alias("unique_carriers"))
+def airport_connectivity_from_cells(cells: DataFrame, attributes: DataFrame) -> DataFrame:
+    return _connectivity(cells, attributes)
 
 
-def route_summary_from_cells(cells: DataFrame) -> DataFrame:
+def route_summary_from_cells(cells: DataFrame, attributes: DataFrame) -> DataFrame:
     keys = PERIOD + ["origin", "destination"]
     agg = cells.groupBy(*PERIOD, F.col("Origin").alias("origin"), F.col("Dest").alias("destination")).agg(
-        F.max("o_name").alias("origin_airport_name"), F.max("d_name").alias("destination_airport_name"),
-        F.max("o_lat").alias("origin_latitude"), F.max("o_lon").alias("origin_longitude"),
-        F.max("d_lat").alias("destination_latitude"), F.max("d_lon").alias("destination_longitude"),
         (F.sum("distance_sum") / F.sum("distance_n")).alias("average_distance_miles"), *_cell_sums())
-    m = _cell_measures(agg, keys + ["origin_airport_name", "destination_airport_name", "origin_latitude",
-                                    "origin_longitude", "destination_latitude", "destination_longitude",
-                                    "average_distance_miles"])
-    return m.select(*ROUTE_SUMMARY_COLUMNS)
+    return _route_attributes(_cell_measures(agg, keys + ["average_distance_miles"]), attributes)
 
 
 def cancellation_summary_from_cells(cells: DataFrame) -> DataFrame:

@@ -13,12 +13,12 @@ ANALYTICS_TABLES = ["month_summary", "season_summary", "airport_summary", "airpo
                     "route_summary", "cancellation_summary", "route_scores", "airport_scores"]
 
 
-def tables_from_cells(cells: DataFrame) -> dict[str, DataFrame]:
+def tables_from_cells(cells: DataFrame, attributes: DataFrame) -> dict[str, DataFrame]:
     """The eight month-level tables, all rolled up from one set of flight cells."""
     months = summaries.month_summary_from_cells(cells)
-    airports = summaries.airport_summary_from_cells(cells)
-    connectivity = summaries.airport_connectivity_from_cells(cells)
-    routes = summaries.route_summary_from_cells(cells)
+    airports = summaries.airport_summary_from_cells(cells, attributes)
+    connectivity = summaries.airport_connectivity_from_cells(cells, attributes)
+    routes = summaries.route_summary_from_cells(cells, attributes)
     return {
         "month_summary": months,
         "season_summary": summaries.season_summary(months),
@@ -33,7 +33,7 @@ def tables_from_cells(cells: DataFrame) -> dict[str, DataFrame]:
 
 def analytics_tables(s: StageInputs) -> dict[str, DataFrame]:
     """The eight month-level tables from one pass over the enriched flights."""
-    return tables_from_cells(s.cells)
+    return tables_from_cells(s.cells, s.airport_attributes)
 
 
 def carrier_gold_build(spark: SparkSession, folder: str, threshold: float = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
@@ -51,15 +51,18 @@ def season_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airport_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.airport_summary_from_cells(StageInputs(spark, folder).cells)
+    s = StageInputs(spark, folder)
+    return summaries.airport_summary(s.accepted_flights, s.airport_attributes)
 
 
 def airport_connectivity(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.airport_connectivity(StageInputs(spark, folder).enriched_flights)
+    s = StageInputs(spark, folder)
+    return summaries.airport_connectivity(s.accepted_flights, s.airport_attributes)
 
 
 def route_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.route_summary(StageInputs(spark, folder).enriched_flights)
+    s = StageInputs(spark, folder)
+    return summaries.route_summary(s.accepted_flights, s.airport_attributes)
 
 
 def cancellation_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +75,8 @@ def route_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_scores(spark: SparkSession, folder: str) -> DataFrame:
     s = StageInputs(spark, folder)
-    return scores.airport_scores(summaries.airport_summary_from_cells(s.cells),
-                                 summaries.airport_connectivity_from_cells(s.cells))
+    return scores.airport_scores(summaries.airport_summary(s.accepted_flights, s.airport_attributes),
+                                 summaries.airport_connectivity(s.accepted_flights, s.airport_attributes))
 
 
 def analytics_gold_build(spark: SparkSession, folder: str,

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.measures import DEFAULT_DELAY_THRESHOLD, check_threshold
 from skyledger.operators import enrichment, summaries, validation
+from skyledger.operators.sizing import checked_broadcast
+from skyledger.plans.storage import materialize
 from skyledger.sources import tables
 
 
@@ -60,13 +62,19 @@ class StageInputs:
 
     @cached_property
     def cells(self) -> DataFrame:
-        """Enriched flights aggregated to (period, origin, destination, carrier, code) cells, materialised once.
+        """Accepted flights aggregated to (period, origin, destination, carrier, code) cells, materialised once.
 
-        Every enriched summary table rolls up from these cells.  Checkpointing
-        them (a small aggregate) to the cluster's checkpoint folder means the
-        flights are read and classified once per job, not once per table.
+        Every monthly summary table rolls up from these cells.  Writing
+        them (a small aggregate) as Parquet in the cluster's checkpoint folder
+        means the flights are read and classified once per job, not once per
+        table.
         """
-        return summaries.flight_cells(self.enriched_flights, self.threshold).checkpoint()
+        return materialize(summaries.flight_cells(self.accepted_flights, self.threshold), "cells")
+
+    @cached_property
+    def airport_attributes(self) -> DataFrame:
+        """Code, name and coordinates of the accepted airports, broadcast when within the checked size."""
+        return checked_broadcast(summaries.airport_attributes(self.airport_dimension))
 
     @cached_property
     def enriched_flights(self) -> DataFrame:

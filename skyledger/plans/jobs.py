@@ -315,6 +315,17 @@ def build_carrier_gold(spark: SparkSession, store: str, threshold: int = DEFAULT
     return gold_readback(spark, store, threshold)
 
 
+def _stored_attributes(enriched: DataFrame) -> DataFrame:
+    """Code, name and coordinates of the airports matched in stored enriched flights."""
+    o = enriched.where("OriginAirportMatched").select(
+        F.col("Origin").alias("code"), F.col("OriginAirportName").alias("name"),
+        F.col("OriginLatitude").alias("latitude"), F.col("OriginLongitude").alias("longitude"))
+    d = enriched.where("DestAirportMatched").select(
+        F.col("Dest").alias("code"), F.col("DestAirportName").alias("name"),
+        F.col("DestLatitude").alias("latitude"), F.col("DestLongitude").alias("longitude"))
+    return o.unionByName(d).distinct()
+
+
 def build_analytics_gold(spark: SparkSession, store: str, threshold: int = DEFAULT_DELAY_THRESHOLD,
                          now: datetime | None = None) -> DataFrame:
     """The eight analytics tables for the periods to rebuild; returns (table_name, rows) stored.
@@ -326,9 +337,11 @@ def build_analytics_gold(spark: SparkSession, store: str, threshold: int = DEFAU
     """
     from skyledger.plans.gold import tables_from_cells
 
+    from skyledger.operators.sizing import checked_broadcast
+
     flights, todo = _gold_input(spark, store, "analytics_gold", threshold)
     cells = summaries.flight_cells(flights, threshold).persist()
-    built = tables_from_cells(cells)
+    built = tables_from_cells(cells, checked_broadcast(_stored_attributes(flights)))
     _raise_on_failed(quality.gold_reconciliation(flights, built), "analytics reconciliation")
     periods = flights.select(*GOLD_PARTITIONS).distinct()
     for name, df in built.items():

@@ -45,7 +45,8 @@ def cancellation_reasons(spark: SparkSession, folder: str, year=None, month="all
 def airport_reliability(spark: SparkSession, folder: str, year=None, month="all", season="all",
                         airport: str | None = None) -> DataFrame:
     s = StageInputs(spark, folder)
-    return reports.airport_reliability(summaries.airport_summary_from_cells(s.cells), year, month, season, airport)
+    return reports.airport_reliability(summaries.airport_summary(s.accepted_flights, s.airport_attributes),
+                                       year, month, season, airport)
 
 
 def yearly_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +56,8 @@ def yearly_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def route_traffic(spark: SparkSession, folder: str, year=None, month="all", season="all",
                   route: str | None = None, airport: str | None = None) -> DataFrame:
     s = StageInputs(spark, folder)
-    return reports.route_traffic(summaries.route_summary(s.enriched_flights), year, month, season, route, airport)
+    return reports.route_traffic(summaries.route_summary(s.accepted_flights, s.airport_attributes),
+                                 year, month, season, route, airport)
 
 
 def busiest_airports(spark: SparkSession, folder: str, year=None, month="all", season="all",
@@ -69,23 +71,25 @@ def busiest_routes(spark: SparkSession, folder: str, year=None, month="all", sea
 
 
 def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
-    cells = StageInputs(spark, folder).cells
+    s = StageInputs(spark, folder)
+    cells, attrs = s.cells, s.airport_attributes
     months = summaries.month_summary_from_cells(cells)
     return reports.filter_domains(months, summaries.season_summary(months),
                                   summaries.carrier_summary_from_cells(cells),
-                                  summaries.airport_summary_from_cells(cells),
-                                  summaries.route_summary_from_cells(cells))
+                                  summaries.airport_summary_from_cells(cells, attrs),
+                                  summaries.route_summary_from_cells(cells, attrs))
 
 
 def dashboard_bundle(spark: SparkSession, folder: str, year=None, month="all", season="all",
                      carrier: str | None = None, airport: str | None = None,
                      route: str | None = None) -> dict[str, DataFrame]:
     """Every report section for one filter set, by section name, from one pass over the flights."""
-    cells = StageInputs(spark, folder).cells
+    s = StageInputs(spark, folder)
+    cells, attrs = s.cells, s.airport_attributes
     months = summaries.month_summary_from_cells(cells)
-    reliability = reports.airport_reliability(summaries.airport_summary_from_cells(cells),
+    reliability = reports.airport_reliability(summaries.airport_summary_from_cells(cells, attrs),
                                               year, month, season, airport)
-    traffic = reports.route_traffic(summaries.route_summary_from_cells(cells), year, month, season,
+    traffic = reports.route_traffic(summaries.route_summary_from_cells(cells, attrs), year, month, season,
                                     route, airport)
     return {
         "kpis": reports.period_kpis(months, year, month, season),

@@ -20,3 +20,18 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return d.rstrip("/")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint folder and read it back.
+
+    Used to share one small intermediate result (such as summary cells)
+    between several tables of a job: every table reads the written table
+    instead of recomputing it from the raw input, and the plan's lineage
+    ends at the read.
+    """
+    import uuid
+
+    path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

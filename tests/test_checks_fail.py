@@ -30,10 +30,12 @@ def test_carrier_invariants_pass_then_fail_on_corruption(spark):
 def test_gold_reconciliation_fails_on_missing_rows(spark):
     from skyledger.operators import enrichment, scores
     flights = validation.accepted_flights(golden_flights(spark))
-    e = enrichment.enrich_flights(flights, validation.accepted_airports(airports_df(spark, [airport("AAA")])))
+    dims = validation.accepted_airports(airports_df(spark, [airport("AAA")]))
+    e = enrichment.enrich_flights(flights, dims)
+    attrs = summaries.airport_attributes(dims)
     months = summaries.month_summary(e)
-    routes = summaries.route_summary(e)
-    a, c = summaries.airport_summary(e), summaries.airport_connectivity(e)
+    routes = summaries.route_summary(e, attrs)
+    a, c = summaries.airport_summary(e, attrs), summaries.airport_connectivity(e, attrs)
     tables = {"month_summary": months, "season_summary": summaries.season_summary(months), "airport_summary": a,
               "airport_connectivity": c, "route_summary": routes,
               "cancellation_summary": summaries.cancellation_summary(e), "route_scores": scores.route_scores(routes),

@@ -16,6 +16,11 @@ def enriched(spark):
     return enrichment.enrich_flights(accepted, dims).cache()
 
 
+@pytest.fixture(scope="module")
+def attrs(spark):
+    return summaries.airport_attributes(validation.accepted_airports(golden_airports(spark))).cache()
+
+
 def test_all_golden_rows_are_accepted(spark):
     assert validation.flight_rejects(golden_flights(spark)).count() == 0
 
@@ -57,22 +62,22 @@ def test_join_coverage(enriched):
     assert (r.origin_matched_rows, r.destination_matched_rows, r.both_matched_rows) == (8, 7, 7)
 
 
-def test_route_scores(enriched):
+def test_route_scores(enriched, attrs):
     got = {(r.origin, r.destination): r.route_score
-           for r in scores.route_scores(summaries.route_summary(enriched)).collect()}
+           for r in scores.route_scores(summaries.route_summary(enriched, attrs)).collect()}
     assert got == {("AAA", "BBB"): 65.83, ("BBB", "AAA"): 77.5, ("BBB", "ZZZ"): 35.0,
                    ("AAA", "CCC"): None, ("CCC", "AAA"): None}
 
 
-def test_airport_scores(enriched):
-    a = summaries.airport_summary(enriched)
-    c = summaries.airport_connectivity(enriched)
+def test_airport_scores(enriched, attrs):
+    a = summaries.airport_summary(enriched, attrs)
+    c = summaries.airport_connectivity(enriched, attrs)
     got = {r.airport: r.airport_score for r in scores.airport_scores(a, c).collect()}
     assert got == {"AAA": 62.98, "BBB": 60.83, "CCC": None, "ZZZ": 30.0}
 
 
-def test_airport_summary_counts_cancellations_at_both_ends(enriched):
-    rows = {r.airport: r for r in summaries.airport_summary(enriched).collect()}
+def test_airport_summary_counts_cancellations_at_both_ends(enriched, attrs):
+    rows = {r.airport: r for r in summaries.airport_summary(enriched, attrs).collect()}
     assert rows["AAA"].cancelled_departures == 1 and rows["AAA"].cancelled_arrivals == 2
     zzz = rows["ZZZ"]
     assert zzz.scheduled_departures == 0 and zzz.departure_delay_rate is None
@@ -90,8 +95,8 @@ def test_nan_delay_counts_as_delayed_and_poisons_the_mean(spark):
 def test_single_route_has_percentile_zero(spark):
     from tests.builders import flight, flights_df
     df = validation.accepted_flights(flights_df(spark, [flight(), flight()]))
-    e = enrichment.enrich_flights(df, validation.accepted_airports(golden_airports(spark)))
-    r = scores.route_scores(summaries.route_summary(e)).collect()
+    attrs = summaries.airport_attributes(validation.accepted_airports(golden_airports(spark)))
+    r = scores.route_scores(summaries.route_summary(df, attrs)).collect()
     assert [x.volume_percentile for x in r] == [0.0]
 
 
@@ -105,3 +110,17 @@ def test_percent_rank_matches_window_function(spark):
     assert len(joined) == len(rows)
     for r in joined:
         assert r.p == pytest.approx(r.q)
+
+
+def test_tables_from_cells_equal_direct_tables(spark, enriched, attrs):
+    from skyledger.plans.gold import tables_from_cells
+    cells = summaries.flight_cells(enriched)
+    t = tables_from_cells(cells, attrs)
+    pairs = [(t["airport_summary"], summaries.airport_summary(enriched, attrs)),
+             (t["route_summary"], summaries.route_summary(enriched, attrs)),
+             (t["airport_connectivity"], summaries.airport_connectivity(enriched, attrs)),
+             (t["month_summary"], summaries.month_summary(enriched)),
+             (t["cancellation_summary"], summaries.cancellation_summary(enriched))]
+    for a, b in pairs:
+        assert a.columns == b.columns
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
