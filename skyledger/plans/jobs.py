@@ -27,6 +27,8 @@ from skyledger.functions.measures import DEFAULT_DELAY_THRESHOLD
 from skyledger.functions.rules import FLIGHT_SOURCE_COLUMNS
 from skyledger.operators import enrichment, quality, serving, summaries, validation
 from skyledger.operators.validation import PERIOD
+from skyledger.operators.sizing import checked_broadcast
+from skyledger.plans.storage import materialize
 from skyledger.sources.ledger import append_records, read_ledger
 
 
@@ -91,8 +93,6 @@ def build_flight_silver(spark: SparkSession, raw: DataFrame, checksums: DataFram
     quality record per file is appended to the ledger after the data.
     Returns the per-file quality records.
     """
-    from skyledger.operators.sizing import checked_broadcast
-
     require_flight_columns(raw)
     sums = checksums.select("source_file", F.col("sha256").alias("flight_source_sha256"))
     led = ledger(spark, store)
@@ -107,7 +107,9 @@ def build_flight_silver(spark: SparkSession, raw: DataFrame, checksums: DataFram
     if bad:
         raise CheckFailed("input rows differ from accepted plus rejected rows")
     parts = PERIOD + ["flight_source_sha256"]
-    accepted = validation.accepted_flights(raw, classified).join(sums, "source_file")
+    # Join the checksums before casting (see validation.type_accepted).
+    accepted = validation.type_accepted(validation.accepted_raw(classified).join(sums, "source_file"),
+                                        ["flight_source_sha256"])
     rejected = validation.flight_rejects(raw, classified).join(sums, "source_file")
     for name, df in (("accepted", accepted), ("rejected", rejected)):
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
@@ -244,7 +246,6 @@ def current_rows(spark: SparkSession, store: str, stage: str, path: str,
     The ledger holds one record per file and stage run, so it grows with the
     number of files, not rows; it is broadcast only within the checked limit.
     """
-    from skyledger.operators.sizing import checked_broadcast
     from skyledger.operators.versions import latest_records
 
     led = ledger(spark, store)
@@ -265,8 +266,11 @@ def _gold_input(spark: SparkSession, store: str, stage: str, threshold: int) ->
                              "delay_threshold_minutes"], "left_anti")
     version = (files.groupBy(*PERIOD).agg(F.sha2(F.array_join(F.sort_array(F.collect_set(
         F.concat_ws(":", "flight_source_sha256", "airport_source_sha256"))), ","), 256).alias("version_sha256")))
-    periods = todo.select(*PERIOD).distinct().join(version, PERIOD)
-    return flights.join(F.broadcast(periods), PERIOD), todo
+    # The pending files and period versions are small (one row per file or month); writing them once
+    # keeps every later plan of the job from re-deriving them from the flights.
+    todo = materialize(todo, "pending-files")
+    periods = materialize(todo.select(*PERIOD).distinct().join(version, PERIOD), "pending-periods")
+    return flights.join(checked_broadcast(periods), PERIOD), todo
 
 
 def _check_unwritten(spark: SparkSession, path: str, periods: DataFrame) -> None:
@@ -337,11 +341,9 @@ def build_analytics_gold(spark: SparkSession, store: str, threshold: int = DEFAU
     """
     from skyledger.plans.gold import tables_from_cells
 
-    from skyledger.operators.sizing import checked_broadcast
-
     flights, todo = _gold_input(spark, store, "analytics_gold", threshold)
     cells = summaries.flight_cells(flights, threshold).persist()
-    built = tables_from_cells(cells, checked_broadcast(_stored_attributes(flights)))
+    built = tables_from_cells(cells, checked_broadcast(materialize(_stored_attributes(flights), "airports")))
     _raise_on_failed(quality.gold_reconciliation(flights, built), "analytics reconciliation")
     periods = flights.select(*GOLD_PARTITIONS).distinct()
     for name, df in built.items():
