@@ -61,9 +61,13 @@ def test_enrichment_broadcasts_the_airport_dimension(spark, small):
 
 
 def test_period_filter_reaches_the_scan(spark, small):
-    df = reports.period_kpis(spark, small, year=2025, month=3)
-    plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(file_year), IsNotNull(file_month), EqualTo(file_year,2025)" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = _plan(reports.period_kpis(spark, small, year=2025, month=3))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = [line for line in plan.splitlines() if "FileScan parquet" in line][0].split("PushedFilters: ")[1]
+    assert "EqualTo(file_year,2025)" in pushed and "EqualTo(file_month,3)" in pushed
 
 
 def test_scan_reads_only_needed_columns(spark, small):
