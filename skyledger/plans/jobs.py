@@ -82,6 +82,36 @@ def _pending_versions(spark: SparkSession, store: str, stage: str, versions: Dat
     return todo
 
 
+# ----------------------------------------------------------------- landing
+
+LANDED_STATUSES = ["ingested", "recovered"]
+
+
+def land_flight_files(spark: SparkSession, decisions: DataFrame, raw: DataFrame, store: str,
+                      landed_at: datetime | None = None) -> DataFrame:
+    """Land the raw rows of new and recovered flight files, then record their manifests.
+
+    ``decisions`` are landing decisions (``flight_file_landing``): files with
+    status 'ingested' or 'recovered' are landed, 'already_ingested' files are
+    skipped and 'conflict' files are never landed.  Rows are stored unchanged
+    as text, by file period and file checksum, so a rerun rewrites the same
+    partitions; manifests are appended after the rows.  Returns the files
+    landed in this run (an empty result means nothing new).
+    """
+    todo = decisions.where(F.col("status").isin(*LANDED_STATUSES)).select(
+        "file_path", "file_year", "file_month", "sha256", "size_bytes", "row_count")
+    todo = materialize(todo, "landing")
+    keyed = todo.select(F.col("file_path").alias("source_file"), F.col("sha256").alias("source_sha256"))
+    rows = raw.join(checked_broadcast(keyed), "source_file")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_year", "file_month", "source_sha256").parquet(f"{store}/bronze/flights"))
+    manifests = todo.select("*", F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
+                            F.lit("flights").alias("source_kind"), F.lit("complete").alias("manifest_state"),
+                            F.lit(_now(landed_at)).cast("timestamp").alias("ingested_at"))
+    manifests.write.mode("append").parquet(f"{store}/manifests")
+    return todo
+
+
 # ------------------------------------------------------------------ Silver
 
 def build_flight_silver(spark: SparkSession, raw: DataFrame, checksums: DataFrame, store: str,
