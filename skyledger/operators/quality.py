@@ -283,3 +283,21 @@ def rollup_equals_detail(carrier_rows: DataFrame, flights: DataFrame,
                     "rollup_delay_rate", "detail_delay_rate", "rollup_cancellation_rate",
                     "detail_cancellation_rate", "rollup_mean_delay", "detail_mean_delay",
                     F.coalesce(consistent, F.lit(False)).alias("consistent"))
+
+
+def late_flight_rows(raw: DataFrame) -> DataFrame:
+    """Per source file: rows, rows whose own Year and Month fall before the file's period, and their share.
+
+    Late rows are reported by the carrier after their month closed; the
+    validation rules reject them as unexpected year or month, so this report
+    is the place to see how many there are.  Rows whose Year or Month cannot
+    be read are not counted as late.
+    """
+    from skyledger.functions.casts import try_int
+
+    own = try_int("Year") * 12 + try_int("Month")
+    late = own < F.col("file_year") * 12 + F.col("file_month")
+    g = raw.groupBy("source_file").agg(
+        F.max("file_year").cast("int").alias("report_year"), F.max("file_month").cast("int").alias("report_month"),
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(late, F.lit(False))).cast("bigint").alias("late_rows"))
+    return g.withColumn("late_share", F.col("late_rows") / F.col("rows"))

@@ -329,3 +329,11 @@ def cancellation_summary_from_cells(cells: DataFrame) -> DataFrame:
     return (per_code.withColumn("all_cancelled_flights", total)
             .withColumn("cancellation_share",
                         safe_rate(F.col("cancelled_flights"), F.col("all_cancelled_flights"))))
+
+
+def diversion_summary(flights: DataFrame) -> DataFrame:
+    """Per period and carrier: operated flights, diverted flights and the diversion rate (diverted / operated)."""
+    g = flights.groupBy(*PERIOD, F.col("Reporting_Airline").alias("reporting_airline")).agg(
+        F.count_if(~F.col("Cancelled")).cast("bigint").alias("operated_flights"),
+        F.count_if(~F.col("Cancelled") & F.col("Diverted")).cast("bigint").alias("diverted_flights"))
+    return g.withColumn("diversion_rate", safe_rate(F.col("diverted_flights"), F.col("operated_flights")))

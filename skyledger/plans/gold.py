@@ -115,3 +115,8 @@ def multi_month_carrier_rollup(spark: SparkSession, folder: str, first: tuple[in
                                last: tuple[int, int] | None = None) -> DataFrame:
     """Per carrier over the periods [first, last] (default: all), straight from flights."""
     return summaries.carrier_range_rollup(StageInputs(spark, folder).accepted_flights, first, last)
+
+
+def diversion_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and carrier: diverted flights among operated flights."""
+    return summaries.diversion_summary(StageInputs(spark, folder).accepted_flights)

@@ -190,3 +190,11 @@ WEEKDAY_MEASURES_SQL = _grouped("report_year, report_month, DayOfWeek AS day_of_
 
 # Per carrier over all periods.
 CARRIER_ALL_PERIODS_MEASURES_SQL = _grouped("Reporting_Airline AS reporting_airline")
+
+# Per period and carrier: diverted among operated flights.
+DIVERSION_SUMMARY_SQL = (
+    f"{WITH_ACCEPTED} SELECT report_year, report_month, Reporting_Airline AS reporting_airline, "
+    "CAST(count_if(NOT Cancelled) AS BIGINT) AS operated_flights, "
+    "CAST(count_if(NOT Cancelled AND Diverted) AS BIGINT) AS diverted_flights, "
+    "CASE WHEN count_if(NOT Cancelled) > 0 THEN count_if(NOT Cancelled AND Diverted) / count_if(NOT Cancelled) END "
+    "AS diversion_rate FROM accepted GROUP BY ALL")

@@ -62,3 +62,8 @@ def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def rollup_equals_detail_check(spark: SparkSession, folder: str) -> DataFrame:
     s = StageInputs(spark, folder)
     return quality.rollup_equals_detail(summaries.carrier_summary(s.accepted_flights), s.accepted_flights)
+
+
+def late_flight_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per flight file: rows reported for an earlier month than the file's own."""
+    return quality.late_flight_rows(tables.flight_rows(spark, folder))

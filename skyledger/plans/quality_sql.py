@@ -11,6 +11,7 @@ from skyledger.plans.sql_fragments import (
     measure_aggs,
     sql_blank,
     sql_flag,
+    sql_int,
 )
 
 # Per source file: input, accepted, rejected, cancelled and diverted rows and reason counts.
@@ -173,3 +174,11 @@ ROLLUP_EQUALS_DETAIL_SQL = (
     + _close("rollup_mean_delay", "detail_mean_delay")
     + ", false) AS consistent FROM d LEFT JOIN roll r ON d.report_year = r.report_year "
     "AND d.reporting_airline = r.reporting_airline")
+
+# Per flight file: rows whose own Year/Month precede the file's period.
+LATE_FLIGHT_ROWS_SQL = (
+    "SELECT source_file, CAST(max(file_year) AS INTEGER) AS report_year, CAST(max(file_month) AS INTEGER) "
+    "AS report_month, count(*) AS rows, CAST(count_if(coalesce(" + sql_int("Year") + " * 12 + " + sql_int("Month")
+    + " < file_year * 12 + file_month, false)) AS BIGINT) AS late_rows, "
+    "count_if(coalesce(" + sql_int("Year") + " * 12 + " + sql_int("Month")
+    + " < file_year * 12 + file_month, false)) / count(*) AS late_share FROM flight_rows GROUP BY source_file")

@@ -70,6 +70,8 @@ PAIRS = [
     (operations.current_versions, operations_sql.CURRENT_VERSIONS_SQL),
     (operations.stage_resume_plan, operations_sql.STAGE_RESUME_PLAN_SQL),
     (operations.served_document_ids, operations_sql.SERVED_DOCUMENT_IDS_SQL),
+    (quality.late_flight_rows, quality_sql.LATE_FLIGHT_ROWS_SQL),
+    (gold.diversion_summary, gold_sql.DIVERSION_SUMMARY_SQL),
 ]
 
 
