@@ -13,12 +13,16 @@ from tests.builders import golden_airports, golden_flights
 def enriched(spark):
     accepted = validation.accepted_flights(golden_flights(spark))
     dims = validation.accepted_airports(golden_airports(spark))
-    return enrichment.enrich_flights(accepted, dims).cache()
+    df = enrichment.enrich_flights(accepted, dims).cache()
+    yield df
+    df.unpersist()
 
 
 @pytest.fixture(scope="module")
 def attrs(spark):
-    return summaries.airport_attributes(validation.accepted_airports(golden_airports(spark))).cache()
+    df = summaries.airport_attributes(validation.accepted_airports(golden_airports(spark))).cache()
+    yield df
+    df.unpersist()
 
 
 def test_all_golden_rows_are_accepted(spark):

@@ -14,7 +14,9 @@ from skyledger.plans.inputs import StageInputs
 
 @pytest.fixture(scope="module")
 def accepted(spark, small):
-    return StageInputs(spark, small).accepted_flights.cache()
+    df = StageInputs(spark, small).accepted_flights.cache()
+    yield df
+    df.unpersist()
 
 
 def test_reachability_is_breadth_first(accepted):
