@@ -29,7 +29,8 @@ def _endpoint(airports: DataFrame, side: str) -> DataFrame:
 
 
 def enrich_flights(flights: DataFrame, airports: DataFrame,
-                   broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+                   broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
+                   airport_rows: int | None = None) -> DataFrame:
     """Left-join the airport dimension on ``Origin = IATA`` and on ``Dest = IATA``.
 
     Flight columns pass through unchanged, followed by both ends' attributes
@@ -38,11 +39,15 @@ def enrich_flights(flights: DataFrame, airports: DataFrame,
     matches nothing, its attributes stay NULL and its match flag is false.
     ``airports`` must hold each IATA code once (see ``unique_airports``), so
     the output has exactly one row per input flight.  The dimension is
-    broadcast when its row count is within ``broadcast_row_limit``; the flight
-    side is then never shuffled, whatever the skew of its airport codes.
+    broadcast when its row count (``airport_rows`` if already known, else
+    counted) is within ``broadcast_row_limit``; the flight side is then never
+    shuffled, whatever the skew of its airport codes.
     """
-    dim = checked_broadcast(airports.select("IATA", *[s for s, _ in ENDPOINT_ATTRIBUTES]),
-                            broadcast_row_limit)
+    dim = airports.select("IATA", *[s for s, _ in ENDPOINT_ATTRIBUTES])
+    if airport_rows is None:
+        dim = checked_broadcast(dim, broadcast_row_limit)
+    elif airport_rows <= broadcast_row_limit:
+        dim = F.broadcast(dim)
     o, d = _endpoint(dim, "Origin"), _endpoint(dim, "Dest")
     joined = (flights.join(o, F.col("Origin") == F.col("_Origin_iata"), "left")
               .join(d, F.col("Dest") == F.col("_Dest_iata"), "left"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.functions.measures import DEFAULT_DELAY_THRESHOLD, check_threshold
 from skyledger.operators import enrichment, summaries, validation
-from skyledger.operators.sizing import checked_broadcast
+from skyledger.operators.sizing import DEFAULT_BROADCAST_ROW_LIMIT
 from skyledger.plans.storage import materialize
 from skyledger.sources import tables
 
@@ -57,8 +58,12 @@ class StageInputs:
         airports; duplicates are never dropped.  The check is one small
         aggregate over the airport list.
         """
-        repeated = validation.duplicate_iata_codes(self.accepted_airports).limit(1).count()
-        return self.accepted_airports.limit(0) if repeated else self.accepted_airports
+        stats = self.accepted_airports.agg(F.count(F.lit(1)).alias("rows"),
+                                           F.count_distinct("IATA").alias("codes"),
+                                           F.count("IATA").alias("with_code")).first()
+        unique = stats["rows"] == stats["codes"] == stats["with_code"]
+        self.airport_rows = stats["rows"] if unique else 0
+        return self.accepted_airports.limit(0) if self.airport_rows == 0 else self.accepted_airports
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -74,10 +79,13 @@ class StageInputs:
     @cached_property
     def airport_attributes(self) -> DataFrame:
         """Code, name and coordinates of the accepted airports, broadcast when within the checked size."""
-        return checked_broadcast(summaries.airport_attributes(self.airport_dimension))
+        dim = summaries.airport_attributes(self.airport_dimension)
+        return F.broadcast(dim) if self.airport_rows <= DEFAULT_BROADCAST_ROW_LIMIT else dim
 
     @cached_property
     def enriched_flights(self) -> DataFrame:
         # Join the raw accepted rows and cast afterwards: see validation.type_accepted.
-        joined = enrichment.enrich_flights(validation.accepted_raw(self.classified_flights), self.airport_dimension)
+        dim = self.airport_dimension
+        joined = enrichment.enrich_flights(validation.accepted_raw(self.classified_flights), dim,
+                                           airport_rows=self.airport_rows)
         return validation.type_accepted(joined, enrichment.ENRICHMENT_COLUMNS)
