@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import DEFAULT_DELAY_THRESHOLD
-from skyledger.functions.rules import FLIGHT_SOURCE_COLUMNS
 from skyledger.operators import enrichment, quality, serving, summaries, validation
 from skyledger.operators.validation import PERIOD
 from skyledger.operators.sizing import checked_broadcast
@@ -443,6 +442,6 @@ def load_served(spark: SparkSession, served_path: str, batch: DataFrame) -> Data
     return check
 
 
-__all__ = ["build_flight_silver", "build_airport_silver", "build_enriched", "build_carrier_gold",
+__all__ = ["land_flight_files", "build_flight_silver", "build_airport_silver", "build_enriched", "build_carrier_gold",
            "build_analytics_gold", "load_served", "airport_readback", "enrichment_readback", "gold_readback",
-           "CheckFailed", "FLIGHT_SOURCE_COLUMNS"]
+           "CheckFailed"]
