@@ -28,10 +28,15 @@ def materialize(df, name: str):
     Used to share one small intermediate result (such as summary cells)
     between several tables of a job: every table reads the written table
     instead of recomputing it from the raw input, and the plan's lineage
-    ends at the read.
+    ends at the read.  Without a configured checkpoint folder ``df`` is
+    returned unchanged: results are the same, only recomputed per use.
     """
     import uuid
 
-    path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    try:
+        root = shared_dir(df.sparkSession)
+    except RuntimeError:
+        return df
+    path = f"{root}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
