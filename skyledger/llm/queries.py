@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.llm import secret_scan, source_mix, warc_archive, word_codec
+from skyledger.llm import merkle_tree, quality_ratio, secret_scan, source_mix, token_transducer, warc_archive, word_codec
 from skyledger.plans.storage import shared_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -33,11 +33,28 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc_archive.archive_index(spark, archive)
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle fingerprints of every document and of an edited copy, compared with each other and the next document."""
+    return merkle_tree.compare_with_next(documents(spark, folder))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, with their places."""
     return secret_scan.secret_report(documents(spark, folder))
 
 
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of byte-level BPE tokens of every document."""
+    return token_transducer.count_tokens(documents(spark, folder), tokenizer_path(BYTE_TOKENIZER))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document and whether the rules keep it."""
+    texts = documents(spark, folder)
+    model = quality_ratio.fit_quality(texts, spark.read.parquet(f"{folder}/labels.parquet"))
+    return quality_ratio.judge(texts.select("doc_id", "text"), model).select("doc_id", "quality_facts.*")
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
     return word_codec.round_trip(documents(spark, folder), tokenizer_path(WORD_TOKENIZER))
