@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.llm import merkle_tree, quality_ratio, secret_scan, source_mix, token_transducer, warc_archive, word_codec
+from skyledger.llm import merkle_tree, quality_ratio, repeats, secret_scan, set_join, source_mix, token_transducer, warc_archive, word_codec
 from skyledger.plans.storage import shared_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -38,6 +38,16 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return merkle_tree.compare_with_next(documents(spark, folder))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document when each repeated 400-byte string is removed."""
+    return repeats.remove_repeats(documents(spark, folder))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents: Jaccard similarity of five-word shingles of 0.8 or more."""
+    return set_join.near_duplicate_groups(documents(spark, folder))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, with their places."""
     return secret_scan.secret_report(documents(spark, folder))
