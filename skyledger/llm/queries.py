@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.llm import merkle_tree, quality_ratio, repeats, secret_scan, set_join, source_mix, token_transducer, warc_archive, word_codec
+from skyledger.llm import context_tree, merkle_tree, quality_ratio, repeats, secret_scan, set_join, source_mix, token_transducer, warc_archive, word_codec
 from skyledger.plans.storage import shared_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -48,6 +48,11 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return set_join.near_duplicate_groups(documents(spark, folder))
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a context tree and under word counts, trained on six of seven folds."""
+    return context_tree.score_documents(documents(spark, folder))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, with their places."""
     return secret_scan.secret_report(documents(spark, folder))
