@@ -64,13 +64,22 @@ def shingles(data: np.ndarray, offsets: np.ndarray, words: int = SHINGLE) -> tup
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    waiting: list[np.ndarray] = []
+
+    def merge() -> None:
+        nonlocal known, counts
+        keys, n = np.unique(np.concatenate([*waiting, known[:0]]), return_counts=True)
+        keys, n = keys[n > 1], n[n > 1]
+        known, at = np.unique(np.concatenate([known, keys]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([counts, n]), len(known)).astype(np.int64)
+        waiting.clear()
+
     for batch in batches:
-        for _, _, data, offsets in text_slices(batch.column(0), 16 << 20):
-            keys, n = np.unique(shingles(data, offsets)[0], return_counts=True)
-            keys, n = keys[n > 1], n[n > 1]
-            merged, at = np.unique(np.concatenate([known, keys]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([counts, n]), len(merged)).astype(np.int64)
-            known = merged
+        for _, _, data, offsets in text_slices(batch.column(0)):
+            waiting.append(shingles(data, offsets)[0])
+            if sum(map(len, waiting)) > 3_000_000:
+                merge()
+    merge()
     often = counts >= FREQUENT
     yield pa.record_batch([pa.array(known[often]), pa.array(counts[often])], ["key", "n"])
 
