@@ -30,6 +30,8 @@ from skyledger.llm.text_arrays import LOWER, SpanHashes, mix, owners, text_slice
 from skyledger.plans.storage import materialize
 
 SHINGLE = 5
+#: How often groups are joined through their leaders before the pairs that are left are compared.
+LEADER_ROUNDS = 1
 #: Shingles found this often in one input partition are counted as frequent.
 FREQUENT = 8
 #: At most this many frequent shingles are sent to the tasks, the most frequent first.  They only order the keys.
@@ -194,6 +196,14 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _open_entries(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Entries with the ``group`` that ``links`` put their set in, of the lists where more than one group meets."""
+    group = components(links).select(F.col("node").alias("set"), F.col("component").alias("group"))
+    grouped = entries.drop("leader").join(group, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).filter("_a <> _b").select("key")
+    return grouped.join(mixed, "key", "left_semi")
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links reach.
 
@@ -214,14 +224,15 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
                     sets, documents, percent)
     led = materialize(led, "leader-links")
 
-    # The group of a set so far: its smallest linked leader, and that one's.
-    group = led.groupBy("a").agg(F.min("b").alias("b"))
-    group = group.join(group.select(F.col("a").alias("b"), F.col("b").alias("c")), "b", "left") \
-        .select(F.col("a").alias("set"), F.coalesce("c", "b").alias("group"))
-    grouped = entries.drop("leader").join(group, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    grouped = materialize(grouped, "grouped-entries")
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).filter("_a <> _b").select("key")
-    open_ = materialize(grouped.join(mixed, "key", "left_semi"), "open-entries")
+    # The more is known to be connected, the fewer pairs are left: groups meet through their leaders first.
+    for _ in range(LEADER_ROUNDS):
+        open_ = _open_entries(entries, led)
+        heads = open_.groupBy("key", "group").agg(F.min("set").alias("a"))
+        first = heads.groupBy("key").agg(F.min("a").alias("b"))
+        met = heads.join(first, "key").filter("a <> b").select("a", "b").distinct()
+        more = _verified(met.join(led, ["a", "b"], "left_anti"), sets, documents, percent)
+        led = materialize(led.union(more), "leader-links")
+    open_ = materialize(_open_entries(entries, led), "open-entries")
     x, y = open_.alias("x"), open_.alias("y")
     both = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
     total = F.col("x.n_shingles") + F.col("y.n_shingles")
