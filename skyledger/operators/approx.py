@@ -51,15 +51,19 @@ def route_heavy_hitters(flights: DataFrame, total_flights: int, share: float = H
 
 def sampled_period_kpis(flights: DataFrame, fraction: float = DEFAULT_SAMPLE_FRACTION, seed: int = 17,
                         threshold: float = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
-    """Per period: delay and cancellation rates estimated from a Bernoulli sample of flights."""
-    s = flights.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Per period: delay and cancellation rates estimated from a Bernoulli sample of flights.
+
+    Every period with flights is returned; rates are null where none was sampled.
+    """
+    s = flights.withColumn("_kept", F.rand(seed) < F.lit(float(fraction)))
+    kept = F.col("_kept")
     delay, cancelled = F.col("ArrDelay"), F.col("Cancelled")
     result = ~cancelled & delay.isNotNull()
     g = s.groupBy(*PERIOD).agg(
-        F.count(F.lit(1)).alias("sampled_flights"),
-        F.count_if(result).alias("_r"),
-        F.count_if(result & (delay >= F.lit(float(threshold)))).alias("_d"),
-        F.count_if(cancelled).alias("_c"))
+        F.count_if(kept).cast("bigint").alias("sampled_flights"),
+        F.count_if(kept & result).alias("_r"),
+        F.count_if(kept & result & (delay >= F.lit(float(threshold)))).alias("_d"),
+        F.count_if(kept & cancelled).alias("_c"))
     return g.select(*PERIOD, "sampled_flights",
                     safe_rate(F.col("_d"), F.col("_r")).alias("est_arrival_delay_rate"),
                     safe_rate(F.col("_c"), F.col("sampled_flights")).alias("est_cancellation_rate"))

@@ -211,19 +211,22 @@ ANALYTICS_TABLE_NAMES = ["month_summary", "season_summary", "airport_summary", "
 
 
 def gold_reconciliation(flights: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Reconcile the eight analytics tables with each other and with the accepted flights."""
+    """Reconcile the eight analytics tables with each other and with the accepted flights.
+
+    A table that is missing counts as 0 in its checks, and ``tables_present`` fails.
+    """
     present = sum(1 for n in ANALYTICS_TABLE_NAMES if n in tables)
-    missing = [n for n in ANALYTICS_TABLE_NAMES if n not in tables]
-    if missing:
-        empty = flights.sparkSession.createDataFrame([], "check string, side string, value bigint")
-        return _checks([empty], GOLD_CHECKS)
     f = flights.agg(F.count(F.lit(1)).alias("n"), F.count_if("Cancelled").alias("c"))
     exp = f.select(*[F.col("n").alias(k) for k in GOLD_CHECKS[:6]], F.col("c").alias("cancellations"))
 
     def total(name: str, col: str, alias: str) -> DataFrame:
+        if name not in tables:
+            return _long(f.select(F.lit(0).alias(alias)), "actual", [alias])
         return _long(tables[name].agg(F.coalesce(F.sum(col), F.lit(0)).alias(alias)), "actual", [alias])
 
     def rows(name: str, alias: str, side: str) -> DataFrame:
+        if name not in tables:
+            return _long(f.select(F.lit(0).alias(alias)), side, [alias])
         return _long(tables[name].agg(F.count(F.lit(1)).alias(alias)), side, [alias])
 
     parts = [
@@ -295,7 +298,7 @@ def late_flight_rows(raw: DataFrame) -> DataFrame:
     """
     from skyledger.functions.casts import try_int
 
-    own = try_int("Year") * 12 + try_int("Month")
+    own = try_int("Year").cast("bigint") * 12 + try_int("Month")
     late = own < F.col("file_year") * 12 + F.col("file_month")
     g = raw.groupBy("source_file").agg(
         F.max("file_year").cast("int").alias("report_year"), F.max("file_month").cast("int").alias("report_month"),

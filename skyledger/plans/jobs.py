@@ -113,6 +113,18 @@ def land_flight_files(spark: SparkSession, decisions: DataFrame, raw: DataFrame,
 
 # ------------------------------------------------------------------ Silver
 
+def _check_written(spark: SparkSession, store: str, records: DataFrame, files: DataFrame) -> None:
+    """Fail unless each file's stored accepted and rejected rows add up to the rows that were read from it."""
+    stored = [spark.read.parquet(f"{store}/silver/{name}").select("source_file", "flight_source_sha256")
+              for name in ("accepted", "rejected")]
+    stored = (stored[0].union(stored[1]).join(files, ["source_file", "flight_source_sha256"], "left_semi")
+              .groupBy("source_file").agg(F.count(F.lit(1)).alias("stored_rows")))
+    bad = (records.select("source_file", "input_rows").join(stored, "source_file", "left")
+           .where(F.col("input_rows") != F.coalesce("stored_rows", F.lit(0))).limit(5).collect())
+    if bad:
+        raise CheckFailed(f"stored accepted and rejected rows differ from input rows: {bad}")
+
+
 def build_flight_silver(spark: SparkSession, raw: DataFrame, checksums: DataFrame, store: str,
                         now: datetime | None = None) -> DataFrame:
     """Validate raw flights into accepted and rejected rows, by period and file checksum.
@@ -135,7 +147,8 @@ def build_flight_silver(spark: SparkSession, raw: DataFrame, checksums: DataFram
     bad = records.where(F.col("input_rows") != F.col("accepted_rows") + F.col("rejected_rows")).count()
     if bad:
         raise CheckFailed("input rows differ from accepted plus rejected rows")
-    parts = PERIOD + ["flight_source_sha256"]
+    # Files with equal content keep partitions of their own.
+    parts = PERIOD + ["flight_source_sha256", "source_file"]
     # Join the checksums before casting (see validation.type_accepted).
     accepted = validation.type_accepted(validation.accepted_raw(classified).join(sums, "source_file"),
                                         ["flight_source_sha256"])
@@ -143,6 +156,7 @@ def build_flight_silver(spark: SparkSession, raw: DataFrame, checksums: DataFram
     for name, df in (("accepted", accepted), ("rejected", rejected)):
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
          .parquet(f"{store}/silver/{name}"))
+    _check_written(spark, store, records, sums)
     rec = (records.join(sums, "source_file", "left")
            .select(F.lit(None).cast("bigint").alias("run_id"), F.lit("silver").alias("stage"), "source_file",
                    "report_year", "report_month", "flight_source_sha256",
@@ -223,7 +237,8 @@ def build_enriched(spark: SparkSession, store: str, airport_sha256: str, now: da
     enriched = enriched.join(F.broadcast(todo.select("source_file", "flight_source_sha256",
                                                      "airport_source_sha256")), "source_file")
     coverage = quality.enrichment_coverage(enriched, airports.count())
-    if coverage.where(F.col("input_flight_rows") != F.col("output_flight_rows")).count():
+    before = flights.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_before"))
+    if before.join(coverage, "source_file", "full").where(~F.col("rows_before").eqNullSafe(F.col("output_flight_rows"))).count():
         raise CheckFailed("enrichment changed the number of rows")
     enriched.write.mode("append").partitionBy(*ENRICHED_KEYS).parquet(f"{store}/enriched")
     (coverage.join(todo.select("source_file", "flight_source_sha256", "airport_source_sha256"), "source_file")

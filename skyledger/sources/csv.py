@@ -16,15 +16,18 @@ from skyledger.functions.rules import AIRPORT_COLUMNS
 AIRPORT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in AIRPORT_COLUMNS])
 # Folder naming of monthly flight files: .../YYYY-MM/<file>.csv
 PERIOD_FOLDER_PATTERN = r"/(\d{4})-(\d{2})/[^/]+$"
-# Fields of a CSV record once quoted sections are removed: quotes are
-# doubled inside a quoted field.
-QUOTED_FIELD_PATTERN = r'"([^"]|"")*"'
+# A quoted section.  A quote is doubled inside a quoted field, which is then
+# two sections side by side; no repeated group, so long fields need no stack.
+QUOTED_FIELD_PATTERN = r'"[^"]*"'
 
 
 def read_flight_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Flight rows with a header, all text, plus source_file and the folder's period."""
+    """Flight rows with a header, all text, plus source_file and the folder's period.
+
+    Files read together must have the same header; another name or order fails the read.
+    """
     df = (spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
-          .option("escape", '"').csv(paths))
+          .option("enforceSchema", False).option("escape", '"').csv(paths))
     path = F.col("_metadata.file_path")
     return df.select("*", path.alias("source_file"),
                      F.regexp_extract(path, PERIOD_FOLDER_PATTERN, 1).cast("int").alias("file_year"),

@@ -37,7 +37,10 @@ def flight_file_manifests(spark: SparkSession, paths: str | list[str]) -> DataFr
         "file_month", F.regexp_extract("file_path", PERIOD_FOLDER_PATTERN, 2).cast("int"))
     rows = (read_flight_csv(spark, paths).groupBy("source_file")
             .agg(F.count(F.lit(1)).alias("row_count")))
-    m = ids.join(rows, ids["file_path"] == rows["source_file"], "left").drop("source_file")
+    # Rows name their file by its URI, where a space is %20; identities by its path.
+    uris = spark.read.format("binaryFile").load(paths).select("path", F.col("_metadata.file_path").alias("uri"))
+    rows = rows.join(uris, rows["source_file"] == uris["uri"]).select("path", "row_count")
+    m = ids.join(rows, ids["file_path"] == rows["path"], "left").drop("path")
     per_period = m.groupBy("file_year", "file_month").agg(F.count(F.lit(1)).alias("files_in_period"))
     return (m.join(per_period, ["file_year", "file_month"])
             .select("file_path", "file_name", "file_year", "file_month", "size_bytes", "sha256",
