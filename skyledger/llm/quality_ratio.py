@@ -125,15 +125,17 @@ def best_threshold(good: np.ndarray, bad: np.ndarray) -> float:
 def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = LABELLED_SAMPLE) -> QualityModel:
     """Estimate the ratio from all ``documents`` and a bounded sample of ``labels`` (``doc_id``, ``quality``, ``toxic``).
 
+    Half of the sample makes the target, the other half sets the threshold.
     Without labelled documents there is no target and every document scores 0 and stays.
     """
     # At most `sample` small rows, so they can be sent to every task.
     known = F.broadcast(labels.filter("doc_id is not null and quality is not null")
                         .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max(F.coalesce("toxic", F.lit(0))).alias("toxic"))
                         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-                        .select(F.col("doc_id").alias("_id"), (F.col("quality") > 0).alias("_good"), (F.col("toxic") > 0).alias("_toxic")))
+                        .select(F.col("doc_id").alias("_id"), (F.col("quality") > 0).alias("_good"),
+                                (F.col("toxic") > 0).alias("_toxic"), (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("_fits")))
     texts = documents.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_id"), "left")
-    counts = (texts.select("text", F.coalesce(F.col("_good") & ~F.col("_toxic"), F.lit(False)).alias("trusted"))
+    counts = (texts.select("text", F.coalesce(F.col("_good") & ~F.col("_toxic") & F.col("_fits"), F.lit(False)).alias("trusted"))
               .mapInArrow(_count_buckets, "bucket bigint, raw bigint, target bigint")
               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
@@ -144,8 +146,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = LABELLED_
     raw = (raw + 1) / (raw.sum() + BUCKETS)
     weight = min(target.sum(), BUCKETS)
     ratio = np.log((target + weight * raw) / (target.sum() + weight)) - np.log(raw)
-    # The threshold is for what the plain rules let through.
-    scored = (judge(texts.filter("_id is not null"), QualityModel(ratio, -np.inf)).filter("not quality_facts.base_failed")
+    # The threshold is for what the plain rules let through, and comes from documents that the ratio has not seen.
+    scored = (judge(texts.filter("not _fits"), QualityModel(ratio, -np.inf)).filter("not quality_facts.base_failed")
               .select("_good", F.col("quality_facts.ratio").alias("score")).toPandas())
     good, score = scored["_good"].to_numpy(bool), scored["score"].to_numpy(float)
     return QualityModel(ratio, best_threshold(score[good], score[~good]))
