@@ -79,7 +79,7 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in text_slices(batch.column(0)):
             waiting.append(shingles(data, offsets)[0])
-            if sum(map(len, waiting)) > 3_000_000:
+            if sum(map(len, waiting)) > 1_500_000:
                 merge()
     merge()
     often = counts >= FREQUENT

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 #: White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANK = np.zeros(256, bool)
