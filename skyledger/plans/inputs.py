@@ -19,6 +19,9 @@ from skyledger.operators.sizing import DEFAULT_BROADCAST_ROW_LIMIT
 from skyledger.plans.storage import materialize
 from skyledger.sources import tables
 
+#: The error for repeated airport codes names at most so many of them.
+REPEATED_CODES_SHOWN = 100
+
 
 class StageInputs:
     def __init__(self, spark: SparkSession, folder: str, threshold: float = DEFAULT_DELAY_THRESHOLD):
@@ -52,18 +55,20 @@ class StageInputs:
 
     @cached_property
     def airport_dimension(self) -> DataFrame:
-        """Accepted airports keyed by IATA, or no rows at all when an accepted code repeats.
+        """Accepted airports keyed by IATA; fails with the codes when an accepted code repeats.
 
-        A repeated code fails the airport build, which then provides no
-        airports; duplicates are never dropped.  The check is one small
-        aggregate over the airport list.
+        Duplicates are never dropped, and flights are never joined to an
+        empty or ambiguous list.  The check is one small aggregate over the
+        airport list.
         """
         stats = self.accepted_airports.agg(F.count(F.lit(1)).alias("rows"),
                                            F.count_distinct("IATA").alias("codes"),
                                            F.count("IATA").alias("with_code")).first()
-        unique = stats["rows"] == stats["codes"] == stats["with_code"]
-        self.airport_rows = stats["rows"] if unique else 0
-        return self.accepted_airports.limit(0) if self.airport_rows == 0 else self.accepted_airports
+        if not stats["rows"] == stats["codes"] == stats["with_code"]:
+            repeated = validation.duplicate_iata_codes(self.accepted_airports).orderBy("iata").limit(REPEATED_CODES_SHOWN).collect()
+            raise ValueError(f"repeated accepted IATA codes: {', '.join(str(r.iata) for r in repeated)}")
+        self.airport_rows = stats["rows"]
+        return self.accepted_airports
 
     @cached_property
     def cells(self) -> DataFrame:

@@ -93,17 +93,23 @@ def land_flight_files(spark: SparkSession, decisions: DataFrame, raw: DataFrame,
     ``decisions`` are landing decisions (``flight_file_landing``): files with
     status 'ingested' or 'recovered' are landed, 'already_ingested' files are
     skipped and 'conflict' files are never landed.  Rows are stored unchanged
-    as text, by file period and file checksum, so a rerun rewrites the same
-    partitions; manifests are appended after the rows.  Returns the files
+    as text, by file period, checksum and path, so files with equal content
+    stay apart.  Manifests are appended after the rows; a file whose manifest
+    the store has is complete and not landed again, and a run that stopped
+    before its manifests rewrites the same partitions.  Returns the files
     landed in this run (an empty result means nothing new).
     """
     todo = decisions.where(F.col("status").isin(*LANDED_STATUSES)).select(
         "file_path", "file_year", "file_month", "sha256", "size_bytes", "row_count")
+    if _path_exists(spark, f"{store}/manifests"):
+        todo = todo.join(spark.read.parquet(f"{store}/manifests"), ["file_path", "sha256"], "left_anti").select(*todo.columns)
     todo = materialize(todo, "landing")
+    if todo.isEmpty():
+        return todo
     keyed = todo.select(F.col("file_path").alias("source_file"), F.col("sha256").alias("source_sha256"))
     rows = raw.join(checked_broadcast(keyed), "source_file")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_year", "file_month", "source_sha256").parquet(f"{store}/bronze/flights"))
+     .partitionBy("file_year", "file_month", "source_sha256", "source_file").parquet(f"{store}/bronze/flights"))
     manifests = todo.select("*", F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
                             F.lit("flights").alias("source_kind"), F.lit("complete").alias("manifest_state"),
                             F.lit(_now(landed_at)).cast("timestamp").alias("ingested_at"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import quality, summaries, validation
-from skyledger.plans import jobs
+from skyledger.plans import jobs, silver
 from tests.builders import airport, airports_df, golden_flights
 
 
@@ -68,3 +68,10 @@ def test_missing_required_column_stops_before_reading(spark):
 def test_schema_check_counts_repeated_names():
     rows = {c: (p, n) for c, p, n in quality.schema_check_rows(["Year", "Year", "Month"])}
     assert rows["Year"] == (True, 2) and rows["Month"] == (True, 1) and rows["Dest"] == (False, 0)
+
+
+def test_repeated_airport_codes_stop_every_query_that_uses_airports(spark, scratch):
+    raw = airports_df(spark, [airport("AAA"), airport("AAA", airport_id="2"), airport("BBB")])
+    raw.write.parquet(f"{scratch}/airport_rows.parquet")
+    with pytest.raises(ValueError, match="repeated accepted IATA codes: AAA$"):
+        silver.airport_silver_build(spark, scratch)

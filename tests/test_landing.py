@@ -45,7 +45,22 @@ def test_landing_writes_new_files_only_and_reruns_idempotently(spark, small, scr
     stored = spark.read.parquet(f"{scratch}/bronze/flights")
     expected = raw.where(F.col("source_file").isin(*files)).count() if files else 0
     assert stored.count() == expected
-    jobs.land_flight_files(spark, decisions, raw, scratch)
+    recorded = spark.read.parquet(f"{scratch}/manifests").count()
+    assert jobs.land_flight_files(spark, decisions, raw, scratch).count() == 0
     assert spark.read.parquet(f"{scratch}/bronze/flights").count() == expected
+    assert spark.read.parquet(f"{scratch}/manifests").count() == recorded == len(files)
     conflicts = {r.file_path for r in decisions.where(F.col("status") == "conflict").collect()}
     assert not (conflicts & files)
+
+
+def test_a_later_file_with_equal_content_keeps_the_first(spark, small, scratch):
+    raw = tables.flight_rows(spark, small)
+    first = raw.select("source_file", "file_year", "file_month").first()
+    rows = raw.where(F.col("source_file") == first.source_file).limit(3).cache()
+    for path in ("a.csv", "b.csv"):
+        decision = spark.createDataFrame([(path, first.file_year, first.file_month, "same", 1, 3, "ingested")],
+                                         "file_path string, file_year int, file_month int, sha256 string, "
+                                         "size_bytes bigint, row_count bigint, status string")
+        jobs.land_flight_files(spark, decision, rows.withColumn("source_file", F.lit(path)), scratch)
+    stored = spark.read.parquet(f"{scratch}/bronze/flights").groupBy("source_file").count().collect()
+    assert {r.source_file: r["count"] for r in stored} == {"a.csv": 3, "b.csv": 3}
