@@ -12,6 +12,8 @@ Relations between sets keep the work near the size of the index:
   to be connected and are never compared.
 * Lists whose members have one leader are skipped as blocks.  In the others each pair from
   different groups is looked at, unless sizes or positions in the list already rule it out.
+* A set carries the parity of its keys in ``MARKS`` cells.  Two sets differ in at least as
+  many keys as cells, so most pairs end where they meet, before they become rows.
 * A pair is tried on its prefixes before its whole texts are compared.
 
 No list is cut short, so no link between different groups is lost.
@@ -20,6 +22,7 @@ No list is cut short, so no link between different groups is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,8 @@ LEADER_ROUNDS = 1
 FREQUENT = 8
 #: At most this many frequent shingles are sent to the tasks, the most frequent first.  They only order the keys.
 FREQUENT_SENT = 500_000
+#: Cells of a set's parity marks, 64 to a number; lists carry them folded to fewer.
+MARKS, FOLDED = 1024, 256
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, words: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -91,38 +96,58 @@ def _prefix_size(n: Column | np.ndarray, percent: int):
     return n - -(-n * percent // 100) + (n > 0)
 
 
+def _set_numbers(key: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A number for each text's set of keys, equal for equal sets."""
+    total = np.zeros(len(key) + 1, np.uint64)
+    np.cumsum(mix(key.astype(np.uint64)), out=total[1:])
+    return mix(total[first[1:]] - total[first[:-1]] + mix(np.diff(first).astype(np.uint64))).view(np.int64)
+
+
 def document_sets(documents: DataFrame, percent: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``set`` (equal for equal sets) and ``prefix``, its first keys in order."""
+    """Per row: ``doc_id``, ``n_shingles``, ``set`` (equal for equal sets), its ``marks`` and ``prefix``, its first keys in order."""
     frequent = (documents.select("text").mapInArrow(_frequent, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
                 .orderBy(F.desc("n"), "key").limit(FREQUENT_SENT).select("key").toPandas()["key"].to_numpy(np.int64))
     frequent = np.sort(frequent)
 
     def sets(texts: pa.Array) -> pa.Array:
-        columns: list[list] = [[], [], [], []]
+        columns: list[list] = [[], [], [], [], []]
         for _, _, data, offsets in text_slices(texts):
             key, first = shingles(data, offsets)
             n = np.diff(first)
-            total = np.zeros(len(key) + 1, np.uint64)
-            np.cumsum(mix(key.astype(np.uint64)), out=total[1:])
-            digest = mix(total[first[1:]] - total[first[:-1]] + mix(n.astype(np.uint64)))
             # Frequent keys come last: they are positive, the others negative.
             at = np.minimum(np.searchsorted(frequent, key), max(0, len(frequent) - 1))
             last = frequent[at] == key if len(frequent) else np.zeros(len(key), bool)
             text = owners(first)
+            cells = np.zeros(len(n) * MARKS, np.uint8)
+            np.add.at(cells, text * MARKS + key % MARKS, np.uint8(1))
+            marks = np.packbits(cells & 1).view(np.int64)
             ordered = np.where(last, key, key - 2**62 - 2**62)
             ordered = ordered[np.lexsort((ordered, text))]
             kept = np.arange(len(key)) - first[text] < _prefix_size(n, percent)[text]
-            for column, values in zip(columns, (n, digest.view(np.int64), ordered[kept], _prefix_size(n, percent))):
+            for column, values in zip(columns, (n, _set_numbers(key, first), marks, ordered[kept], _prefix_size(n, percent))):
                 column.append(values)
-        n, digest, prefix, size = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in columns]
+        n, digest, marks, prefix, size = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in columns]
         offsets = pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32))
-        return pa.StructArray.from_arrays([pa.array(n), pa.array(digest), pa.ListArray.from_arrays(offsets, pa.array(prefix))],
-                                          ["n_shingles", "set", "prefix"])
+        cells = pa.array(np.arange(len(n) + 1, dtype=np.int32) * (MARKS // 64))
+        return pa.StructArray.from_arrays([pa.array(n), pa.array(digest), pa.ListArray.from_arrays(cells, pa.array(marks)),
+                                           pa.ListArray.from_arrays(offsets, pa.array(prefix))], ["n_shingles", "set", "marks", "prefix"])
 
-    kind = "struct<n_shingles: bigint, set: bigint, prefix: array<bigint>>"
+    kind = "struct<n_shingles: bigint, set: bigint, marks: array<bigint>, prefix: array<bigint>>"
     return documents.select("doc_id", F.arrow_udf(sets, kind)("text").alias("s")).select("doc_id", "s.*")
 
 
+def _folded_marks() -> Column:
+    """Parity marks in ``FOLDED`` cells, each the parity of several."""
+    n = FOLDED // 64
+    return F.array(*(reduce(Column.bitwiseXOR, (F.col("marks")[i] for i in range(first, MARKS // 64, n))) for first in range(n)))
+
+
+def _near_marks(x: str, y: str, cells: int, percent: int) -> Column:
+    """Whether the sets of rows ``x`` and ``y`` can reach the similarity, given their sizes and marks."""
+    apart = sum(F.bit_count(F.col(f"{x}.marks")[i].bitwiseXOR(F.col(f"{y}.marks")[i])) for i in range(cells // 64))
+    return (100 + percent) * apart <= (100 - percent) * (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles"))
+
+
 def _near_prefix(percent: int):
     """Whether two sets can still reach the similarity, given their prefixes.
 
@@ -144,35 +169,47 @@ def _near_prefix(percent: int):
     return near
 
 
+def _whole_sets(texts: pa.Array) -> pa.Array:
+    """The number of each text's set and its sorted shingle keys."""
+    parts = [shingles(data, offsets) for _, _, data, offsets in text_slices(texts)]
+    size, number, keys = (np.concatenate([np.zeros(0, np.int64), *column]) for column in (
+        [np.diff(first) for _, first in parts], [_set_numbers(*part) for part in parts], [key for key, _ in parts]))
+    offsets = pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32))
+    return pa.StructArray.from_arrays([pa.array(number), pa.ListArray.from_arrays(offsets, pa.array(keys))], ["found", "keys"])
+
+
 def _linked(percent: int):
-    """Whether two texts' shingle sets reach the similarity, from the whole texts."""
+    """Whether two whole sets reach the similarity."""
 
     def linked(one: pa.Array, other: pa.Array) -> pa.Array:
         out = np.zeros(len(one), bool)
-        for first in range(0, len(one), 256):
-            a, b = [[(key[x:y]) for _, _, data, offsets in text_slices(side.slice(first, 256))
-                     for key, at in [shingles(data, offsets)] for x, y in zip(at[:-1], at[1:])] for side in (one, other)]
-            for i, (x, y) in enumerate(zip(a, b)):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                out[first + i] = 100 * both >= percent * (len(x) + len(y) - both) and both > 0
+        for i, (x, y) in enumerate(zip(one, other)):
+            x, y = x.values.to_numpy(), y.values.to_numpy()
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            out[i] = 100 * both >= percent * (len(x) + len(y) - both) and both > 0
         return pa.array(out)
 
     return linked
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, prefixes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """Those ``(a, b)`` of set numbers whose documents link."""
-    side = lambda x: sets.select(F.col("set").alias(x), F.col("prefix").alias(f"prefix_{x}"), F.col("n_shingles").alias(f"n_{x}"))
-    near = (pairs.join(side("a"), "a").join(side("b"), "b")
+    near = (pairs.join(sets.alias("x"), F.col("a") == F.col("x.set")).join(sets.alias("y"), F.col("b") == F.col("y.set"))
+            .filter(_near_marks("x", "y", MARKS, percent))
+            .select("a", "b", F.col("x.n_shingles").alias("n_a"), F.col("y.n_shingles").alias("n_b")))
+    side = lambda x: prefixes.select(F.col("set").alias(x), F.col("prefix").alias(f"prefix_{x}"))
+    near = (materialize(near, "marked-pairs").join(side("a"), "a").join(side("b"), "b")
             .filter(F.arrow_udf(_near_prefix(percent), "boolean")("prefix_a", "prefix_b", "n_a", "n_b")).select("a", "b"))
     near = materialize(near, "near-pairs")
     wanted = near.select(F.col("a").alias("set")).union(near.select(F.col("b").alias("set"))).distinct()
-    texts = materialize(documents.select(F.col("doc_id").alias("_id"), "text")
-                        .join(sets.join(wanted, "set", "left_semi").select("set", F.col("doc_id").alias("_id")), "_id")
-                        .select("set", "text"), "near-texts")
-    return (near.join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b")
-            .filter(F.arrow_udf(_linked(percent), "boolean")("text_a", "text_b")).select("a", "b"))
+    owner = sets.join(wanted, "set", "left_semi").select("set", F.col("doc_id").alias("_id"))
+    # Rows that share a doc_id may have different texts; only the set's own text counts.
+    whole = materialize(documents.select(F.col("doc_id").alias("_id"), "text").join(owner, "_id")
+                        .select("set", F.arrow_udf(_whole_sets, "struct<found: bigint, keys: array<bigint>>")("text").alias("whole"))
+                        .filter("whole.found = set").select("set", "whole.keys").dropDuplicates(["set"]), "near-sets")
+    return (near.join(whole.select(F.col("set").alias("a"), F.col("keys").alias("keys_a")), "a")
+            .join(whole.select(F.col("set").alias("b"), F.col("keys").alias("keys_b")), "b")
+            .filter(F.arrow_udf(_linked(percent), "boolean")("keys_a", "keys_b")).select("a", "b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -211,41 +248,48 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     similarity of at least ``percent``.  Null texts and texts without words link with
     nothing.  A null ``doc_id`` is no group's smallest; alone, its group is null.
     """
-    rows = materialize(document_sets(documents, percent), "document-sets")
-    owners_ = rows.filter("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    # Set and document together are the key, so very many equal copies do not meet in one task.
-    sets = materialize(rows.join(owners_, ["set", "doc_id"]).dropDuplicates(["set", "doc_id"]), "distinct-sets")
-
-    entry = sets.select("set", "n_shingles", F.posexplode("prefix").alias("place", "key"))
+    rows = materialize(document_sets(documents, percent).withColumn("row", F.monotonically_increasing_id()), "document-sets")
+    # One row stands for all copies of a set.
+    first = (rows.filter("n_shingles > 0 and doc_id is not null").groupBy("set").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+             .select("first.row"))
+    first = materialize(first, "first-rows")
+    distinct = rows.join(first, "row", "left_semi")
+    sets = materialize(distinct.select("set", "doc_id", "n_shingles", "marks"), "distinct-sets")
+    prefixes = distinct.select("set", "prefix")
+    verified = lambda pairs: _verified(pairs, sets, prefixes, documents, percent)
+
+    entry = prefixes.select("set", F.posexplode("prefix").alias("place", "key"))
     lists = (entry.groupBy("key").agg(F.min("set").alias("leader"), F.max("set").alias("_last"))
              .filter("leader <> _last").select("key", "leader"))
     entries = materialize(entry.join(lists, "key"), "shared-entries")
-    led = _verified(entries.filter("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct(),
-                    sets, documents, percent)
-    led = materialize(led, "leader-links")
+    led = materialize(verified(entries.filter("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()),
+                      "leader-links")
 
     # The more is known to be connected, the fewer pairs are left: groups meet through their leaders first.
+    open_ = materialize(_open_entries(entries, led), "open-entries")
     for _ in range(LEADER_ROUNDS):
-        open_ = _open_entries(entries, led)
         heads = open_.groupBy("key", "group").agg(F.min("set").alias("a"))
-        first = heads.groupBy("key").agg(F.min("a").alias("b"))
-        met = heads.join(first, "key").filter("a <> b").select("a", "b").distinct()
-        more = _verified(met.join(led, ["a", "b"], "left_anti"), sets, documents, percent)
-        led = materialize(led.union(more), "leader-links")
-    open_ = materialize(_open_entries(entries, led), "open-entries")
+        head = heads.groupBy("key").agg(F.min("a").alias("b"))
+        met = heads.join(head, "key").filter("a <> b").select("a", "b").distinct()
+        more = materialize(verified(met.join(led, ["a", "b"], "left_anti")), "leader-links")
+        if more.isEmpty():
+            break
+        led = led.union(more)
+        open_ = materialize(_open_entries(entries, led), "open-entries")
+    open_ = open_.join(sets.select("set", "n_shingles", _folded_marks().alias("marks")), "set")
     x, y = open_.alias("x"), open_.alias("y")
     both = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
     total = F.col("x.n_shingles") + F.col("y.n_shingles")
     pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.group") != F.col("y.group"))
-                    & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
                     # Two sets that share this key have in common at most what lies before it in one and behind it in one.
-                    & ((100 + percent) * (both + F.least("x.place", "y.place")) >= percent * total))
+                    & ((100 + percent) * (both + F.least("x.place", "y.place")) >= percent * total)
+                    & _near_marks("x", "y", FOLDED, percent))
              .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
     compared = led.union(led.select("b", "a"))
-    links = led.union(_verified(pairs.join(compared, ["a", "b"], "left_anti"), sets, documents, percent))
+    links = led.union(verified(pairs.join(compared, ["a", "b"], "left_anti")))
 
     name = lambda c: sets.select(F.col("set").alias(c), F.col("doc_id").alias(f"doc_{c}"))
     found = components(links.join(name("a"), "a").join(name("b"), "b").select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
-    joined = owners_.join(found, F.col("doc_id") == F.col("node"), "left").select("set", F.coalesce("component", "doc_id").alias("component_id"))
+    joined = sets.join(found, F.col("doc_id") == F.col("node"), "left").select("set", F.coalesce("component", "doc_id").alias("component_id"))
     return (rows.join(joined.withColumnRenamed("set", "_set"), (F.col("set") == F.col("_set")) & (F.col("n_shingles") > 0), "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
