@@ -14,7 +14,7 @@ Relations between sets keep the work near the size of the index:
   different groups is looked at, unless sizes or positions in the list already rule it out.
 * A set carries the parity of its keys in ``MARKS`` cells.  Two sets differ in at least as
   many keys as cells, so most pairs end where they meet, before they become rows.
-* A pair is tried on its prefixes before its whole texts are compared.
+* Only pairs that their marks leave open have their whole sets compared.
 
 No list is cut short, so no link between different groups is lost.
 """
@@ -40,7 +40,9 @@ FREQUENT = 8
 #: At most this many frequent shingles are sent to the tasks, the most frequent first.  They only order the keys.
 FREQUENT_SENT = 500_000
 #: Cells of a set's parity marks, 64 to a number; lists carry them folded to fewer.
-MARKS, FOLDED = 1024, 256
+MARKS, FOLDED = 4096, 256
+#: Wanted rows are told from most others by a table of so many bits, whatever their number.
+SLOTS = 1 << 20
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, words: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -148,34 +150,22 @@ def _near_marks(x: str, y: str, cells: int, percent: int) -> Column:
     return (100 + percent) * apart <= (100 - percent) * (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles"))
 
 
-def _near_prefix(percent: int):
-    """Whether two sets can still reach the similarity, given their prefixes.
-
-    Up to the smaller of the two last keys both sets are fully known, so keys
-    there that only one of them has are missing from the intersection for sure.
-    """
-
-    def near(one: pa.Array, other: pa.Array, n_one: pa.Array, n_other: pa.Array) -> pa.Array:
-        out = []
-        for a, b, n, m in zip(one, other, n_one.to_pylist(), n_other.to_pylist()):
-            a, b = a.values.to_numpy(), b.values.to_numpy()
-            end = min(a[-1], b[-1])
-            a, b = a[:np.searchsorted(a, end, "right")], b[:np.searchsorted(b, end, "right")]
-            apart = len(a) + len(b) - 2 * len(np.intersect1d(a, b, assume_unique=True))
-            union = (n + m + apart) / 2  # at least
-            out.append(100 * (n + m - union) >= percent * union)
-        return pa.array(out, pa.bool_())
-
-    return near
+def _among(column: str, wanted: DataFrame) -> Column:
+    """True for every value that ``wanted`` has in ``column`` and for few others, so that fewer rows reach a join."""
+    slot = F.pmod(F.xxhash64(column), F.lit(SLOTS))
+    taken = np.zeros(SLOTS, bool)
+    taken[wanted.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    packed = np.packbits(taken)
+    return F.arrow_udf(lambda slots: pa.array(np.unpackbits(packed).astype(bool)[slots.to_numpy()]), "boolean")(slot)
 
 
-def _whole_sets(texts: pa.Array) -> pa.Array:
-    """The number of each text's set and its sorted shingle keys."""
+def _whole_sets(texts: pa.Array, sets: pa.Array) -> pa.Array:
+    """The sorted shingle keys of each text; null if its set has another number than ``sets`` says."""
     parts = [shingles(data, offsets) for _, _, data, offsets in text_slices(texts)]
     size, number, keys = (np.concatenate([np.zeros(0, np.int64), *column]) for column in (
         [np.diff(first) for _, first in parts], [_set_numbers(*part) for part in parts], [key for key, _ in parts]))
     offsets = pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32))
-    return pa.StructArray.from_arrays([pa.array(number), pa.ListArray.from_arrays(offsets, pa.array(keys))], ["found", "keys"])
+    return pa.ListArray.from_arrays(offsets, pa.array(keys), mask=pa.array(number != sets.to_numpy()))
 
 
 def _linked(percent: int):
@@ -192,24 +182,20 @@ def _linked(percent: int):
     return linked
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, prefixes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """Those ``(a, b)`` of set numbers whose documents link."""
+    ends = lambda found: found.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     near = (pairs.join(sets.alias("x"), F.col("a") == F.col("x.set")).join(sets.alias("y"), F.col("b") == F.col("y.set"))
             .filter(_near_marks("x", "y", MARKS, percent))
-            .select("a", "b", F.col("x.n_shingles").alias("n_a"), F.col("y.n_shingles").alias("n_b")))
-    side = lambda x: prefixes.select(F.col("set").alias(x), F.col("prefix").alias(f"prefix_{x}"))
-    near = (materialize(near, "marked-pairs").join(side("a"), "a").join(side("b"), "b")
-            .filter(F.arrow_udf(_near_prefix(percent), "boolean")("prefix_a", "prefix_b", "n_a", "n_b")).select("a", "b"))
+            .select("a", "b"))
     near = materialize(near, "near-pairs")
-    wanted = near.select(F.col("a").alias("set")).union(near.select(F.col("b").alias("set"))).distinct()
-    owner = sets.join(wanted, "set", "left_semi").select("set", F.col("doc_id").alias("_id"))
+    owner = materialize(sets.join(ends(near), "set", "left_semi").select("set", F.col("doc_id").alias("_id")), "near-owners")
     # Rows that share a doc_id may have different texts; only the set's own text counts.
-    whole = materialize(documents.select(F.col("doc_id").alias("_id"), "text").join(owner, "_id")
-                        .select("set", F.arrow_udf(_whole_sets, "struct<found: bigint, keys: array<bigint>>")("text").alias("whole"))
-                        .filter("whole.found = set").select("set", "whole.keys").dropDuplicates(["set"]), "near-sets")
+    whole = materialize(documents.select(F.col("doc_id").alias("_id"), "text").filter(_among("_id", owner)).join(owner, "_id")
+                        .select("set", F.arrow_udf(_whole_sets, "array<bigint>")("text", "set").alias("keys")), "near-sets").filter("keys is not null")
     return (near.join(whole.select(F.col("set").alias("a"), F.col("keys").alias("keys_a")), "a")
             .join(whole.select(F.col("set").alias("b"), F.col("keys").alias("keys_b")), "b")
-            .filter(F.arrow_udf(_linked(percent), "boolean")("keys_a", "keys_b")).select("a", "b"))
+            .filter(F.arrow_udf(_linked(percent), "boolean")("keys_a", "keys_b")).select("a", "b").distinct())
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -253,10 +239,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     first = (rows.filter("n_shingles > 0 and doc_id is not null").groupBy("set").agg(F.min(F.struct("doc_id", "row")).alias("first"))
              .select("first.row"))
     first = materialize(first, "first-rows")
-    distinct = rows.join(first, "row", "left_semi")
-    sets = materialize(distinct.select("set", "doc_id", "n_shingles", "marks"), "distinct-sets")
-    prefixes = distinct.select("set", "prefix")
-    verified = lambda pairs: _verified(pairs, sets, prefixes, documents, percent)
+    distinct = materialize(rows.join(first, "row", "left_semi").drop("row"), "distinct-sets")
+    sets, prefixes = distinct.drop("prefix"), distinct.select("set", "prefix")
+    verified = lambda pairs: _verified(pairs, sets, documents, percent)
 
     entry = prefixes.select("set", F.posexplode("prefix").alias("place", "key"))
     lists = (entry.groupBy("key").agg(F.min("set").alias("leader"), F.max("set").alias("_last"))
