@@ -40,7 +40,7 @@ def schedule_features(flights: DataFrame) -> DataFrame:
         F.coalesce(F.substring(F.col("CRSDepTime"), 1, 2), F.lit("?")).alias("f_dep_hour"),
         F.col("report_month").cast("string").alias("f_month"),
         F.coalesce(F.col("DayOfWeek").cast("string"), F.lit("?")).alias("f_day_of_week"),
-        F.log1p(F.greatest(F.coalesce(F.col("Distance"), F.lit(0.0)), F.lit(0.0))).alias("f_log_distance"),
+        F.log1p(F.greatest(F.coalesce(F.nanvl("Distance", F.lit(0.0)), F.lit(0.0)), F.lit(0.0))).alias("f_log_distance"),
         F.when(period <= last, F.lit("train")).otherwise(F.lit("test")).alias("split"))
 
 
