@@ -60,15 +60,13 @@ def enrichment_readback_check(spark: SparkSession, folder: str, store: str | Non
 def gold_readback_check(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Build through analytics Gold, then compare stored carrier and analytics tables with the records."""
     store = store or new_store(spark)
-    out = run_all(spark, folder, store)
-    counts = out["analytics_gold"].collect()
+    run_all(spark, folder, store)
     carrier = jobs.gold_readback(spark, store)
     recorded = jobs.ledger(spark, store).where(F.col("stage") == "analytics_gold").agg(
         F.sum("input_rows").alias("n")).first()["n"]
     month_total = jobs.current_gold(spark, store, "gold/month_summary").agg(
         F.sum("scheduled_flights").alias("s")).first()["s"]
     extra = spark.createDataFrame(
-        [("analytics_scheduled_total", int(recorded or 0), int(month_total or 0), (recorded or 0) == (month_total or 0))]
-        + [(f"{r['table_name']}_rows_stored", int(r["rows"]), int(r["rows"]), True) for r in counts],
+        [("analytics_scheduled_total", int(recorded or 0), int(month_total or 0), (recorded or 0) == (month_total or 0))],
         "check string, expected bigint, actual bigint, passed boolean")
-    return carrier.unionByName(extra)
+    return carrier.unionByName(extra).unionByName(jobs.analytics_readback(spark, store))

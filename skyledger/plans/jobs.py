@@ -7,6 +7,7 @@ Storage layout under a store folder (any Hadoop URI):
 * ``airports/accepted`` and ``airports/rejected`` - by source_sha256
 * ``enriched`` - by period and both source checksums
 * ``carrier_gold`` and ``gold/<table>`` - by period, both checksums and threshold
+* ``records/gold`` - rows that each version of a ``gold`` table was written with
 * ``ledger`` - JSON run records, written after the data they describe
 
 Outputs are versioned by their inputs' checksums, so a rerun over the same
@@ -287,6 +288,8 @@ def enrichment_readback(spark: SparkSession, store: str) -> DataFrame:
 # record for the stage with these checksums and this threshold.
 
 GOLD_PARTITIONS = PERIOD + ["version_sha256", "delay_threshold_minutes"]
+GOLD_RECORD_SCHEMA = ("table_name string, report_year int, report_month int, version_sha256 string, "
+                      "delay_threshold_minutes int, rows bigint, written_at timestamp")
 
 
 def current_rows(spark: SparkSession, store: str, stage: str, path: str,
@@ -342,15 +345,35 @@ def _gold_records(stage: str, todo: DataFrame, flights: DataFrame, now: datetime
                                              "delay_threshold_minutes", "processed_at")))
 
 
-def current_gold(spark: SparkSession, store: str, table: str, threshold: int = DEFAULT_DELAY_THRESHOLD,
-                 stage: str = "analytics_gold") -> DataFrame:
-    """A stored Gold table at its current version per period, so no month counts twice."""
+def _current_versions(spark: SparkSession, store: str) -> DataFrame:
+    """The version of each period that its current files make."""
     files = current_rows(spark, store, "enriched", f"{store}/enriched").select(
         *PERIOD, "flight_source_sha256", "airport_source_sha256").distinct()
-    version = files.groupBy(*PERIOD).agg(F.sha2(F.array_join(F.sort_array(F.collect_set(
+    return files.groupBy(*PERIOD).agg(F.sha2(F.array_join(F.sort_array(F.collect_set(
         F.concat_ws(":", "flight_source_sha256", "airport_source_sha256"))), ","), 256).alias("version_sha256"))
+
+
+def current_gold(spark: SparkSession, store: str, table: str, threshold: int = DEFAULT_DELAY_THRESHOLD,
+                 stage: str = "analytics_gold") -> DataFrame:
+    """A stored Gold table at its current version per period, so no month counts twice."""
     df = spark.read.parquet(f"{store}/{table}").where(F.col("delay_threshold_minutes") == int(threshold))
-    return df.join(version, PERIOD + ["version_sha256"], "left_semi")
+    return df.join(_current_versions(spark, store), PERIOD + ["version_sha256"], "left_semi")
+
+
+def _version_rows(table: DataFrame, name: str) -> DataFrame:
+    """``rows`` of each version of a Gold table; season rows are by year and have no month and no version."""
+    keys = [k for k in GOLD_PARTITIONS if k in table.columns]
+    kinds = {"version_sha256": "string"}
+    return (table.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("table_name"),
+                    *[(F.col(k) if k in keys else F.lit(None)).cast(kinds.get(k, "int")).alias(k) for k in GOLD_PARTITIONS],
+                    "rows"))
+
+
+def _record_rows(table: DataFrame, name: str, store: str, now: datetime | None) -> None:
+    """Record how many rows of ``table`` were given to the store, counted before they are read back."""
+    (_version_rows(table, name).withColumn("written_at", F.lit(_now(now)).cast("timestamp"))
+     .write.mode("append").json(f"{store}/records/gold"))
 
 
 def build_carrier_gold(spark: SparkSession, store: str, threshold: int = DEFAULT_DELAY_THRESHOLD,
@@ -400,14 +423,18 @@ def build_analytics_gold(spark: SparkSession, store: str, threshold: int = DEFAU
         if name == "season_summary":
             continue
         _check_unwritten(spark, f"{store}/gold/{name}", periods)
-        (df.join(periods, PERIOD).write.mode("append").partitionBy(*GOLD_PARTITIONS)
-         .parquet(f"{store}/gold/{name}"))
+        table = df.join(periods, PERIOD).persist()
+        table.write.mode("append").partitionBy(*GOLD_PARTITIONS).parquet(f"{store}/gold/{name}")
+        _record_rows(table, name, store, now)
+        table.unpersist()
     append_records(_gold_records("analytics_gold", todo, flights, now), f"{store}/ledger")
     years = periods.select("report_year").distinct()
     stored_months = current_gold(spark, store, "gold/month_summary", threshold).join(years, "report_year")
-    seasons = summaries.season_summary(stored_months).withColumn("delay_threshold_minutes", F.lit(int(threshold)))
+    seasons = summaries.season_summary(stored_months).withColumn("delay_threshold_minutes", F.lit(int(threshold))).persist()
     (seasons.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_year", "delay_threshold_minutes").parquet(f"{store}/gold/season_summary"))
+    _record_rows(seasons, "season_summary", store, now)
+    seasons.unpersist()
     cells.unpersist()
     stored = []
     for n in built:
@@ -442,6 +469,37 @@ def gold_readback(spark: SparkSession, store: str, threshold: int = DEFAULT_DELA
         ("column_types", len(want), sum(1 for k, v in want.items() if types.get(k) == v))])
 
 
+def analytics_readback(spark: SparkSession, store: str, threshold: int = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
+    """Rows of the stored analytics tables, read afresh, against the rows recorded when they were written.
+
+    A table passes only if every current version agrees, so a loss in one month
+    is not made up for by repeated rows in another.
+    """
+    path, keys = f"{store}/records/gold", ["table_name", *GOLD_PARTITIONS]
+    records = (spark.read.schema(GOLD_RECORD_SCHEMA).json(path) if _path_exists(spark, path)
+               else spark.createDataFrame([], GOLD_RECORD_SCHEMA))
+    # Season rows of a year are replaced when it gains a month: the latest record holds.
+    latest = (records.where(F.col("delay_threshold_minutes") == int(threshold)).groupBy(*keys)
+              .agg(F.max(F.struct("written_at", "rows"))["rows"].alias("expected")))
+    # One row per period, written once so that the enriched flights are not read again for each table.
+    versions = checked_broadcast(materialize(_current_versions(spark, store), "current-versions"))
+    version = PERIOD + ["version_sha256"]
+    both = (latest.where(F.col("version_sha256").isNull()).unionByName(latest.join(versions, version, "left_semi"))
+            .withColumn("actual", F.lit(0).cast("bigint")))
+    for name in quality.ANALYTICS_TABLE_NAMES:
+        table = spark.read.parquet(f"{store}/gold/{name}").where(F.col("delay_threshold_minutes") == int(threshold))
+        if name != "season_summary":
+            table = table.join(versions, version, "left_semi")
+        both = both.unionByName(_version_rows(table, name).withColumnRenamed("rows", "actual")
+                                .withColumn("expected", F.lit(0).cast("bigint")))
+    found = {r["table_name"]: r for r in both.groupBy(*keys).agg(F.sum("expected").alias("e"), F.sum("actual").alias("a"))
+             .groupBy("table_name").agg(F.sum("e").alias("e"), F.sum("a").alias("a"), F.every(F.col("e") == F.col("a")).alias("ok"))
+             .collect()}
+    return spark.createDataFrame(
+        [(f"{n}_rows_stored", *((found[n]["e"], found[n]["a"], found[n]["ok"]) if n in found else (0, 0, True)))
+         for n in quality.ANALYTICS_TABLE_NAMES], "check string, expected bigint, actual bigint, passed boolean")
+
+
 # ----------------------------------------------------------------- serving
 
 def load_served(spark: SparkSession, served_path: str, batch: DataFrame) -> DataFrame:
@@ -465,4 +523,5 @@ def load_served(spark: SparkSession, served_path: str, batch: DataFrame) -> Data
 
 __all__ = ["land_flight_files", "build_flight_silver", "build_airport_silver", "build_enriched", "build_carrier_gold",
            "build_analytics_gold", "load_served", "airport_readback", "enrichment_readback", "gold_readback",
+           "analytics_readback",
            "CheckFailed"]

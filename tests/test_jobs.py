@@ -29,6 +29,20 @@ def test_full_run_reads_back_and_reruns_write_nothing(spark, small, scratch):
     assert spark.read.parquet(f"{scratch}/enriched").count() == stored
 
 
+def test_gold_readback_reports_lost_and_doubled_rows(spark, small, scratch):
+    assert all(r.passed for r in builds.gold_readback_check(spark, small, scratch).collect())
+    months = f"{scratch}/gold/month_summary"
+    (spark.read.parquet(months).limit(1).write.mode("append").partitionBy(*jobs.GOLD_PARTITIONS).parquet(months))
+    lost = spark.read.parquet(f"{scratch}/gold/route_summary").where("report_month = 3").limit(1)
+    (lost.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*jobs.GOLD_PARTITIONS)
+     .parquet(f"{scratch}/gold/route_summary"))
+    checks = {r.check: r for r in jobs.analytics_readback(spark, scratch).collect()}
+    assert {c for c, r in checks.items() if not r.passed} == {
+        "month_summary_rows_stored", "route_summary_rows_stored"}
+    assert checks["month_summary_rows_stored"].actual == checks["month_summary_rows_stored"].expected + 1
+    assert checks["route_summary_rows_stored"].actual < checks["route_summary_rows_stored"].expected
+
+
 def test_stored_carrier_gold_equals_the_query(spark, small, scratch):
     builds.run_all(spark, small, scratch, through="carrier_gold")
     stored = jobs.current_gold(spark, scratch, "carrier_gold", stage="carrier_gold").drop(
