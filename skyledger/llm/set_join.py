@@ -17,6 +17,8 @@ Relations between sets keep the work near the size of the index:
 * Only pairs that their marks leave open have their whole sets compared.
 
 No list is cut short, so no link between different groups is lost.
+
+Rows are told apart by a key that is stored with them, as a ``doc_id`` can be null or repeat.
 """
 
 from __future__ import annotations
@@ -106,7 +108,7 @@ def _set_numbers(key: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def document_sets(documents: DataFrame, percent: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``set`` (equal for equal sets), its ``marks`` and ``prefix``, its first keys in order."""
+    """Per row: ``_row``, ``doc_id``, ``n_shingles``, ``set`` (equal for equal sets), its ``marks`` and ``prefix``, its first keys in order."""
     frequent = (documents.select("text").mapInArrow(_frequent, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
                 .orderBy(F.desc("n"), "key").limit(FREQUENT_SENT).select("key").toPandas()["key"].to_numpy(np.int64))
     frequent = np.sort(frequent)
@@ -135,7 +137,7 @@ def document_sets(documents: DataFrame, percent: int) -> DataFrame:
                                            pa.ListArray.from_arrays(offsets, pa.array(prefix))], ["n_shingles", "set", "marks", "prefix"])
 
     kind = "struct<n_shingles: bigint, set: bigint, marks: array<bigint>, prefix: array<bigint>>"
-    return documents.select("doc_id", F.arrow_udf(sets, kind)("text").alias("s")).select("doc_id", "s.*")
+    return documents.select("_row", "doc_id", F.arrow_udf(sets, kind)("text").alias("s")).select("_row", "doc_id", "s.*")
 
 
 def _folded_marks() -> Column:
@@ -159,13 +161,13 @@ def _among(column: str, wanted: DataFrame) -> Column:
     return F.arrow_udf(lambda slots: pa.array(np.unpackbits(packed).astype(bool)[slots.to_numpy()]), "boolean")(slot)
 
 
-def _whole_sets(texts: pa.Array, sets: pa.Array) -> pa.Array:
-    """The sorted shingle keys of each text; null if its set has another number than ``sets`` says."""
+def _whole_sets(texts: pa.Array) -> pa.Array:
+    """The sorted shingle keys of each text."""
     parts = [shingles(data, offsets) for _, _, data, offsets in text_slices(texts)]
-    size, number, keys = (np.concatenate([np.zeros(0, np.int64), *column]) for column in (
-        [np.diff(first) for _, first in parts], [_set_numbers(*part) for part in parts], [key for key, _ in parts]))
+    size, keys = (np.concatenate([np.zeros(0, np.int64), *column]) for column in (
+        [np.diff(first) for _, first in parts], [key for key, _ in parts]))
     offsets = pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32))
-    return pa.ListArray.from_arrays(offsets, pa.array(keys), mask=pa.array(number != sets.to_numpy()))
+    return pa.ListArray.from_arrays(offsets, pa.array(keys))
 
 
 def _linked(percent: int):
@@ -189,10 +191,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, percent:
             .filter(_near_marks("x", "y", MARKS, percent))
             .select("a", "b"))
     near = materialize(near, "near-pairs")
-    owner = materialize(sets.join(ends(near), "set", "left_semi").select("set", F.col("doc_id").alias("_id")), "near-owners")
-    # Rows that share a doc_id may have different texts; only the set's own text counts.
-    whole = materialize(documents.select(F.col("doc_id").alias("_id"), "text").filter(_among("_id", owner)).join(owner, "_id")
-                        .select("set", F.arrow_udf(_whole_sets, "array<bigint>")("text", "set").alias("keys")), "near-sets").filter("keys is not null")
+    owner = materialize(sets.join(ends(near), "set", "left_semi").select("set", "_row"), "near-owners")
+    whole = materialize(documents.select("_row", "text").filter(_among("_row", owner)).join(owner, "_row")
+                        .select("set", F.arrow_udf(_whole_sets, "array<bigint>")("text").alias("keys")), "near-sets")
     return (near.join(whole.select(F.col("set").alias("a"), F.col("keys").alias("keys_a")), "a")
             .join(whole.select(F.col("set").alias("b"), F.col("keys").alias("keys_b")), "b")
             .filter(F.arrow_udf(_linked(percent), "boolean")("keys_a", "keys_b")).select("a", "b").distinct())
@@ -227,6 +228,11 @@ def _open_entries(entries: DataFrame, links: DataFrame) -> DataFrame:
     return grouped.join(mixed, "key", "left_semi")
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    """``documents`` stored with the key ``_row`` of each row."""
+    return materialize(documents.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links reach.
 
@@ -234,12 +240,24 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     similarity of at least ``percent``.  Null texts and texts without words link with
     nothing.  A null ``doc_id`` is no group's smallest; alone, its group is null.
     """
-    rows = materialize(document_sets(documents, percent).withColumn("row", F.monotonically_increasing_id()), "document-sets")
+    return _grouped(_keyed(documents.select("doc_id", "text")), percent).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
+def one_of_each_group(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """One row of each group of near duplicates: that with the smallest ``doc_id``, null last, and of its repetitions any one."""
+    rows = _keyed(documents)
+    kept = _grouped(rows, percent).filter("_row = first._row").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*documents.columns)
+
+
+def _grouped(documents: DataFrame, percent: int) -> DataFrame:
+    """Per row of keyed ``documents``: ``_row``, ``doc_id``, ``n_shingles`` and ``first``, which names the first row of its group."""
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    rows = materialize(document_sets(documents, percent), "document-sets")
     # One row stands for all copies of a set.
-    first = (rows.filter("n_shingles > 0 and doc_id is not null").groupBy("set").agg(F.min(F.struct("doc_id", "row")).alias("first"))
-             .select("first.row"))
+    first = rows.filter("n_shingles > 0").groupBy("set").agg(F.min(place).alias("first")).select("first._row")
     first = materialize(first, "first-rows")
-    distinct = materialize(rows.join(first, "row", "left_semi").drop("row"), "distinct-sets")
+    distinct = materialize(rows.join(first, "_row", "left_semi"), "distinct-sets")
     sets, prefixes = distinct.drop("prefix"), distinct.select("set", "prefix")
     verified = lambda pairs: _verified(pairs, sets, documents, percent)
 
@@ -273,8 +291,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     compared = led.union(led.select("b", "a"))
     links = led.union(verified(pairs.join(compared, ["a", "b"], "left_anti")))
 
-    name = lambda c: sets.select(F.col("set").alias(c), F.col("doc_id").alias(f"doc_{c}"))
-    found = components(links.join(name("a"), "a").join(name("b"), "b").select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
-    joined = sets.join(found, F.col("doc_id") == F.col("node"), "left").select("set", F.coalesce("component", "doc_id").alias("component_id"))
-    return (rows.join(joined.withColumnRenamed("set", "_set"), (F.col("set") == F.col("_set")) & (F.col("n_shingles") > 0), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    name = lambda c: sets.select(F.col("set").alias(c), place.alias(f"row_{c}"))
+    found = components(links.join(name("a"), "a").join(name("b"), "b").select(F.col("row_a").alias("a"), F.col("row_b").alias("b")))
+    found = found.select(F.col("node._row").alias("_node"), "component")
+    joined = sets.join(found, F.col("_row") == F.col("_node"), "left").select(F.col("set").alias("_set"), F.coalesce("component", place).alias("first"))
+    return (rows.join(joined, (F.col("set") == F.col("_set")) & (F.col("n_shingles") > 0), "left")
+            .select("_row", "doc_id", "n_shingles", F.coalesce("first", place).alias("first")))
