@@ -10,12 +10,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.llm import context_tree, merkle_tree, quality_ratio, repeats, secret_scan, set_join, source_mix, token_transducer, warc_archive, word_codec
+from skyledger.llm import context_tree, merkle_tree, quality_ratio, repeats, secret_scan, set_join, source_mix, token_transducer, url_filter, warc_archive, word_codec
 from skyledger.plans.storage import shared_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
+#: Which pages a crawl may use: host (with its subdomains), start of the path, verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
@@ -79,3 +88,10 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     plan = source_mix.mix_plan(documents(spark, folder))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path and verdict of every page's URL, with the rule that decides."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
