@@ -12,10 +12,9 @@ ROUTE_SCORE_WEIGHTS = {"on_time_rate": 0.45, "completion_rate": 0.35, "volume_pe
 AIRPORT_SCORE_WEIGHTS = {"on_time_rate": 0.35, "completion_rate": 0.30,
                          "connectivity_percentile": 0.20, "volume_percentile": 0.15}
 
-ROUTE_SCORE_FORMULA = ("round(100 * (0.45 * on_time_rate + 0.35 * completion_rate"
-                       " + 0.20 * volume_percentile), 2)")
-AIRPORT_SCORE_FORMULA = ("round(100 * (0.35 * on_time_rate + 0.30 * completion_rate"
-                         " + 0.20 * connectivity_percentile + 0.15 * volume_percentile), 2)")
+# The same weights as run records state them.
+ROUTE_SCORE_FORMULA = "45% on-time + 35% completion + 20% volume percentile"
+AIRPORT_SCORE_FORMULA = "35% on-time + 30% completion + 20% connectivity percentile + 15% volume percentile"
 
 
 def percent_rank_within(df: DataFrame, partition: list[str], value: str, out: str) -> DataFrame:

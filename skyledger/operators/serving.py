@@ -40,11 +40,13 @@ def guard_unique_key(batch: DataFrame, key: list[str]) -> DataFrame:
     return batch.withColumn(first, F.coalesce(bad.cast(batch.schema[first].dataType), F.col(first)))
 
 
-def served_batch(summary: DataFrame, flight_sha256: str, airport_sha256: str, loaded_at: datetime) -> DataFrame:
-    """Carrier summary rows stamped with their lineage and load time."""
-    lineage = F.struct(F.lit(flight_sha256).alias("flight_source_sha256"),
-                       F.lit(airport_sha256).alias("airport_source_sha256"))
-    return guard_unique_key(summary, CARRIER_KEY).select(
+def served_batch(summary: DataFrame, sources: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Carrier summary rows stamped with their load time and their own period's sources.
+
+    ``sources`` has one row for each period: ``flight_source_sha256`` and ``airport_source_sha256``.
+    """
+    lineage = F.struct("flight_source_sha256", "airport_source_sha256")
+    return guard_unique_key(summary, CARRIER_KEY).join(sources, PERIOD, "left").select(
         *SERVED_CARRIER_COLUMNS[:-2], lineage.alias("lineage"),
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
 

@@ -95,3 +95,29 @@ def resume_plan(flight_files: DataFrame, airport_sha256: str | None, runs: DataF
               .when((F.col("stage") == "silver") & dm & ~rm, F.lit("pending"))
               .otherwise(F.lit("incomplete")))
     return j.select("source_file", "stage", status.alias("status"))
+
+
+def stage_actions(plan: DataFrame, landing: DataFrame, counts: DataFrame, repeated_codes: bool, expected: DataFrame | None = None) -> DataFrame:
+    """What a run does with every (flight file, stage) of a ``resume_plan``.
+
+    ``landing`` are the files' landing decisions and ``counts`` has ``source_file``, ``input_rows`` and ``accepted_rows`` of files with rows.
+    A file is ``stopped`` altogether if a stage or its landing is in an unsafe state, or if its rows differ from ``expected_rows`` in
+    ``expected`` (``source_file``, ``expected_rows``).  Other complete stages are ``reused`` and pending ones ``built``, unless they must
+    have ``failed``: enriched flights if accepted airport codes repeat, carrier Gold without accepted flights, and what builds on a failure.
+    """
+    files = counts.select("source_file", "input_rows", "accepted_rows")
+    unsafe = landing.where(F.col("status") == "conflict").select(F.col("file_path").alias("source_file"), F.lit(True).alias("landing_conflict"))
+    rows = plan.join(files, "source_file", "left").join(unsafe.distinct(), "source_file", "left")
+    stop = F.coalesce(F.col("landing_conflict"), F.lit(False)) | F.max(F.col("status").isin("conflict", "incomplete")).over(Window.partitionBy("source_file"))
+    if expected is not None:
+        rows = rows.join(expected.select("source_file", "expected_rows"), "source_file", "left")
+        stop = stop | F.coalesce(F.col("expected_rows") != F.coalesce("input_rows", F.lit(0)), F.lit(False))
+    own = Window.partitionBy("source_file")
+    no_enriched = F.lit(repeated_codes) & F.max((F.col("stage") == "enriched") & (F.col("status") == "pending")).over(own)
+    accepted = F.coalesce(F.col("accepted_rows"), F.lit(0)).cast("bigint")
+    fails = (F.when(F.col("stage") == "silver", False).when(no_enriched, True)
+             .otherwise((F.col("stage") == "carrier_gold") & (accepted == 0)))
+    action = F.when(stop, "stopped").when(F.col("status") == "complete", "reused").when(fails, "failed").otherwise("built")
+    read = F.when(F.col("stage") == "silver", F.coalesce(F.col("input_rows"), F.lit(0)).cast("bigint")).otherwise(accepted)
+    return (rows.withColumn("action", action)
+            .select("source_file", "stage", "status", "action", F.when(F.col("action") == "built", read).alias("input_rows")))

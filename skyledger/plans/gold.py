@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import DEFAULT_DELAY_THRESHOLD
+from skyledger.functions.measures import COUNT_COLUMNS, DEFAULT_DELAY_THRESHOLD
 from skyledger.operators import scores, summaries
+from skyledger.operators.validation import PERIOD
 from skyledger.plans.inputs import StageInputs
 
 ANALYTICS_TABLES = ["month_summary", "season_summary", "airport_summary", "airport_connectivity",
@@ -31,6 +32,29 @@ def tables_from_cells(cells: DataFrame, attributes: DataFrame) -> dict[str, Data
     }
 
 
+def month_records(cells: DataFrame, threshold: float = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
+    """Per period: input flights, carrier totals, rows of each summary table, the threshold and the score formulas.
+
+    ``cells`` are the flight cells that the tables are rolled up from.  Each table's rows are counted from the table
+    itself; a season row counts once for every month that it includes.
+    """
+    no_airports = cells.sparkSession.createDataFrame([], "code string, name string, latitude double, longitude double")
+    tables = {n: t for n, t in tables_from_cells(cells, no_airports).items() if n != "season_summary"}
+    rows = None
+    for name, table in tables.items():
+        counted = table.groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("rows")).select(*PERIOD, F.lit(name).alias("name"), "rows")
+        rows = counted if rows is None else rows.unionByName(counted)
+    counts = rows.groupBy(*PERIOD).agg(*[F.coalesce(F.max(F.when(F.col("name") == n, F.col("rows"))), F.lit(0)).cast("bigint").alias(n) for n in tables])
+    entries = [x for n in ANALYTICS_TABLES for x in (F.lit(n), F.lit(1).cast("bigint") if n == "season_summary" else F.col(n))]
+    carriers = summaries.carrier_summary_from_cells(cells).groupBy(*PERIOD).agg(
+        F.count(F.lit(1)).alias("output_carrier_rows"), *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
+    flights = cells.groupBy(*PERIOD).agg(F.sum("n").cast("bigint").alias("input_flight_rows"))
+    return flights.join(carriers, PERIOD).join(counts, PERIOD).select(
+        *PERIOD, "input_flight_rows", "output_carrier_rows", *COUNT_COLUMNS, F.lit(int(threshold)).alias("delay_threshold_minutes"),
+        F.create_map(*entries).alias("table_rows"), F.lit(scores.ROUTE_SCORE_FORMULA).alias("route_score_formula"),
+        F.lit(scores.AIRPORT_SCORE_FORMULA).alias("airport_score_formula"))
+
+
 def analytics_tables(s: StageInputs) -> dict[str, DataFrame]:
     """The eight month-level tables from one pass over the enriched flights."""
     return tables_from_cells(s.cells, s.airport_attributes)
@@ -120,3 +144,8 @@ def multi_month_carrier_rollup(spark: SparkSession, folder: str, first: tuple[in
 def diversion_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and carrier: diverted flights among operated flights."""
     return summaries.diversion_summary(StageInputs(spark, folder).accepted_flights)
+
+
+def gold_run_records(spark: SparkSession, folder: str, threshold: float = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
+    """The full build record of each month: inputs, carrier totals, rows of each table, threshold and formulas."""
+    return month_records(StageInputs(spark, folder, threshold).cells, threshold)

@@ -5,9 +5,11 @@ Storage layout under a store folder (any Hadoop URI):
 * ``silver/accepted`` and ``silver/rejected`` - by report_year, report_month,
   flight_source_sha256
 * ``airports/accepted`` and ``airports/rejected`` - by source_sha256
-* ``enriched`` - by period and both source checksums
+* ``bronze/flights`` and ``bronze/airports`` - landed records as text, with ``manifests``
+* ``enriched`` - by period, both source checksums and source file
 * ``carrier_gold`` and ``gold/<table>`` - by period, both checksums and threshold
-* ``records/gold`` - rows that each version of a ``gold`` table was written with
+* ``records/gold`` - rows that each version of a Gold table was written with
+* ``records/months`` - the full record of each month's build
 * ``ledger`` - JSON run records, written after the data they describe
 
 Outputs are versioned by their inputs' checksums, so a rerun over the same
@@ -25,9 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import DEFAULT_DELAY_THRESHOLD
+from skyledger.functions.rules import AIRPORT_COLUMNS, FLIGHT_SOURCE_COLUMNS
 from skyledger.operators import enrichment, quality, serving, summaries, validation
 from skyledger.operators.validation import PERIOD
 from skyledger.operators.sizing import checked_broadcast
+from skyledger.operators.versions import latest_records
 from skyledger.plans.storage import materialize
 from skyledger.sources.ledger import append_records, read_ledger
 
@@ -42,6 +46,14 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned table has any data; a write without rows leaves an empty folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and any("=" in s.getPath().getName() for s in fs.listStatus(p))
+
+
 def ledger(spark: SparkSession, store: str) -> DataFrame | None:
     path = f"{store}/ledger"
     return read_ledger(spark, path) if _path_exists(spark, path) else None
@@ -61,34 +73,42 @@ def require_flight_columns(raw: DataFrame) -> None:
         raise CheckFailed(f"flight input header: {bad}")
 
 
-def _now(now: datetime | None) -> datetime:
+def utc_now(now: datetime | None) -> datetime:
     return now or datetime.now(timezone.utc)
 
 
-def _pending_versions(spark: SparkSession, store: str, stage: str, versions: DataFrame,
-                      table_path: str, keys: list[str]) -> DataFrame:
-    """Versions not yet recorded for ``stage``; fails if one already has stored data without a record."""
-    led = ledger(spark, store)
-    todo = versions
-    if led is not None:
-        done = led.where(F.col("stage") == stage).select(
-            *[F.col(k) for k in keys if k in led.columns]).distinct()
-        todo = versions.join(done, [k for k in keys if k in done.columns], "left_anti")
-    if _path_exists(spark, table_path):
-        stored = spark.read.parquet(table_path).select(*keys).distinct()
-        clash = todo.join(stored, keys, "left_semi").limit(5).collect()
-        if clash:
-            raise CheckFailed(f"{stage}: stored data without a run record for {clash}; resolve before rerunning")
-    return todo
-
-
 # ----------------------------------------------------------------- landing
 
 LANDED_STATUSES = ["ingested", "recovered"]
+MANIFEST_SCHEMA = ("file_path string, file_year int, file_month int, sha256 string, size_bytes bigint, row_count bigint, file_name string, "
+                   "source_kind string, manifest_state string, ingested_at timestamp, column_count int, source_name string, licence string")
+
+
+def read_manifests(spark: SparkSession, store: str) -> DataFrame:
+    """Manifests of the files that the store has landed; none before the first landing."""
+    path = f"{store}/manifests"
+    return (spark.read.schema(MANIFEST_SCHEMA).parquet(path) if _path_exists(spark, path)
+            else spark.createDataFrame([], MANIFEST_SCHEMA))
+
+
+def _append_manifests(files: DataFrame, store: str, kind: str, columns: int, landed_at: datetime | None,
+                      source_name: str | None = None, licence: str | None = None) -> None:
+    fixed = {"file_name": F.element_at(F.split("file_path", "/"), -1), "source_kind": F.lit(kind), "manifest_state": F.lit("complete"),
+             "ingested_at": F.lit(utc_now(landed_at)).cast("timestamp"), "column_count": F.lit(columns),
+             "source_name": F.lit(source_name).cast("string"), "licence": F.lit(licence).cast("string")}
+    names = [c.split()[0] for c in MANIFEST_SCHEMA.split(", ")]
+    (files.withColumns({k: v for k, v in fixed.items() if k not in files.columns}).select(*names)
+     .write.mode("append").parquet(f"{store}/manifests"))
+
+
+def _not_landed(spark: SparkSession, decisions: DataFrame, store: str) -> DataFrame:
+    todo = decisions.where(F.col("status").isin(*LANDED_STATUSES))
+    known = read_manifests(spark, store).select("file_path", "sha256").distinct()
+    return materialize(todo.join(known, ["file_path", "sha256"], "left_anti").select(*decisions.columns), "landing")
 
 
 def land_flight_files(spark: SparkSession, decisions: DataFrame, raw: DataFrame, store: str,
-                      landed_at: datetime | None = None) -> DataFrame:
+                      landed_at: datetime | None = None, columns: int = len(FLIGHT_SOURCE_COLUMNS)) -> DataFrame:
     """Land the raw rows of new and recovered flight files, then record their manifests.
 
     ``decisions`` are landing decisions (``flight_file_landing``): files with
@@ -97,24 +117,40 @@ def land_flight_files(spark: SparkSession, decisions: DataFrame, raw: DataFrame,
     as text, by file period, checksum and path, so files with equal content
     stay apart.  Manifests are appended after the rows; a file whose manifest
     the store has is complete and not landed again, and a run that stopped
-    before its manifests rewrites the same partitions.  Returns the files
-    landed in this run (an empty result means nothing new).
+    before its manifests rewrites the same partitions.  ``columns`` is the
+    number of columns of the files.  Returns the files landed in this run (an
+    empty result means nothing new).
     """
-    todo = decisions.where(F.col("status").isin(*LANDED_STATUSES)).select(
-        "file_path", "file_year", "file_month", "sha256", "size_bytes", "row_count")
-    if _path_exists(spark, f"{store}/manifests"):
-        todo = todo.join(spark.read.parquet(f"{store}/manifests"), ["file_path", "sha256"], "left_anti").select(*todo.columns)
-    todo = materialize(todo, "landing")
+    todo = _not_landed(spark, decisions.select("file_path", "file_year", "file_month", "sha256", "size_bytes", "row_count", "status"), store)
     if todo.isEmpty():
         return todo
     keyed = todo.select(F.col("file_path").alias("source_file"), F.col("sha256").alias("source_sha256"))
     rows = raw.join(checked_broadcast(keyed), "source_file")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_year", "file_month", "source_sha256", "source_file").parquet(f"{store}/bronze/flights"))
-    manifests = todo.select("*", F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
-                            F.lit("flights").alias("source_kind"), F.lit("complete").alias("manifest_state"),
-                            F.lit(_now(landed_at)).cast("timestamp").alias("ingested_at"))
-    manifests.write.mode("append").parquet(f"{store}/manifests")
+    _append_manifests(todo, store, "flights", columns, landed_at)
+    return todo
+
+
+def land_airport_list(spark: SparkSession, decisions: DataFrame, raw: DataFrame, store: str, source_name: str, licence: str,
+                      landed_at: datetime | None = None) -> DataFrame:
+    """Land airport lists that are new or recovered, unchanged as text, then record their manifests.
+
+    ``decisions`` are those of ``airport_list_landing``.  ``raw`` has the 14 fields, and ``source_file`` if it holds several
+    lists.  An empty list, or one in conflict with what was landed before, stops the job.  Returns the lists landed in this run.
+    """
+    bad = decisions.where((F.col("status") == "conflict") | (F.col("row_count") == 0) | (F.col("column_count") != len(AIRPORT_COLUMNS))).collect()
+    if bad:
+        raise CheckFailed(f"airport lists cannot be landed: {[(r['file_path'], r['status'], r['row_count'], r['column_count']) for r in bad]}")
+    todo = _not_landed(spark, decisions, store)
+    if todo.isEmpty():
+        return todo
+    keyed = checked_broadcast(todo.select(F.col("file_path").alias("source_file"), F.col("sha256").alias("source_sha256")))
+    rows = raw.join(keyed, "source_file") if "source_file" in raw.columns else raw.join(keyed)
+    (rows.select(*AIRPORT_COLUMNS, "source_sha256", "source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_sha256", "source_file").parquet(f"{store}/bronze/airports"))
+    _append_manifests(todo.withColumns({"file_year": F.lit(None).cast("int"), "file_month": F.lit(None).cast("int")}), store, "airports",
+                      len(AIRPORT_COLUMNS), landed_at, source_name, licence)
     return todo
 
 
@@ -122,7 +158,9 @@ def land_flight_files(spark: SparkSession, decisions: DataFrame, raw: DataFrame,
 
 def _check_written(spark: SparkSession, store: str, records: DataFrame, files: DataFrame) -> None:
     """Fail unless each file's stored accepted and rejected rows add up to the rows that were read from it."""
-    stored = [spark.read.parquet(f"{store}/silver/{name}").select("source_file", "flight_source_sha256")
+    # A run without rejected rows leaves no file to take a schema from.
+    keys = "source_file string, flight_source_sha256 string"
+    stored = [spark.read.schema(keys).parquet(f"{store}/silver/{name}").select("source_file", "flight_source_sha256")
               for name in ("accepted", "rejected")]
     stored = (stored[0].union(stored[1]).join(files, ["source_file", "flight_source_sha256"], "left_semi")
               .groupBy("source_file").agg(F.count(F.lit(1)).alias("stored_rows")))
@@ -132,22 +170,33 @@ def _check_written(spark: SparkSession, store: str, records: DataFrame, files: D
         raise CheckFailed(f"stored accepted and rejected rows differ from input rows: {bad}")
 
 
+def _fail_on_unlisted(raw: DataFrame, checksums: DataFrame) -> None:
+    unlisted = raw.select("source_file").distinct().join(checksums, "source_file", "left_anti").orderBy("source_file").collect()
+    if unlisted:
+        raise CheckFailed(f"flight files with rows that are not in the listing: {[r['source_file'] for r in unlisted]}")
+
+
 def build_flight_silver(spark: SparkSession, raw: DataFrame, checksums: DataFrame, store: str,
                         now: datetime | None = None) -> DataFrame:
     """Validate raw flights into accepted and rejected rows, by period and file checksum.
 
-    ``checksums`` maps ``source_file`` to its ``sha256``.  Partitions written
+    ``checksums`` maps ``source_file`` to its ``sha256``; rows of any other
+    file stop the job before it writes.  Partitions written
     by this run are replaced (dynamic overwrite), other periods are kept.  One
-    quality record per file is appended to the ledger after the data.
+    record per file is appended to the ledger after the data, also for a file
+    without rows, whose period ``checksums`` can give (``file_year``, ``file_month``).
     Returns the per-file quality records.
     """
     require_flight_columns(raw)
-    sums = checksums.select("source_file", F.col("sha256").alias("flight_source_sha256"))
+    _fail_on_unlisted(raw, checksums)
+    period = [F.col(c).cast("int").alias(c) if c in checksums.columns else F.lit(None).cast("int").alias(c) for c in ("file_year", "file_month")]
+    sums = checksums.select("source_file", F.col("sha256").alias("flight_source_sha256"), *period)
     led = ledger(spark, store)
     if led is not None:
         done = led.where(F.col("stage") == "silver").select("source_file", "flight_source_sha256")
         sums = sums.join(done, ["source_file", "flight_source_sha256"], "left_anti")
     sums = checked_broadcast(sums)
+    files, sums = sums, sums.drop("file_year", "file_month")
     raw = raw.join(sums.select("source_file"), "source_file", "left_semi")
     classified = validation.classify_flights(raw)
     records = quality.flight_quality_record(classified).cache()
@@ -164,13 +213,14 @@ def build_flight_silver(spark: SparkSession, raw: DataFrame, checksums: DataFram
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
          .parquet(f"{store}/silver/{name}"))
     _check_written(spark, store, records, sums)
-    rec = (records.join(sums, "source_file", "left")
+    rec = (files.join(records, "source_file", "left")
            .select(F.lit(None).cast("bigint").alias("run_id"), F.lit("silver").alias("stage"), "source_file",
-                   "report_year", "report_month", "flight_source_sha256",
+                   F.coalesce("report_year", "file_year").alias("report_year"),
+                   F.coalesce("report_month", "file_month").alias("report_month"), "flight_source_sha256",
                    F.lit(None).cast("string").alias("airport_source_sha256"),
                    F.lit(None).cast("int").alias("delay_threshold_minutes"),
-                   F.col("input_rows").alias("input_rows"),
-                   F.lit(_now(now)).cast("timestamp").alias("processed_at"))
+                   F.coalesce("input_rows", F.lit(0)).cast("bigint").alias("input_rows"),
+                   F.lit(utc_now(now)).cast("timestamp").alias("processed_at"))
            .withColumn("run_id", F.xxhash64("stage", "source_file", "flight_source_sha256", "processed_at")))
     append_records(rec, f"{store}/ledger")
     records.unpersist()
@@ -223,38 +273,53 @@ def _check_frame(spark: SparkSession, rows: list[tuple[str, int, int]]) -> DataF
 
 # ---------------------------------------------------------------- enriched
 
-ENRICHED_KEYS = PERIOD + ["flight_source_sha256", "airport_source_sha256"]
+# Files with equal content are files of their own.
+ENRICHED_KEYS = PERIOD + ["flight_source_sha256", "airport_source_sha256", "source_file"]
+
+
+def _check_unwritten(spark: SparkSession, path: str, versions: DataFrame, keys: list[str]) -> None:
+    """Fail if data of a version that has no run record is stored already: an earlier run stopped half-way."""
+    if has_partitions(spark, path):
+        stored = spark.read.parquet(path).select(*keys).distinct()
+        clash = stored.join(checked_broadcast(versions.select(*keys)), keys, "left_semi").limit(5).collect()
+        if clash:
+            raise CheckFailed(f"{path}: stored data without a run record for {clash}; resolve before rerunning")
+
 
+def _only(files: DataFrame, chosen: DataFrame | None) -> DataFrame:
+    return files if chosen is None else files.join(chosen.select("source_file").distinct(), "source_file", "left_semi")
 
-def build_enriched(spark: SparkSession, store: str, airport_sha256: str, now: datetime | None = None) -> DataFrame:
-    """Enrich every stored accepted flight version not yet enriched with this airport snapshot.
 
-    Fails if output rows differ from input rows.  Appends one join-quality
-    ledger record per source file after the data.  Returns coverage rows.
+def build_enriched(spark: SparkSession, store: str, airport_sha256: str, now: datetime | None = None,
+                   files: DataFrame | None = None) -> DataFrame:
+    """Enrich every stored accepted flight file not yet enriched with this airport snapshot.
+
+    ``files`` limits the run to its ``source_file`` values.  Fails if output rows differ from input rows.  Appends one
+    ledger record per source file after the data, also for files without accepted flights.  Returns coverage rows.
     """
-    flights = current_rows(spark, store, "silver", f"{store}/silver/accepted",
-                           ("source_file", "flight_source_sha256")).withColumn("airport_source_sha256",
-                                                                               F.lit(airport_sha256))
-    versions = flights.select(*ENRICHED_KEYS, "source_file").distinct()
-    todo = _pending_versions(spark, store, "enriched", versions, f"{store}/enriched", ENRICHED_KEYS)
-    flights = flights.join(F.broadcast(todo.select(*ENRICHED_KEYS)), ENRICHED_KEYS, "left_semi")
+    led = ledger(spark, store)
+    key = ["source_file", "flight_source_sha256"]
+    done = led.where((F.col("stage") == "enriched") & (F.col("airport_source_sha256") == airport_sha256)).select(*key).distinct()
+    todo = latest_records(led.where(F.col("stage") == "silver")).select(*PERIOD, *key).join(done, key, "left_anti")
+    todo = materialize(_only(todo, files).withColumn("airport_source_sha256", F.lit(airport_sha256)), "files-to-enrich")
+    _check_unwritten(spark, f"{store}/enriched", todo, ENRICHED_KEYS)
+    flights = spark.read.parquet(f"{store}/silver/accepted").join(checked_broadcast(todo.select(*key)), key, "left_semi")
     airports = validation.unique_airports(
         spark.read.parquet(f"{store}/airports/accepted/source_sha256={airport_sha256}"))
-    enriched = enrichment.enrich_flights(flights.drop("flight_source_sha256", "airport_source_sha256"), airports)
-    enriched = enriched.join(F.broadcast(todo.select("source_file", "flight_source_sha256",
-                                                     "airport_source_sha256")), "source_file")
-    coverage = quality.enrichment_coverage(enriched, airports.count())
+    enriched = enrichment.enrich_flights(flights, airports).withColumn("airport_source_sha256", F.lit(airport_sha256))
+    enriched.write.mode("append").partitionBy(*ENRICHED_KEYS).parquet(f"{store}/enriched")
+    written = spark.read.schema(enriched.schema).parquet(f"{store}/enriched").join(checked_broadcast(todo.select(*ENRICHED_KEYS)), ENRICHED_KEYS, "left_semi")
+    coverage = materialize(quality.enrichment_coverage(written, airports.count()), "coverage")
     before = flights.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_before"))
     if before.join(coverage, "source_file", "full").where(~F.col("rows_before").eqNullSafe(F.col("output_flight_rows"))).count():
         raise CheckFailed("enrichment changed the number of rows")
-    enriched.write.mode("append").partitionBy(*ENRICHED_KEYS).parquet(f"{store}/enriched")
     (coverage.join(todo.select("source_file", "flight_source_sha256", "airport_source_sha256"), "source_file")
      .write.mode("append").json(f"{store}/records/enriched"))
-    rec = (coverage.join(todo, "source_file")
+    rec = (todo.join(coverage, "source_file", "left")
            .select(F.lit("enriched").alias("stage"), "source_file", *PERIOD, "flight_source_sha256",
                    "airport_source_sha256", F.lit(None).cast("int").alias("delay_threshold_minutes"),
-                   F.col("input_flight_rows").alias("input_rows"),
-                   F.lit(_now(now)).cast("timestamp").alias("processed_at"))
+                   F.coalesce("input_flight_rows", F.lit(0)).cast("bigint").alias("input_rows"),
+                   F.lit(utc_now(now)).cast("timestamp").alias("processed_at"))
            .withColumn("run_id", F.xxhash64("stage", "source_file", "airport_source_sha256", "processed_at")))
     append_records(rec, f"{store}/ledger")
     return coverage
@@ -283,7 +348,7 @@ def enrichment_readback(spark: SparkSession, store: str) -> DataFrame:
 #
 # A month may arrive in several files, and Gold rows describe whole months.
 # Gold is therefore versioned per period: version_sha256 is the SHA-256 of the
-# period's current (flight, airport) checksum pairs, and the threshold is part
+# period's current files with their (flight, airport) checksum pairs, and the threshold is part
 # of every version.  A period is rebuilt when one of its current files has no
 # record for the stage with these checksums and this threshold.
 
@@ -299,64 +364,61 @@ def current_rows(spark: SparkSession, store: str, stage: str, path: str,
     The ledger holds one record per file and stage run, so it grows with the
     number of files, not rows; it is broadcast only within the checked limit.
     """
-    from skyledger.operators.versions import latest_records
-
     led = ledger(spark, store)
     recs = latest_records(led.where(F.col("stage") == stage)).select(*keys)
     return spark.read.parquet(path).join(checked_broadcast(recs), list(keys), "left_semi")
 
 
-def _gold_input(spark: SparkSession, store: str, stage: str, threshold: int) -> tuple[DataFrame, DataFrame]:
-    """(enriched flights of the periods to rebuild with their version, the files to record)."""
-    flights = current_rows(spark, store, "enriched", f"{store}/enriched").withColumn(
-        "delay_threshold_minutes", F.lit(int(threshold)))
-    files = flights.select(*PERIOD, "source_file", "flight_source_sha256", "airport_source_sha256",
-                           "delay_threshold_minutes").distinct()
+def _gold_input(spark: SparkSession, store: str, stage: str, threshold: int,
+                only: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Enriched flights of the periods to rebuild with their version, the files to record, and the periods."""
     led = ledger(spark, store)
-    done = led.where(F.col("stage") == stage).select("source_file", "flight_source_sha256",
-                                                       "airport_source_sha256", "delay_threshold_minutes")
-    todo = files.join(done, ["source_file", "flight_source_sha256", "airport_source_sha256",
-                             "delay_threshold_minutes"], "left_anti")
-    version = (files.groupBy(*PERIOD).agg(F.sha2(F.array_join(F.sort_array(F.collect_set(
-        F.concat_ws(":", "flight_source_sha256", "airport_source_sha256"))), ","), 256).alias("version_sha256")))
-    # The pending files and period versions are small (one row per file or month); writing them once
-    # keeps every later plan of the job from re-deriving them from the flights.
+    keys = ["source_file", "flight_source_sha256", "airport_source_sha256", "delay_threshold_minutes"]
+    files = latest_records(led.where(F.col("stage") == "enriched")).withColumn("delay_threshold_minutes", F.lit(int(threshold)))
+    done = led.where(F.col("stage") == stage).select(*keys)
+    todo = _only(files.select(*PERIOD, *keys, "input_rows").join(done, keys, "left_anti"), only)
+    # One row per file or month; writing them once keeps later plans from reading the ledger again.
     todo = materialize(todo, "pending-files")
-    periods = materialize(todo.select(*PERIOD).distinct().join(version, PERIOD), "pending-periods")
-    return flights.join(checked_broadcast(periods), PERIOD), todo
+    periods = todo.where(F.col("input_rows") > 0).select(*PERIOD).distinct().join(_current_versions(spark, store), PERIOD)
+    periods = materialize(periods.withColumn("delay_threshold_minutes", F.lit(int(threshold))), "pending-periods")
+    flights = current_rows(spark, store, "enriched", f"{store}/enriched").join(checked_broadcast(periods), PERIOD)
+    return flights, todo, periods
 
 
-def _check_unwritten(spark: SparkSession, path: str, periods: DataFrame) -> None:
-    if _path_exists(spark, path):
-        clash = spark.read.parquet(path).select(*GOLD_PARTITIONS).distinct().join(
-            periods, GOLD_PARTITIONS, "left_semi").limit(5).collect()
-        if clash:
-            raise CheckFailed(f"{path}: stored data without a run record for {clash}; resolve before rerunning")
+def append_file_records(files: DataFrame, stage: str, store: str, threshold: int, now: datetime | None) -> None:
+    """Record a stage that uses no airports as done for ``files`` (``source_file``, its checksum and period)."""
+    rec = files.select(F.lit(stage).alias("stage"), "source_file", F.col("file_year").alias("report_year"), F.col("file_month").alias("report_month"),
+                       "flight_source_sha256", F.lit(None).cast("string").alias("airport_source_sha256"), F.lit(int(threshold)).alias("delay_threshold_minutes"),
+                       F.lit(None).cast("bigint").alias("input_rows"), F.lit(utc_now(now)).cast("timestamp").alias("processed_at"))
+    append_records(rec.withColumn("run_id", F.xxhash64("stage", "source_file", "flight_source_sha256", "processed_at")), f"{store}/ledger")
 
 
-def _gold_records(stage: str, todo: DataFrame, flights: DataFrame, now: datetime | None) -> DataFrame:
-    counts = flights.groupBy("source_file").agg(F.count(F.lit(1)).alias("input_rows"))
-    return (todo.join(counts, "source_file", "left")
-            .select(F.lit(stage).alias("stage"), "source_file", *PERIOD, "flight_source_sha256",
-                    "airport_source_sha256", "delay_threshold_minutes",
-                    F.coalesce(F.col("input_rows"), F.lit(0)).cast("bigint").alias("input_rows"),
-                    F.lit(_now(now)).cast("timestamp").alias("processed_at"))
+def _gold_records(stage: str, todo: DataFrame, now: datetime | None) -> DataFrame:
+    return (todo.select(F.lit(stage).alias("stage"), "source_file", *PERIOD, "flight_source_sha256",
+                        "airport_source_sha256", "delay_threshold_minutes", "input_rows",
+                        F.lit(utc_now(now)).cast("timestamp").alias("processed_at"))
             .withColumn("run_id", F.xxhash64("stage", "source_file", "airport_source_sha256",
                                              "delay_threshold_minutes", "processed_at")))
 
 
 def _current_versions(spark: SparkSession, store: str) -> DataFrame:
-    """The version of each period that its current files make."""
-    files = current_rows(spark, store, "enriched", f"{store}/enriched").select(
-        *PERIOD, "flight_source_sha256", "airport_source_sha256").distinct()
+    """The version of each period that its current files make, from their latest run records."""
+    files = latest_records(ledger(spark, store).where(F.col("stage") == "enriched")).where(F.col("input_rows") > 0)
     return files.groupBy(*PERIOD).agg(F.sha2(F.array_join(F.sort_array(F.collect_set(
-        F.concat_ws(":", "flight_source_sha256", "airport_source_sha256"))), ","), 256).alias("version_sha256"))
+        F.concat_ws(":", "source_file", "flight_source_sha256", "airport_source_sha256"))), ","), 256).alias("version_sha256"))
+
+
+def _read_gold(spark: SparkSession, path: str, threshold: int) -> DataFrame:
+    """All versions of a stored Gold table; one that never had a row, such as cancellations, has only its keys."""
+    table = (spark.read.parquet(path) if has_partitions(spark, path) else
+             spark.createDataFrame([], "report_year int, report_month int, version_sha256 string, delay_threshold_minutes int"))
+    return table.where(F.col("delay_threshold_minutes") == int(threshold))
 
 
 def current_gold(spark: SparkSession, store: str, table: str, threshold: int = DEFAULT_DELAY_THRESHOLD,
                  stage: str = "analytics_gold") -> DataFrame:
     """A stored Gold table at its current version per period, so no month counts twice."""
-    df = spark.read.parquet(f"{store}/{table}").where(F.col("delay_threshold_minutes") == int(threshold))
+    df = _read_gold(spark, f"{store}/{table}", threshold)
     return df.join(_current_versions(spark, store), PERIOD + ["version_sha256"], "left_semi")
 
 
@@ -372,22 +434,28 @@ def _version_rows(table: DataFrame, name: str) -> DataFrame:
 
 def _record_rows(table: DataFrame, name: str, store: str, now: datetime | None) -> None:
     """Record how many rows of ``table`` were given to the store, counted before they are read back."""
-    (_version_rows(table, name).withColumn("written_at", F.lit(_now(now)).cast("timestamp"))
+    (_version_rows(table, name).withColumn("written_at", F.lit(utc_now(now)).cast("timestamp"))
      .write.mode("append").json(f"{store}/records/gold"))
 
 
 def build_carrier_gold(spark: SparkSession, store: str, threshold: int = DEFAULT_DELAY_THRESHOLD,
-                       now: datetime | None = None) -> DataFrame:
-    """Carrier summary of the periods to rebuild: invariants first, then write, record, read back."""
-    flights, todo = _gold_input(spark, store, "carrier_gold", threshold)
-    flights = flights.persist()
-    summary = summaries.carrier_summary(flights, threshold)
-    _raise_on_failed(quality.carrier_invariant_violations(flights, summary), "carrier invariants")
-    periods = flights.select(*GOLD_PARTITIONS).distinct()
-    _check_unwritten(spark, f"{store}/carrier_gold", periods)
-    (summary.join(periods, PERIOD).write.mode("append").partitionBy(*GOLD_PARTITIONS)
-     .parquet(f"{store}/carrier_gold"))
-    append_records(_gold_records("carrier_gold", todo, flights, now), f"{store}/ledger")
+                       now: datetime | None = None, files: DataFrame | None = None) -> DataFrame:
+    """Carrier summary of the periods to rebuild: invariants first, then write, record, read back.
+
+    ``files`` limits the run to periods that its ``source_file`` values make stale.
+    """
+    flights, todo, periods = _gold_input(spark, store, "carrier_gold", threshold, files)
+    flights = flights.select(*PERIOD, "Reporting_Airline", "Cancelled", "ArrDelay").persist()
+    summary = summaries.carrier_summary(flights, threshold).persist()
+    if not periods.isEmpty():
+        _raise_on_failed(quality.carrier_invariant_violations(flights, summary), "carrier invariants")
+    _check_unwritten(spark, f"{store}/carrier_gold", periods, GOLD_PARTITIONS)
+    table = summary.join(checked_broadcast(periods), PERIOD)
+    table.write.mode("append").partitionBy(*GOLD_PARTITIONS).parquet(f"{store}/carrier_gold")
+    _record_rows(table, "carrier_summary", store, now)
+    # A file without accepted flights has no carriers to sum up, so its stage is not recorded as done.
+    append_records(_gold_records("carrier_gold", todo.where(F.col("input_rows") > 0), now), f"{store}/ledger")
+    summary.unpersist()
     flights.unpersist()
     return gold_readback(spark, store, threshold)
 
@@ -404,30 +472,34 @@ def _stored_attributes(enriched: DataFrame) -> DataFrame:
 
 
 def build_analytics_gold(spark: SparkSession, store: str, threshold: int = DEFAULT_DELAY_THRESHOLD,
-                         now: datetime | None = None) -> DataFrame:
+                         now: datetime | None = None, files: DataFrame | None = None) -> DataFrame:
     """The eight analytics tables for the periods to rebuild; returns (table_name, rows) stored.
 
     Month-level tables are reconciled before writing, written per period
     version, and recorded.  Season rows are then re-derived for every year
     that gained a month, from the stored current month rows of that year, and
-    replace that year's season partition.
+    replace that year's season partition.  ``files`` limits the run as in
+    ``build_carrier_gold``.  A full record of each month follows its tables.
     """
-    from skyledger.plans.gold import tables_from_cells
+    from skyledger.plans.gold import month_records, tables_from_cells
 
-    flights, todo = _gold_input(spark, store, "analytics_gold", threshold)
+    flights, todo, periods = _gold_input(spark, store, "analytics_gold", threshold, files)
     cells = summaries.flight_cells(flights, threshold).persist()
     built = tables_from_cells(cells, checked_broadcast(materialize(_stored_attributes(flights), "airports")))
-    _raise_on_failed(quality.gold_reconciliation(flights, built), "analytics reconciliation")
-    periods = flights.select(*GOLD_PARTITIONS).distinct()
+    _raise_on_failed(quality.gold_reconciliation(flights.select("Cancelled"), built), "analytics reconciliation")
     for name, df in built.items():
         if name == "season_summary":
             continue
-        _check_unwritten(spark, f"{store}/gold/{name}", periods)
-        table = df.join(periods, PERIOD).persist()
+        _check_unwritten(spark, f"{store}/gold/{name}", periods, GOLD_PARTITIONS)
+        table = df.join(checked_broadcast(periods), PERIOD).persist()
         table.write.mode("append").partitionBy(*GOLD_PARTITIONS).parquet(f"{store}/gold/{name}")
         _record_rows(table, name, store, now)
         table.unpersist()
-    append_records(_gold_records("analytics_gold", todo, flights, now), f"{store}/ledger")
+    sources = (latest_records(ledger(spark, store).where(F.col("stage") == "enriched")).where(F.col("input_rows") > 0)
+               .groupBy(*PERIOD).agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in ("flight_source_sha256", "airport_source_sha256")]))
+    (month_records(cells, threshold).join(checked_broadcast(periods.select(*PERIOD, "version_sha256")), PERIOD).join(sources, PERIOD)
+     .withColumn("processed_at", F.lit(utc_now(now)).cast("timestamp")).write.mode("append").json(f"{store}/records/months"))
+    append_records(_gold_records("analytics_gold", todo, now), f"{store}/ledger")
     years = periods.select("report_year").distinct()
     stored_months = current_gold(spark, store, "gold/month_summary", threshold).join(years, "report_year")
     seasons = summaries.season_summary(stored_months).withColumn("delay_threshold_minutes", F.lit(int(threshold))).persist()
@@ -438,8 +510,7 @@ def build_analytics_gold(spark: SparkSession, store: str, threshold: int = DEFAU
     cells.unpersist()
     stored = []
     for n in built:
-        df = (spark.read.parquet(f"{store}/gold/season_summary")
-              .where(F.col("delay_threshold_minutes") == int(threshold)) if n == "season_summary"
+        df = (_read_gold(spark, f"{store}/gold/season_summary", threshold) if n == "season_summary"
               else current_gold(spark, store, f"gold/{n}", threshold))
         stored.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows"))
     out = stored[0]
@@ -453,41 +524,49 @@ def gold_readback(spark: SparkSession, store: str, threshold: int = DEFAULT_DELA
     g = current_gold(spark, store, "carrier_gold", threshold, "carrier_gold")
     led = ledger(spark, store).where((F.col("stage") == "carrier_gold")
                                      & (F.col("delay_threshold_minutes") == int(threshold)))
-    from skyledger.operators.versions import latest_records
     recorded = latest_records(led).agg(F.sum("input_rows").alias("n")).first()["n"]
     got = g.agg(F.count(F.lit(1)).alias("rows"), F.sum("scheduled_flights").alias("s"),
                 F.sum("cancelled_flights").alias("c"),
                 F.count_distinct(F.struct(*PERIOD, "reporting_airline")).alias("k")).first()
     exp = current_rows(spark, store, "enriched", f"{store}/enriched").agg(
         F.count_if("Cancelled").alias("c")).first()
+    rows = _recorded_rows(spark, store, threshold).where(F.col("table_name") == "carrier_summary").join(
+        _current_versions(spark, store), PERIOD + ["version_sha256"], "left_semi").agg(F.sum("expected").alias("n")).first()["n"]
     types = dict(g.dtypes)
     want = {"scheduled_flights": "bigint", "delayed_flights": "bigint", "cancelled_flights": "bigint",
             "average_arrival_delay_minutes": "double", "arrival_delay_rate": "double", "cancellation_rate": "double"}
     return _check_frame(spark, [
+        ("carrier_rows", rows or 0, got["rows"]),
         ("scheduled_total", recorded or 0, got["s"] or 0), ("cancelled_total", exp["c"], got["c"] or 0),
         ("unique_keys", got["rows"], got["k"]),
         ("column_types", len(want), sum(1 for k, v in want.items() if types.get(k) == v))])
 
 
+def _recorded_rows(spark: SparkSession, store: str, threshold: int) -> DataFrame:
+    """``expected`` rows of each version of a Gold table, as recorded when it was written."""
+    path = f"{store}/records/gold"
+    records = (spark.read.schema(GOLD_RECORD_SCHEMA).json(path) if _path_exists(spark, path)
+               else spark.createDataFrame([], GOLD_RECORD_SCHEMA))
+    # Season rows of a year are replaced when it gains a month: the latest record holds.
+    return (records.where(F.col("delay_threshold_minutes") == int(threshold)).groupBy("table_name", *GOLD_PARTITIONS)
+            .agg(F.max(F.struct("written_at", "rows"))["rows"].alias("expected")))
+
+
 def analytics_readback(spark: SparkSession, store: str, threshold: int = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
     """Rows of the stored analytics tables, read afresh, against the rows recorded when they were written.
 
     A table passes only if every current version agrees, so a loss in one month
     is not made up for by repeated rows in another.
     """
-    path, keys = f"{store}/records/gold", ["table_name", *GOLD_PARTITIONS]
-    records = (spark.read.schema(GOLD_RECORD_SCHEMA).json(path) if _path_exists(spark, path)
-               else spark.createDataFrame([], GOLD_RECORD_SCHEMA))
-    # Season rows of a year are replaced when it gains a month: the latest record holds.
-    latest = (records.where(F.col("delay_threshold_minutes") == int(threshold)).groupBy(*keys)
-              .agg(F.max(F.struct("written_at", "rows"))["rows"].alias("expected")))
-    # One row per period, written once so that the enriched flights are not read again for each table.
+    keys = ["table_name", *GOLD_PARTITIONS]
+    latest = _recorded_rows(spark, store, threshold).where(F.col("table_name").isin(quality.ANALYTICS_TABLE_NAMES))
+    # One row per period, written once for all tables.
     versions = checked_broadcast(materialize(_current_versions(spark, store), "current-versions"))
     version = PERIOD + ["version_sha256"]
     both = (latest.where(F.col("version_sha256").isNull()).unionByName(latest.join(versions, version, "left_semi"))
             .withColumn("actual", F.lit(0).cast("bigint")))
     for name in quality.ANALYTICS_TABLE_NAMES:
-        table = spark.read.parquet(f"{store}/gold/{name}").where(F.col("delay_threshold_minutes") == int(threshold))
+        table = _read_gold(spark, f"{store}/gold/{name}", threshold)
         if name != "season_summary":
             table = table.join(versions, version, "left_semi")
         both = both.unionByName(_version_rows(table, name).withColumnRenamed("rows", "actual")

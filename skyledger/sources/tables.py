@@ -9,6 +9,7 @@ The batch system's inputs arrive as tables ``<folder>/<name>.parquet``:
 * ``file_manifests``      manifests recorded by earlier landings
 * ``stage_runs``          the run ledger: one record per finished stage run
 * ``stored_versions``     stage outputs found in storage
+* ``delivered_files``     raw files that were delivered and not landed yet, as whole texts
 * ``served_carrier_rows`` carrier summaries currently served to reports
 """
 
@@ -51,3 +52,7 @@ def stored_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def served_carrier_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "served_carrier_rows")
+
+
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "delivered_files")

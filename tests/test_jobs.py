@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import serving, summaries
-from skyledger.plans import builds, jobs
+from skyledger.plans import builds, jobs, operations
 from skyledger.plans.inputs import StageInputs
 from skyledger.sources import tables
 
@@ -68,18 +68,19 @@ def test_data_without_a_record_stops_the_stage(spark, small, scratch):
     inputs = jobs.current_rows(spark, scratch, "enriched", f"{scratch}/enriched")
     files = inputs.select("report_year", "report_month").distinct()
     version = files.withColumn("version_sha256", F.lit("x")).withColumn("delay_threshold_minutes", F.lit(15))
-    jobs._check_unwritten(spark, f"{scratch}/none", version)
+    jobs._check_unwritten(spark, f"{scratch}/none", version, jobs.GOLD_PARTITIONS)
     (summaries.carrier_summary(StageInputs(spark, small).accepted_flights).limit(1)
      .join(version, ["report_year", "report_month"]).write.partitionBy(*jobs.GOLD_PARTITIONS)
      .parquet(f"{scratch}/probe_gold"))
     with pytest.raises(jobs.CheckFailed):
-        jobs._check_unwritten(spark, f"{scratch}/probe_gold", version)
+        jobs._check_unwritten(spark, f"{scratch}/probe_gold", version, jobs.GOLD_PARTITIONS)
 
 
 def test_served_load_replaces_periods_and_is_idempotent(spark, small, scratch):
     served = tables.served_carrier_rows(spark, small)
-    batch = serving.served_batch(summaries.carrier_summary(StageInputs(spark, small).accepted_flights),
-                                 "f" * 64, "a" * 64, datetime(2026, 1, 1))
+    carriers = summaries.carrier_summary(StageInputs(spark, small).accepted_flights)
+    sources = operations.period_sources(tables.landed_files(spark, small), tables.flight_rows(spark, small))
+    batch = serving.served_batch(carriers, sources, datetime(2026, 1, 1))
     after = serving.upsert_by_period(served, batch)
     keys = ["report_year", "report_month", "reporting_airline"]
     assert after.groupBy(*keys).count().where("count > 1").count() == 0
