@@ -600,7 +600,32 @@ def load_served(spark: SparkSession, served_path: str, batch: DataFrame) -> Data
     return check
 
 
+def publish_documents(spark: SparkSession, path: str, documents: DataFrame, sources: DataFrame) -> DataFrame:
+    """Replace what is served for the documents' periods, all tables at once, and keep other periods.
+
+    A period's documents of all tables lie in one partition, so one that is no longer built goes, also where its table has none left.
+    ``sources`` are the periods' checksums.  Fails on a repeated table key before writing, and if served and built rows
+    of a table differ afterwards.  Returns ``collection`` and ``rows``.
+    """
+    lineage = checked_broadcast(serving.season_sources(sources).withColumnsRenamed({"report_year": "year", "report_month": "month"}))
+    batch = documents.join(lineage, (F.col("report_year") == F.col("year")) & F.col("report_month").eqNullSafe(F.col("month")), "left").drop("year", "month")
+    batch = materialize(batch, "documents")
+    repeated = batch.groupBy("collection", "document_id").count().where("count > 1").limit(5).collect()
+    if repeated:
+        raise CheckFailed(f"repeated table keys: {[(r['collection'], r['document_id']) for r in repeated]}")
+    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(path)
+    built = batch.groupBy("collection").agg(F.count(F.lit(1)).alias("rows"))
+    periods = batch.select(F.col("report_year").alias("year"), F.col("report_month").alias("month")).distinct()
+    served = spark.read.schema(batch.schema).parquet(path).join(
+        checked_broadcast(periods), (F.col("report_year") == F.col("year")) & F.col("report_month").eqNullSafe(F.col("month")), "left_semi")
+    counts = served.groupBy("collection").agg(F.count(F.lit(1)).alias("served")).join(built, "collection", "full")
+    bad = counts.where(~F.col("served").eqNullSafe(F.col("rows"))).collect()
+    if bad:
+        raise CheckFailed(f"served rows differ from built rows: {bad}")
+    return built
+
+
 __all__ = ["land_flight_files", "build_flight_silver", "build_airport_silver", "build_enriched", "build_carrier_gold",
-           "build_analytics_gold", "load_served", "airport_readback", "enrichment_readback", "gold_readback",
+           "build_analytics_gold", "load_served", "publish_documents", "airport_readback", "enrichment_readback", "gold_readback",
            "analytics_readback",
            "CheckFailed"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import DEFAULT_DELAY_THRESHOLD
 from skyledger.operators import landing, serving, summaries, validation, versions
+from skyledger.plans.gold import analytics_tables
 from skyledger.plans.inputs import StageInputs
 from skyledger.plans.storage import materialize
 from skyledger.sources import tables
@@ -106,3 +107,12 @@ def served_count_check(spark: SparkSession, folder: str) -> DataFrame:
     batch = _served_batch(spark, folder, None)
     after = serving.upsert_by_period(tables.served_carrier_rows(spark, folder), batch)
     return serving.served_count_check(after, batch)
+
+
+def served_bundle_load(spark: SparkSession, folder: str) -> DataFrame:
+    """All nine summary and score tables as served documents; ``jobs.publish_documents`` stores them."""
+    s = StageInputs(spark, folder)
+    built = analytics_tables(s)
+    renamed = {"route_scores": "route_score", "airport_scores": "airport_score"}
+    return serving.served_documents({"carrier_summary": summaries.carrier_summary_from_cells(s.cells),
+                                     **{renamed.get(n, n): t for n, t in built.items()}})
