@@ -137,15 +137,17 @@ def weighted_mean_parts(mean_col: str = "average_arrival_delay_minutes",
     return num, den
 
 
-def rollup_measures(df, keys: list[str]):
+def rollup_measures(df, keys: list[str], extra: list | None = None):
     """Roll summary rows (counts plus mean) up to ``keys``: sum counts, then divide.
 
-    The mean is the result-weighted mean of the input means.
+    The mean is the result-weighted mean of the input means.  ``extra``
+    aggregates come between the keys and the measures.
     """
+    extra = extra or []
     num, den = weighted_mean_parts()
     agg = df.groupBy(*keys).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS],
+        *extra, *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS],
         num.alias("_wsum"), den.alias("_wden"))
     agg = agg.withColumn("average_arrival_delay_minutes",
                          F.when(F.col("_wden") > 0, F.col("_wsum") / F.col("_wden")))
-    return with_rates(agg).select(*keys, *MEASURE_COLUMNS)
+    return with_rates(agg).select(*agg.columns[:len(keys) + len(extra)], *MEASURE_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
 HEAVY_HITTER_SHARE = 0.005
+TRACKED_ROUTES = 10_000
 DEFAULT_SAMPLE_FRACTION = 0.01
 
 
@@ -37,16 +40,24 @@ def approx_delay_quantiles(flights: DataFrame, accuracy: int = QUANTILE_ACCURACY
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
-def route_heavy_hitters(flights: DataFrame, total_flights: int, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
-    """Directed routes carrying at least ``share`` of ``total_flights``.
+def route_heavy_hitters(flights: DataFrame, share: float = HEAVY_HITTER_SHARE, tracked: int = TRACKED_ROUTES) -> DataFrame:
+    """Directed routes that carry at least ``share`` of all flights, with estimated flights, in one pass.
 
-    Route counts are combined inside every task before the shuffle, so memory
-    per task is bounded by the distinct routes it sees (and the aggregate
-    spills beyond that).  The counts are exact, which meets any error bound.
+    Each task keeps a sketch of at most ``tracked`` routes, whatever their number, and sketches merge.  An estimate is off by at
+    most 3.5 / ``tracked`` of all flights.  Routes are returned from nine tenths of ``share`` on, so none above it is missed,
+    and none below eight tenths is returned while a tenth of ``share`` is more than that error.
     """
-    counts = flights.groupBy(F.col("Origin").alias("origin"), F.col("Dest").alias("destination")).agg(
-        F.count(F.lit(1)).alias("approx_flights"))
-    return counts.where(F.col("approx_flights") >= F.lit(share * total_flights))
+    if share / 10 <= 3.5 / tracked:
+        raise ValueError(f"a share of {share} needs more than {35 / share:.0f} tracked routes")
+    # One text for both codes, which can hold any character: the first one's length, then both.
+    route = F.concat(F.length("Origin").cast("string"), F.lit(":"), "Origin", "Dest")
+    most = math.ceil(1 / (0.8 * share))
+    found = (flights.select(route.alias("route")).agg(F.expr(f"approx_top_k(route, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+             .select("n", F.explode("top").alias("x")).where(F.col("x.count") >= F.lit(0.9 * share) * F.col("n")))
+    length = F.substring_index("x.item", ":", 1)
+    codes = F.substr("x.item", F.length(length) + 2)
+    return found.select(F.substr(codes, F.lit(1), length.cast("int")).alias("origin"), F.substr(codes, length.cast("int") + 1).alias("destination"),
+                        F.col("x.count").cast("bigint").alias("approx_flights"))
 
 
 def sampled_period_kpis(flights: DataFrame, fraction: float = DEFAULT_SAMPLE_FRACTION, seed: int = 17,

@@ -134,11 +134,9 @@ def enrichment_coverage(enriched: DataFrame, airport_reference_rows: int) -> Dat
 
 def unmatched_airport_codes(enriched: DataFrame) -> DataFrame:
     """Codes on accepted flights that match no airport, with the rows using them at each end."""
-    o = enriched.where(~F.col("OriginAirportMatched")).select(
-        F.col("Origin").alias("code"), F.lit(1).alias("o"), F.lit(0).alias("d"))
-    d = enriched.where(~F.col("DestAirportMatched")).select(
-        F.col("Dest").alias("code"), F.lit(0).alias("o"), F.lit(1).alias("d"))
-    return o.unionByName(d).groupBy("code").agg(F.sum("o").cast("bigint").alias("origin_rows"),
+    ends = F.array(F.struct(F.col("Origin").alias("code"), F.col("OriginAirportMatched").alias("matched"), F.lit(1).alias("o"), F.lit(0).alias("d")),
+                   F.struct(F.col("Dest").alias("code"), F.col("DestAirportMatched").alias("matched"), F.lit(0).alias("o"), F.lit(1).alias("d")))
+    return enriched.select(F.explode(ends).alias("end")).where(~F.col("end.matched")).select("end.*").groupBy("code").agg(F.sum("o").cast("bigint").alias("origin_rows"),
                                                 F.sum("d").cast("bigint").alias("destination_rows"))
 
 

@@ -41,11 +41,7 @@ def season_summary(months: DataFrame) -> DataFrame:
     The mean is weighted by each month's arrival results.  Winter of a year
     holds its January, February and December.
     """
-    counted = months.groupBy("report_year", "season").agg(
-        F.count(F.lit(1)).cast("int").alias("included_months"))
-    rolled = rollup_measures(months, ["report_year", "season"])
-    return (counted.join(rolled, ["report_year", "season"])
-            .select("report_year", "season", "included_months", *MEASURE_COLUMNS))
+    return rollup_measures(months, ["report_year", "season"], [F.count(F.lit(1)).cast("int").alias("included_months")])
 
 
 _DEPARTURE_NAMES = {
@@ -78,7 +74,11 @@ AIRPORT_SUMMARY_COLUMNS = (PERIOD + ["airport", "airport_name", "latitude", "lon
 
 def _merge_airport_sides(dep: DataFrame, arr: DataFrame, attributes: DataFrame) -> DataFrame:
     """Full outer join of departure and arrival sides per (period, airport); a missing side counts zero."""
-    both = dep.join(arr, PERIOD + ["airport"], "full")
+    return _airport_rows(dep.join(arr, PERIOD + ["airport"], "full"), attributes)
+
+
+def _airport_rows(both: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Airport summary rows from the counts and means of both sides."""
     out = both.select(
         *PERIOD, "airport",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _AIRPORT_COUNTS],
@@ -120,11 +120,14 @@ def airport_summary(flights: DataFrame, attributes: DataFrame,
     zero counts and NULL means and rates.  Name and coordinates are those of
     the accepted airport with exactly this code (NULL when none matches).
     """
-    dep = flights.groupBy(*PERIOD, F.col("Origin").alias("airport")).agg(
-        *outcome_aggs("DepDelay", threshold, _DEPARTURE_NAMES))
-    arr = flights.groupBy(*PERIOD, F.col("Dest").alias("airport")).agg(
-        *outcome_aggs("ArrDelay", threshold, _ARRIVAL_NAMES))
-    return _merge_airport_sides(dep, arr, attributes)
+    # One row for each end of a flight, so that flights are read and shuffled once.
+    ends = flights.select(*PERIOD, "Cancelled", F.explode(F.array(
+        F.struct(F.col("Origin").alias("airport"), F.lit(True).alias("departs"), F.col("DepDelay").alias("delay")),
+        F.struct(F.col("Dest").alias("airport"), F.lit(False).alias("departs"), F.col("ArrDelay").alias("delay")))).alias("end"))
+    sides = ends.select(*PERIOD, "Cancelled", "end.*").groupBy(*PERIOD, "airport", "departs").agg(*outcome_aggs("delay", threshold))
+    side = lambda departs, names: [F.max(F.when(F.col("departs") == departs, F.col(c))).alias(n) for c, n in names.items()]
+    both = sides.groupBy(*PERIOD, "airport").agg(*side(True, _DEPARTURE_NAMES), *side(False, _ARRIVAL_NAMES))
+    return _airport_rows(both, attributes)
 
 
 def airport_connectivity(flights: DataFrame, attributes: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from skyledger.functions.measures import COUNT_COLUMNS, DEFAULT_DELAY_THRESHOLD
 from skyledger.operators import scores, summaries
 from skyledger.operators.validation import PERIOD
 from skyledger.plans.inputs import StageInputs
+from skyledger.plans.storage import materialize
 
 ANALYTICS_TABLES = ["month_summary", "season_summary", "airport_summary", "airport_connectivity",
                     "route_summary", "cancellation_summary", "route_scores", "airport_scores"]
@@ -94,13 +95,17 @@ def cancellation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return scores.route_scores(route_summary(spark, folder))
+    # Ranking reads the summary twice: write these few columns once.
+    routes = route_summary(spark, folder).select(*PERIOD, "origin", "destination", "scheduled_flights", "arrival_result_flights",
+                                                 "arrival_delay_rate", "cancellation_rate")
+    return scores.route_scores(materialize(routes, "routes-to-score"))
 
 
 def airport_scores(spark: SparkSession, folder: str) -> DataFrame:
     s = StageInputs(spark, folder)
-    return scores.airport_scores(summaries.airport_summary(s.accepted_flights, s.airport_attributes),
-                                 summaries.airport_connectivity(s.accepted_flights, s.airport_attributes))
+    # Both tables come from one set of cells, and ranking reads them several times.
+    airports = materialize(summaries.airport_summary_from_cells(s.cells, s.airport_attributes), "airports-to-score")
+    return scores.airport_scores(airports, materialize(summaries.airport_connectivity_from_cells(s.cells, s.airport_attributes), "connectivity"))
 
 
 def analytics_gold_build(spark: SparkSession, folder: str,

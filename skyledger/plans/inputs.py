@@ -19,9 +19,6 @@ from skyledger.operators.sizing import DEFAULT_BROADCAST_ROW_LIMIT
 from skyledger.plans.storage import materialize
 from skyledger.sources import tables
 
-#: The error for repeated airport codes names at most so many of them.
-REPEATED_CODES_SHOWN = 100
-
 
 class StageInputs:
     def __init__(self, spark: SparkSession, folder: str, threshold: float = DEFAULT_DELAY_THRESHOLD):
@@ -65,7 +62,7 @@ class StageInputs:
                                            F.count_distinct("IATA").alias("codes"),
                                            F.count("IATA").alias("with_code")).first()
         if not stats["rows"] == stats["codes"] == stats["with_code"]:
-            repeated = validation.duplicate_iata_codes(self.accepted_airports).orderBy("iata").limit(REPEATED_CODES_SHOWN).collect()
+            repeated = validation.duplicate_iata_codes(self.accepted_airports).orderBy("iata").collect()
             raise ValueError(f"repeated accepted IATA codes: {', '.join(str(r.iata) for r in repeated)}")
         self.airport_rows = stats["rows"]
         return self.accepted_airports

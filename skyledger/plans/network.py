@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.operators import approx, network
 from skyledger.operators.reports import filter_period
@@ -38,9 +37,7 @@ def approx_carrier_delay_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 def approx_route_heavy_hitters(spark: SparkSession, folder: str,
                                share: float = approx.HEAVY_HITTER_SHARE) -> DataFrame:
-    flights = StageInputs(spark, folder).accepted_flights
-    total = flights.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return approx.route_heavy_hitters(flights, total, share)
+    return approx.route_heavy_hitters(StageInputs(spark, folder).accepted_flights, share)
 
 
 def sampled_period_kpis(spark: SparkSession, folder: str, fraction: float = approx.DEFAULT_SAMPLE_FRACTION,

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import quality, summaries
+from skyledger.operators.validation import PERIOD
 from skyledger.plans.gold import analytics_tables
 from skyledger.plans.inputs import StageInputs
+from skyledger.plans.storage import materialize
 from skyledger.sources import tables
 
 
@@ -50,8 +52,9 @@ def unmatched_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def carrier_invariant_violations(spark: SparkSession, folder: str) -> DataFrame:
-    s = StageInputs(spark, folder)
-    return quality.carrier_invariant_violations(s.accepted_flights, summaries.carrier_summary(s.accepted_flights))
+    flights = StageInputs(spark, folder).accepted_flights
+    flights = materialize(flights.select(*PERIOD, "Reporting_Airline", "Cancelled", "ArrDelay"), "carrier-flights")
+    return quality.carrier_invariant_violations(flights, summaries.carrier_summary(flights))
 
 
 def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.rules import AIRPORT_COLUMNS
+from skyledger.sources.delimited import field_count, records
 
 AIRPORT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in AIRPORT_COLUMNS])
 # Folder naming of monthly flight files: .../YYYY-MM/<file>.csv
 PERIOD_FOLDER_PATTERN = r"/(\d{4})-(\d{2})/[^/]+$"
-# A quoted section.  A quote is doubled inside a quoted field, which is then
-# two sections side by side; no repeated group, so long fields need no stack.
-QUOTED_FIELD_PATTERN = r'"[^"]*"'
 
 
 def read_flight_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -40,11 +38,16 @@ def read_airport_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("encoding", "UTF-8").option("nullValue", "\\N").option("escape", '"').csv(path))
 
 
+def read_whole_files(spark: SparkSession, paths: str | list[str], source_kind: str) -> DataFrame:
+    """Each file as one text, in the form in which deliveries are inspected: ``file_path``, ``source_kind`` and ``content``."""
+    return spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), F.lit(source_kind).alias("source_kind"),
+                                                         F.col("value").alias("content"))
+
+
 def field_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Per non-empty line of a CSV file: its text and number of fields (commas outside quotes + 1)."""
-    lines = spark.read.text(path).where(F.length("value") > 0)
-    stripped = F.regexp_replace(F.col("value"), QUOTED_FIELD_PATTERN, "")
-    return lines.select("value", F.size(F.split(stripped, ",", -1)).cast("int").alias("fields"))
+    """Per record of a CSV file: its number of ``fields``.  Quoted commas and line breaks separate nothing."""
+    record = F.explode(records(F.col("content"))).alias("record")
+    return read_whole_files(spark, path, "airports").select(record).select(field_count(F.col("record")).cast("int").alias("fields"))
 
 
 def audit_field_counts(spark: SparkSession, path: str, expected: int = len(AIRPORT_COLUMNS)) -> DataFrame:
@@ -59,11 +62,3 @@ def audit_field_counts(spark: SparkSession, path: str, expected: int = len(AIRPO
         "records", "wrong_field_records", "min_fields", "max_fields",
         F.lit(expected).cast("int").alias("expected_fields"),
         ((F.col("records") > 0) & (F.col("wrong_field_records") == 0)).alias("passed"))
-
-
-def header_columns(spark: SparkSession, path: str) -> list[str]:
-    """Column names of a CSV file's header line, exactly as written (repeats kept)."""
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
-        return []
-    return [x.strip('"') for x in first[0]["value"].lstrip("﻿").split(",")]

@@ -102,14 +102,15 @@ def test_quantiles_within_one_percent_rank(accepted):
         n = len(v)
         assert n == r.arrival_results
         for p, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
-            below = sum(1 for x in v if x <= got)
-            assert np.floor((p - 0.01) * n) <= below <= np.ceil((p + 0.01) * n) or got in v
+            # Equal delays share a range of ranks; the wanted one must lie in it, give or take one percent.
+            below, up_to = sum(x < got for x in v), sum(x <= got for x in v)
+            assert below <= np.ceil((p + 0.01) * n) and up_to >= np.floor((p - 0.01) * n)
 
 
 def test_heavy_hitters_are_the_routes_above_the_share(accepted):
     n = accepted.count()
     got = {(r.origin, r.destination): r.approx_flights
-           for r in approx.route_heavy_hitters(accepted, n, 0.005).collect()}
+           for r in approx.route_heavy_hitters(accepted).collect()}
     exact = {(r.Origin, r.Dest): r["count"] for r in accepted.groupBy("Origin", "Dest").count().collect()}
     for k, c in exact.items():
         if c >= 0.005 * n:

@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from skyledger.functions.rules import FLIGHT_SOURCE_COLUMNS
+from skyledger.plans import delivery
 from skyledger.sources import csv, manifests
 
 
@@ -31,3 +33,20 @@ def test_long_quoted_field_is_counted(spark, scratch):
 def test_rows_of_a_file_with_a_blank_in_its_name(spark, scratch):
     path = _write(scratch, "a b.csv", "A,B\n1,2\n")
     assert manifests.flight_file_manifests(spark, path).first()["row_count"] == 1
+
+
+def test_a_quoted_line_break_ends_no_record(spark, scratch):
+    path = _write(scratch, "lines.csv", '1,"a\r\nb, c",3\r\n4,5,6')
+    r = csv.audit_field_counts(spark, path, 3).first()
+    assert (r.records, r.wrong_field_records, r.passed) == (2, 0, True)
+    assert not csv.audit_field_counts(spark, _write(scratch, "none.csv", ""), 3).first()["passed"]
+
+
+def test_headers_of_raw_files_are_checked(spark, scratch):
+    names = [*FLIGHT_SOURCE_COLUMNS, *[f"Unused{i}" for i in range(110 - len(FLIGHT_SOURCE_COLUMNS))]]
+    headers = {"good.csv": names, "twice.csv": [*names[:-1], "Year"], "short.csv": names[:-1], "lacks.csv": names[1:]}
+    for name, header in headers.items():
+        _write(scratch, name, ",".join(header) + "\n")
+    found = delivery.inspected(csv.read_whole_files(spark, f"{scratch}/2025-01/*.csv", "flights")).collect()
+    assert {r.file_path.split("/")[-1]: r.problem for r in found} == {
+        "good.csv": None, "twice.csv": "repeated_columns", "short.csv": "column_count", "lacks.csv": "missing_columns"}

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans import (
     gold,
@@ -16,7 +19,8 @@ from skyledger.plans import (
     silver,
     silver_sql,
 )
-from tests.compare import diff, duck
+from tests.compare import TABLES, diff, duck
+from tests.conftest import data_dir
 
 PAIRS = [
     (silver.flight_typed_rows, silver_sql.TYPED_FLIGHT_ROWS_SQL),
@@ -75,11 +79,41 @@ PAIRS = [
 ]
 
 
+#: Queries that join flights with airports or return them; they refuse a list in which an accepted code repeats.
+NEED_UNIQUE_CODES = {
+    silver.airport_silver_build, silver.enriched_flights_build, gold.airport_summary, gold.airport_connectivity, gold.route_summary,
+    gold.route_scores, gold.airport_scores, gold.analytics_gold_build, reports.airport_reliability, reports.route_traffic,
+    reports.busiest_airports, reports.busiest_routes, reports.filter_domains, quality.enrichment_coverage, quality.unmatched_airport_codes,
+    quality.gold_reconciliation,
+}
+
+
+@pytest.fixture(scope="module")
+def odd_unique(spark, odd, tmp_path_factory):
+    """The odd tables with one of each repeated airport row."""
+    folder = tmp_path_factory.mktemp("odd-unique")
+    for name in TABLES:
+        if name != "airport_rows":
+            os.symlink(f"{odd}/{name}.parquet", folder / f"{name}.parquet")
+    rows = spark.read.parquet(f"{odd}/airport_rows.parquet")
+    code = F.coalesce(F.trim("IATA"), F.monotonically_increasing_id().cast("string"))
+    rows.withColumn("code", code).dropDuplicates(["code"]).drop("code").coalesce(1).write.parquet(f"{folder}/rows")
+    part, = (folder / "rows").glob("part-*.parquet")
+    os.symlink(part, folder / "airport_rows.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("fn", sorted(NEED_UNIQUE_CODES, key=lambda f: f.__name__), ids=lambda f: f.__name__)
+def test_repeated_codes_are_refused_by_name(spark, odd, fn):
+    codes = [r.iata for r in silver.duplicate_iata_codes(spark, odd).orderBy("iata").collect()]
+    assert codes
+    with pytest.raises(ValueError, match=", ".join(codes)):
+        fn(spark, odd)
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", PAIRS, ids=[f.__name__ for f, _ in PAIRS])
-def test_matches_reference_sql(spark, folder_name, fn, sql):
-    from tests.conftest import data_dir
-
-    folder = f"{data_dir()}/{folder_name}"
+def test_matches_reference_sql(spark, folder_name, fn, sql, odd_unique):
+    folder = odd_unique if folder_name == "odd" and fn in NEED_UNIQUE_CODES else f"{data_dir()}/{folder_name}"
     n, only_spark, only_duck = diff(fn(spark, folder), duck(folder), sql)
     assert not only_spark and not only_duck, (only_spark, only_duck)

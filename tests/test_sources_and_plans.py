@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.rules import FLIGHT_SOURCE_COLUMNS
 from skyledger.operators import validation
-from skyledger.plans import gold, reports, silver
+from skyledger.plans import delivery, gold, reports, silver
 from skyledger.sources import csv
 
 
@@ -47,7 +47,8 @@ def test_airport_csv_and_field_audit(spark, scratch):
 
 def test_header_keeps_repeated_names(spark, scratch):
     _write(f"{scratch}/h/f.csv", "A,B,A\n1,2,3\n")
-    assert csv.header_columns(spark, f"{scratch}/h/f.csv") == ["A", "B", "A"]
+    found = delivery.inspected(csv.read_whole_files(spark, f"{scratch}/h/f.csv", "flights")).first()
+    assert found.first_record == ["A", "B", "A"] and found.repeated_columns == ["A"]
 
 
 def _plan(df) -> str:
@@ -95,3 +96,9 @@ def test_many_months_equal_union_of_single_months(spark, small):
                                         .where((F.col("report_year") == y) & (F.col("report_month") == m)))
         parts = one if parts is None else parts.unionByName(one)
     assert whole.exceptAll(parts).count() == 0 and parts.exceptAll(whole).count() == 0
+
+
+@pytest.mark.parametrize("query", [gold.season_summary, gold.airport_summary, gold.route_scores, gold.airport_scores], ids=lambda f: f.__name__)
+def test_flights_are_read_at_most_once(spark, small, query):
+    plan = query(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "FlightDate" in line for line in plan.splitlines()) <= 1
