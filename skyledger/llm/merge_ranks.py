@@ -35,10 +35,10 @@ class MergeRanks:
     """The merges of a byte-level BPE tokenizer file (JSON, as bytes)."""
 
     def __init__(self, spec: bytes):
-        self.spec = json.loads(spec)
-        model = self.spec["model"]
+        spec = json.loads(spec)
+        model, self.pre_tokenizer = spec["model"], spec["pre_tokenizer"]
         vocab, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self.special = {x["content"]: x["id"] for x in self.spec["added_tokens"]}
+        self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (vocab | self.special).items()}
         letters = byte_alphabet()
         self._inner = np.array([vocab[c] for c in letters], np.int32)

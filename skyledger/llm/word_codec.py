@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from skyledger.llm.merge_ranks import MergeRanks, merge_ranks, read_tokenizer
 
 #: Distinct words whose tokens a Python worker remembers at most; beyond that it starts anew.
-REMEMBERED_WORDS = 300_000
-_GROUP_CHARS = 1 << 20
+REMEMBERED_WORDS = 100_000
+_GROUP_CHARS = 1 << 18
 
 
 #: Letters, numbers and white space among the first 256 characters, for texts that hold no others.
@@ -46,7 +46,7 @@ class _Words(dict):
 class WordCodec:
     def __init__(self, ranks: MergeRanks):
         self.ranks = ranks
-        split = next(p["pattern"]["Regex"] for p in ranks.spec["pre_tokenizer"]["pretokenizers"] if "pattern" in p)
+        split = next(p["pattern"]["Regex"] for p in ranks.pre_tokenizer["pretokenizers"] if "pattern" in p)
         self._words = regex.compile(split)
         for name, letters in _LATIN.items():
             split = split.replace(name, letters)
@@ -92,7 +92,7 @@ class WordCodec:
 
 
 def _in_groups(texts: pa.Array):
-    """The texts as strings, in groups of about a million characters."""
+    """The texts as strings, in groups of about 250,000 characters."""
     group, size = [], 0
     for t in texts:
         group.append(t.as_py() or "")
@@ -104,6 +104,17 @@ def _in_groups(texts: pa.Array):
         yield group
 
 
+def _encode_batch(codec: WordCodec, texts: pa.Array) -> pa.Array:
+    """Token ids of all texts.  Each group's ids become one flat array before the next group is encoded."""
+    done = [pa.array([], pa.list_(pa.int32()))]
+    for group in _in_groups(texts):
+        ids = codec.encode(group)
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
+        done.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
+    return pa.concat_arrays(done)
+
+
 @lru_cache(maxsize=4)
 def _codec(spec: bytes) -> WordCodec:
     return WordCodec(merge_ranks(spec))
@@ -115,7 +126,7 @@ def encode_column(text: Column | str, tokenizer: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(chain.from_iterable(map(_codec(spec).encode, _in_groups(texts))), pa.list_(pa.int32()))
+        return _encode_batch(_codec(spec), texts)
 
     return encode(text)
 
