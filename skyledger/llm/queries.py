@@ -9,6 +9,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.llm import context_tree, merkle_tree, quality_ratio, repeats, secret_scan, set_join, source_mix, token_transducer, url_filter, warc_archive, word_codec
 from skyledger.plans.storage import shared_dir
@@ -92,6 +93,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path and verdict of every page's URL, with the rule that decides."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    rows = [F.struct(*[F.lit(v).alias(n) for n, v in zip(("host", "path", "verdict"), rule)]) for rule in URL_RULES]
+    rules = spark.range(1).select(F.inline(F.array(*rows)))
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
     return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
