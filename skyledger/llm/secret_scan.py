@@ -1,9 +1,9 @@
 """Find secrets in whole texts: named assignments, access keys, long hex strings and encoded keys.
 
 Strings that merely look encoded are reported only if their structure holds:
-base64 or hex is decoded, and the bytes must be a key encoding whose nested
-lengths fit exactly (DER, or the length-prefixed fields of SSH keys), or a
-signed token whose header names an algorithm.
+base64 or hex is decoded, and the bytes must be a private key whose nested
+lengths fit exactly (DER, or the length-prefixed fields of OpenSSH), or a
+signed token whose header names an algorithm.  Public keys are no secrets.
 
 A null text is empty and has no secrets.  Positions are code points, the end is
 exclusive.
@@ -43,7 +43,7 @@ def _decode(text: str, url: bool = False) -> bytes:
 
 
 def is_der_key(data: bytes) -> bool:
-    """One DER sequence that fills ``data`` and whose elements fill it in turn, numbers or an algorithm among them."""
+    """A private key in DER: one sequence that fills ``data`` and whose elements fill it in turn, a version first."""
 
     def element(at: int, end: int) -> tuple[int, int, int] | None:
         if at + 2 > end:
@@ -68,22 +68,26 @@ def is_der_key(data: bytes) -> bool:
             return False
         kinds.append(inner[0])
         at = inner[2]
-    # Private keys start with a version number; public keys hold an algorithm and a bit string, or two numbers.
-    return len(kinds) >= 2 and kinds[0] == 0x02 or kinds == [0x30, 0x03]
+    # Behind the version, 0 or 1, come an algorithm and the key, the key alone, or the numbers of an RSA or DSA key.
+    versioned = data[outer[1]:outer[1] + 3] in (b"\x02\x01\x00", b"\x02\x01\x01")
+    return versioned and (kinds[1:3] == [0x30, 0x04] or kinds[1:2] == [0x04] or len(kinds) >= 6 and set(kinds) == {0x02})
 
 
 def is_ssh_key(data: bytes) -> bool:
-    """An OpenSSH private key, or length-prefixed fields that start with a key type and fill ``data``."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    at, fields = 0, []
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at:at + 4], "big")
-        if at + 4 + size > len(data):
-            return False
-        fields.append(data[at + 4:at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) >= 2 and re.match(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+$", fields[0]) is not None
+    """An OpenSSH private key: cipher, key derivation and its options, the public keys, and the private part, which ends ``data``."""
+    start = b"openssh-key-v1\0"
+    if not data.startswith(start):
+        return False
+
+    def behind(at: int) -> int:
+        """Where the length-prefixed field at a place ends; beyond the data if it is cut off."""
+        return at + 4 + int.from_bytes(data[at:at + 4], "big") if at + 4 <= len(data) else len(data) + 1
+
+    at = behind(behind(behind(len(start))))
+    keys, at = int.from_bytes(data[at:at + 4], "big"), at + 4
+    while keys and at < len(data):
+        keys, at = keys - 1, behind(at)
+    return at < len(data) and behind(at) == len(data)
 
 
 def is_signed_token(token: str) -> bool:
