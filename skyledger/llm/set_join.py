@@ -1,12 +1,13 @@
 """Exact Jaccard similarity join of documents on word shingles, and the groups that its links form.
 
-Each document is a set of shingle keys in one global order, frequent shingles last.
+Each document is a set of shingle keys in one global order, the more frequent the later.
 Two sets at the wanted similarity share a key among the first few of each (their
 prefixes), so only documents that meet in an index list of prefix keys can link.
 
 Relations between sets keep the work near the size of the index:
 
 * Equal sets are one entry, whatever the number of copies.
+* Lists with equal members are one list, so documents that share a passage meet once, not once a shingle.
 * Every list has a leader.  Members are first compared with leaders only, and a member
   linked to a leader takes over its answers: two members of one leader's group are known
   to be connected and are never compared.
@@ -18,7 +19,8 @@ Relations between sets keep the work near the size of the index:
 
 No list is cut short, so no link between different groups is lost.
 
-Rows are told apart by a key that is stored with them, as a ``doc_id`` can be null or repeat.
+Rows are told apart by a key that is stored with their sets, as a ``doc_id`` can be null or repeat.
+Texts are found again by their digests.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.text_arrays import LOWER, SpanHashes, mix, owners, text_slices, word_spans
@@ -37,12 +39,14 @@ from skyledger.plans.storage import materialize
 SHINGLE = 5
 #: How often groups are joined through their leaders before the pairs that are left are compared.
 LEADER_ROUNDS = 1
-#: Shingles found this often in one input partition are counted as frequent.
+#: Shingles counted this often are frequent.  An input partition reports those that it has more than once.
 FREQUENT = 8
 #: At most this many frequent shingles are sent to the tasks, the most frequent first.  They only order the keys.
 FREQUENT_SENT = 500_000
+#: Keys keep this many bits below the logarithm of their frequency.
+KEY_BITS = 57
 #: Cells of a set's parity marks, 64 to a number; lists carry them folded to fewer.
-MARKS, FOLDED = 4096, 256
+MARKS, FOLDED = 4096, 1024
 #: Wanted rows are told from most others by a table of so many bits, whatever their number.
 SLOTS = 1 << 20
 
@@ -73,7 +77,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray, words: int = SHINGLE) -> tup
     return key, np.searchsorted(text, np.arange(len(offsets)))
 
 
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
     waiting: list[np.ndarray] = []
 
@@ -91,8 +95,22 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if sum(map(len, waiting)) > 1_500_000:
                 merge()
     merge()
-    often = counts >= FREQUENT
-    yield pa.record_batch([pa.array(known[often]), pa.array(counts[often])], ["key", "n"])
+    yield pa.record_batch([pa.array(known), pa.array(counts)], ["key", "n"])
+
+
+def _frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of frequent shingles, and the logarithm of how often each was counted."""
+    counted = (documents.select("text").mapInArrow(_repeated, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+               .filter(F.col("n") >= FREQUENT).select("key", F.floor(F.log2("n")).cast("tinyint").alias("level")))
+    counted = materialize(counted, "frequent-shingles")
+    lowest, sent = 64, 0
+    for level, n in sorted(counted.groupBy("level").count().collect(), reverse=True):
+        sent += n
+        if sent > FREQUENT_SENT:
+            break
+        lowest = level
+    found = counted.filter(F.col("level") >= lowest).toPandas().sort_values("key")
+    return found["key"].to_numpy(np.int64), found["level"].to_numpy(np.int64)
 
 
 def _prefix_size(n: Column | np.ndarray, percent: int):
@@ -108,24 +126,25 @@ def _set_numbers(key: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def document_sets(documents: DataFrame, percent: int) -> DataFrame:
-    """Per row: ``_row``, ``doc_id``, ``n_shingles``, ``set`` (equal for equal sets), its ``marks`` and ``prefix``, its first keys in order."""
-    frequent = (documents.select("text").mapInArrow(_frequent, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "key").limit(FREQUENT_SENT).select("key").toPandas()["key"].to_numpy(np.int64))
-    frequent = np.sort(frequent)
+    """The set of each row's text: its ``n_shingles``, ``set`` (equal for equal sets), ``marks`` and ``prefix``, its first keys in order.
+
+    ``_row`` and ``doc_id`` are kept, and ``text_key`` is the text's digest.
+    """
+    frequent, levels = _frequent_shingles(documents)
 
     def sets(texts: pa.Array) -> pa.Array:
         columns: list[list] = [[], [], [], [], []]
         for _, _, data, offsets in text_slices(texts):
             key, first = shingles(data, offsets)
             n = np.diff(first)
-            # Frequent keys come last: they are positive, the others negative.
-            at = np.minimum(np.searchsorted(frequent, key), max(0, len(frequent) - 1))
-            last = frequent[at] == key if len(frequent) else np.zeros(len(key), bool)
+            ordered = key >> (63 - KEY_BITS)
+            if len(frequent):
+                at = np.minimum(np.searchsorted(frequent, key), len(frequent) - 1)
+                ordered |= np.where(frequent[at] == key, levels[at], 0) << KEY_BITS
             text = owners(first)
             cells = np.zeros(len(n) * MARKS, np.uint8)
             np.add.at(cells, text * MARKS + key % MARKS, np.uint8(1))
             marks = np.packbits(cells & 1).view(np.int64)
-            ordered = np.where(last, key, key - 2**62 - 2**62)
             ordered = ordered[np.lexsort((ordered, text))]
             kept = np.arange(len(key)) - first[text] < _prefix_size(n, percent)[text]
             for column, values in zip(columns, (n, _set_numbers(key, first), marks, ordered[kept], _prefix_size(n, percent))):
@@ -137,7 +156,8 @@ def document_sets(documents: DataFrame, percent: int) -> DataFrame:
                                            pa.ListArray.from_arrays(offsets, pa.array(prefix))], ["n_shingles", "set", "marks", "prefix"])
 
     kind = "struct<n_shingles: bigint, set: bigint, marks: array<bigint>, prefix: array<bigint>>"
-    return documents.select("_row", "doc_id", F.arrow_udf(sets, kind)("text").alias("s")).select("_row", "doc_id", "s.*")
+    return (documents.select("_row", "doc_id", F.md5("text").alias("text_key"), F.arrow_udf(sets, kind)("text").alias("s"))
+            .select("_row", "doc_id", "text_key", "s.*"))
 
 
 def _folded_marks() -> Column:
@@ -152,6 +172,15 @@ def _near_marks(x: str, y: str, cells: int, percent: int) -> Column:
     return (100 + percent) * apart <= (100 - percent) * (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles"))
 
 
+def _near_places(percent: int) -> Column:
+    """Whether the sets of rows ``x`` and ``y`` can reach the similarity, given where the first key of a shared list is in each.
+
+    They have in common at most what lies before it in one and behind it in one.
+    """
+    behind = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
+    return (100 + percent) * (behind + F.least("x.place", "y.place")) >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+
+
 def _among(column: str, wanted: DataFrame) -> Column:
     """True for every value that ``wanted`` has in ``column`` and for few others, so that fewer rows reach a join."""
     slot = F.pmod(F.xxhash64(column), F.lit(SLOTS))
@@ -191,9 +220,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, percent:
             .filter(_near_marks("x", "y", MARKS, percent))
             .select("a", "b"))
     near = materialize(near, "near-pairs")
-    owner = materialize(sets.join(ends(near), "set", "left_semi").select("set", "_row"), "near-owners")
-    whole = materialize(documents.select("_row", "text").filter(_among("_row", owner)).join(owner, "_row")
-                        .select("set", F.arrow_udf(_whole_sets, "array<bigint>")("text").alias("keys")), "near-sets")
+    owner = materialize(sets.join(ends(near), "set", "left_semi").select("set", "text_key"), "near-owners")
+    # Copies of a text are put together before they are sent.
+    texts = (documents.select(F.md5("text").alias("text_key"), "text").filter(_among("text_key", owner))
+             .groupBy("text_key").agg(F.first("text").alias("text")))
+    whole = materialize(texts.join(owner, "text_key").select("set", F.arrow_udf(_whole_sets, "array<bigint>")("text").alias("keys")), "near-sets")
     return (near.join(whole.select(F.col("set").alias("a"), F.col("keys").alias("keys_a")), "a")
             .join(whole.select(F.col("set").alias("b"), F.col("keys").alias("keys_b")), "b")
             .filter(F.arrow_udf(_linked(percent), "boolean")("keys_a", "keys_b")).select("a", "b").distinct())
@@ -223,16 +254,11 @@ def components(links: DataFrame) -> DataFrame:
 def _open_entries(entries: DataFrame, links: DataFrame) -> DataFrame:
     """Entries with the ``group`` that ``links`` put their set in, of the lists where more than one group meets."""
     group = components(links).select(F.col("node").alias("set"), F.col("component").alias("group"))
-    grouped = entries.drop("leader").join(group, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    grouped = entries.join(group, "set", "left").withColumn("group", F.coalesce("group", "set"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).filter("_a <> _b").select("key")
     return grouped.join(mixed, "key", "left_semi")
 
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    """``documents`` stored with the key ``_row`` of each row."""
-    return materialize(documents.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-
-
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links reach.
 
@@ -240,56 +266,59 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     similarity of at least ``percent``.  Null texts and texts without words link with
     nothing.  A null ``doc_id`` is no group's smallest; alone, its group is null.
     """
-    return _grouped(_keyed(documents.select("doc_id", "text")), percent).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+    rows = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("_row"))
+    return _grouped(rows, percent).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def one_of_each_group(documents: DataFrame, percent: int = 80) -> DataFrame:
     """One row of each group of near duplicates: that with the smallest ``doc_id``, null last, and of its repetitions any one."""
-    rows = _keyed(documents)
+    rows = materialize(documents.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
     kept = _grouped(rows, percent).filter("_row = first._row").select("_row")
     return rows.join(kept, "_row", "left_semi").select(*documents.columns)
 
 
 def _grouped(documents: DataFrame, percent: int) -> DataFrame:
-    """Per row of keyed ``documents``: ``_row``, ``doc_id``, ``n_shingles`` and ``first``, which names the first row of its group."""
+    """Per row of ``documents`` with a key ``_row``: ``_row``, ``doc_id``, ``n_shingles`` and ``first``, which names the first row of its group."""
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     rows = materialize(document_sets(documents, percent), "document-sets")
     # One row stands for all copies of a set.
     first = rows.filter("n_shingles > 0").groupBy("set").agg(F.min(place).alias("first")).select("first._row")
     first = materialize(first, "first-rows")
     distinct = materialize(rows.join(first, "_row", "left_semi"), "distinct-sets")
-    sets, prefixes = distinct.drop("prefix"), distinct.select("set", "prefix")
+    sets = distinct.drop("prefix")
     verified = lambda pairs: _verified(pairs, sets, documents, percent)
 
-    entry = prefixes.select("set", F.posexplode("prefix").alias("place", "key"))
-    lists = (entry.groupBy("key").agg(F.min("set").alias("leader"), F.max("set").alias("_last"))
-             .filter("leader <> _last").select("key", "leader"))
-    entries = materialize(entry.join(lists, "key"), "shared-entries")
-    led = materialize(verified(entries.filter("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()),
-                      "leader-links")
-
+    # Most keys are in one set only, so entries are sent once, with nothing counted ahead.
+    members = Window.partitionBy("key")
+    shared = (distinct.select("set", "n_shingles", F.posexplode("prefix").alias("place", "key"))
+              .withColumns({"_first": F.min("set").over(members), "_last": F.max("set").over(members), "list": F.bit_xor("set").over(members)})
+              .filter("_first <> _last"))
+    # All sets have their keys in one order, so the first key of equal lists is the same one in each member.
+    entries = materialize(shared.groupBy(F.col("list").alias("key"), "set", "n_shingles").agg(F.min("place").alias("place")), "shared-entries")
+
+    def with_leaders(entries: DataFrame, turn: int) -> DataFrame:
+        """Pairs of each group's first set in a list and the first of all there, in an order that changes by turn."""
+        order = F.struct(F.xxhash64("set", F.lit(turn)).alias("order"), "set", "n_shingles", "place")
+        heads = entries.groupBy("key", "group").agg(F.min(order).alias("x"))
+        head = heads.groupBy("key").agg(F.min("x").alias("y"))
+        return (heads.join(head, "key").filter((F.col("x.set") != F.col("y.set")) & _near_places(percent))
+                .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct())
+
+    led = materialize(verified(with_leaders(entries.withColumn("group", F.col("set")), 0)), "leader-links")
     # The more is known to be connected, the fewer pairs are left: groups meet through their leaders first.
     open_ = materialize(_open_entries(entries, led), "open-entries")
-    for _ in range(LEADER_ROUNDS):
-        heads = open_.groupBy("key", "group").agg(F.min("set").alias("a"))
-        head = heads.groupBy("key").agg(F.min("a").alias("b"))
-        met = heads.join(head, "key").filter("a <> b").select("a", "b").distinct()
-        more = materialize(verified(met.join(led, ["a", "b"], "left_anti")), "leader-links")
+    for turn in range(1, LEADER_ROUNDS + 1):
+        more = materialize(verified(with_leaders(open_, turn)), "leader-links")
         if more.isEmpty():
             break
         led = led.union(more)
         open_ = materialize(_open_entries(entries, led), "open-entries")
-    open_ = open_.join(sets.select("set", "n_shingles", _folded_marks().alias("marks")), "set")
+    open_ = open_.join(sets.select("set", _folded_marks().alias("marks")), "set")
     x, y = open_.alias("x"), open_.alias("y")
-    both = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
-    total = F.col("x.n_shingles") + F.col("y.n_shingles")
     pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.group") != F.col("y.group"))
-                    # Two sets that share this key have in common at most what lies before it in one and behind it in one.
-                    & ((100 + percent) * (both + F.least("x.place", "y.place")) >= percent * total)
-                    & _near_marks("x", "y", FOLDED, percent))
+                    & _near_places(percent) & _near_marks("x", "y", FOLDED, percent))
              .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
-    compared = led.union(led.select("b", "a"))
-    links = led.union(verified(pairs.join(compared, ["a", "b"], "left_anti")))
+    links = led.union(verified(pairs))
 
     name = lambda c: sets.select(F.col("set").alias(c), place.alias(f"row_{c}"))
     found = components(links.join(name("a"), "a").join(name("b"), "b").select(F.col("row_a").alias("a"), F.col("row_b").alias("b")))
