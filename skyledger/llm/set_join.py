@@ -281,10 +281,13 @@ def _grouped(documents: DataFrame, percent: int) -> DataFrame:
     """Per row of ``documents`` with a key ``_row``: ``_row``, ``doc_id``, ``n_shingles`` and ``first``, which names the first row of its group."""
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     rows = materialize(document_sets(documents, percent), "document-sets")
-    # One row stands for all copies of a set.
-    first = rows.filter("n_shingles > 0").groupBy("set").agg(F.min(place).alias("first")).select("first._row")
+    # One row stands for all copies of a set.  Rows whose set has no copies stay where they are.
+    filled = rows.filter("n_shingles > 0")
+    first = filled.groupBy("set").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).select("set", "first._row", "copies")
     first = materialize(first, "first-rows")
-    distinct = materialize(rows.join(first, "_row", "left_semi"), "distinct-sets")
+    copied = _among("set", first.filter("copies > 1"))
+    distinct = materialize(filled.filter(~copied).unionByName(filled.filter(copied).join(first.select("_row"), "_row", "left_semi")),
+                           "distinct-sets")
     sets = distinct.drop("prefix")
     verified = lambda pairs: _verified(pairs, sets, documents, percent)
 
