@@ -9,6 +9,10 @@ Sinks use ``foreachBatch`` and write every micro-batch into its own
 ``batch_id=<n>`` folder with overwrite.  If a batch is replayed after a
 failure it rewrites the same folder, so outputs never double count.
 Readers take, per key, the row of the greatest batch id.
+
+Summaries keep running totals, one small table for each batch: those of the
+batch before, with the sums of the new rows added.  So a batch reads its own
+flights once and no older ones, whatever came before it.
 """
 
 from __future__ import annotations
@@ -42,6 +46,24 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str
     w.parquet(f"{path}/batch_id={batch_id}")
 
 
+def _add_to_totals(sums: DataFrame, path: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """Totals after a batch: its ``sums`` added to those of the batch before; ``changed`` marks keys that it touched.
+
+    A replayed batch starts from the same earlier totals, so nothing counts twice.
+    """
+    totals = sums.withColumn("changed", F.lit(True))
+    schema = totals.schema
+    spark = sums.sparkSession
+    if batch_id > 0:
+        before = spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}")
+        values = [c for c in sums.columns if c not in keys]
+        totals = (totals.unionByName(before.withColumn("changed", F.lit(False))).groupBy(*keys)
+                  .agg(*[F.sum(c).alias(c) for c in values], F.max("changed").alias("changed")))
+    # A row for each carrier and month or for each file: one file holds them all.
+    _write_batch(totals.repartition(1), path, batch_id)
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id}")
+
+
 def latest_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row written by the greatest batch id."""
     best = F.max(F.struct("batch_id", *[c for c in df.columns if c not in keys and c != "batch_id"]))
@@ -104,19 +126,20 @@ def _accepted(stream: DataFrame) -> DataFrame:
 
 def start_carrier_months(stream: DataFrame, out: str, checkpoint: str, threshold: float = DEFAULT_DELAY_THRESHOLD,
                          available_now: bool = True) -> StreamingQuery:
-    """Stateful carrier-month sums; each batch emits only the (period, carrier) rows it changed.
+    """Running carrier-month sums; each batch emits only the (period, carrier) rows it changed.
 
     A late file updates its own period's rows.  No watermark: a file may land
-    months after its period, so state is kept per period and carrier, a
+    months after its period, so totals are kept per period and carrier, a
     bounded key space (carriers x months).
     """
-    agg = (_accepted(stream).groupBy(*PERIOD, F.col("Reporting_Airline").alias("reporting_airline"))
-           .agg(*_partial_aggs(threshold)))
+    keys = PERIOD + ["reporting_airline"]
+    flights = _accepted(stream).select(*PERIOD, F.col("Reporting_Airline").alias("reporting_airline"), "Cancelled", "ArrDelay")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{out}/carrier_updates", batch_id)
+        totals = _add_to_totals(batch.groupBy(*keys).agg(*_partial_aggs(threshold)), f"{out}/carrier_totals", batch_id, keys)
+        _write_batch(totals.where("changed").drop("changed"), f"{out}/carrier_updates", batch_id)
 
-    return _start(agg, sink, checkpoint, available_now, "update")
+    return _start(flights, sink, checkpoint, available_now)
 
 
 def carrier_months(spark: SparkSession, out: str) -> DataFrame:

@@ -63,3 +63,16 @@ def test_carrier_and_month_streams_equal_the_batch_tables(spark, small, scratch)
     assert months.count() == want_m.count()
     assert months.agg(F.sum("scheduled_flights")).first()[0] == want_m.agg(F.sum("scheduled_flights")).first()[0]
     assert intake.season_summaries(spark, f"{scratch}/m").count() == summaries.season_summary(want_m).count()
+
+
+def test_a_batch_of_a_summary_stream_reads_its_flights_once(spark, small, scratch):
+    rows = spark.read.parquet(f"{small}/flight_rows.parquet")
+    files = sorted(r.source_file for r in rows.select("source_file").distinct().collect())[:4]
+    _land(spark, small, f"{scratch}/landing", files, 0)
+    for name, start in (("carriers", intake.start_carrier_months),):
+        stream = intake.flight_stream(spark, f"{scratch}/landing/*", rows.schema, max_files_per_trigger=2)
+        query = start(stream, f"{scratch}/{name}", f"{scratch}/{name}-progress")
+        intake.run_to_end(query)
+        assert sum(p["numInputRows"] for p in query.recentProgress) == rows.where(F.col("source_file").isin(files)).count()
+        # Progress is kept in small totals, not in a state store for each shuffle partition.
+        assert all(not p["stateOperators"] for p in query.recentProgress)
