@@ -33,8 +33,8 @@ def flight_stream(spark: SparkSession, source: str, schema, max_files_per_trigge
             .option("latestFirst", "false").parquet(source))
 
 
-def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, output_mode: str = "append") -> StreamingQuery:
-    w = df.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+    w = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
@@ -151,12 +151,12 @@ def carrier_months(spark: SparkSession, out: str) -> DataFrame:
 
 def start_month_summaries(stream: DataFrame, out: str, checkpoint: str, threshold: float = DEFAULT_DELAY_THRESHOLD,
                           available_now: bool = True) -> StreamingQuery:
-    """Per (period, file) sums kept in state; each batch restates its months and their years' seasons.
+    """Running sums per period and file; each batch restates its months and their years' seasons.
 
     A file's rows all belong to its own period, so a batch touches only the
-    periods of the files it carried.  Month rows are re-derived from every
-    file row of those periods, and season rows from the latest month rows of
-    their years.
+    periods of the files it carried.  Month rows are re-derived from the
+    totals of every file of those periods, and season rows from the month
+    rows of their years.
     """
     classified = validation.classify_flights(stream)
     ok = F.size(validation.REASONS) == 0
@@ -168,40 +168,38 @@ def start_month_summaries(stream: DataFrame, out: str, checkpoint: str, threshol
     accepted = F.col("_ok")
     cancelled, delay = F.col("Cancelled"), F.col("ArrDelay")
     result = accepted & ~cancelled & delay.isNotNull()
-    per_file = typed.groupBy(*PERIOD, "source_file").agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(accepted).alias("scheduled_flights"),
-        F.count_if(accepted & ~cancelled).alias("operated_flights"),
-        F.count_if(result).alias("arrival_result_flights"),
-        F.count_if(result & (delay >= F.lit(float(threshold)))).alias("delayed_flights"),
-        F.count_if(accepted & cancelled).alias("cancelled_flights"),
-        F.sum(F.when(result, delay)).alias("arrival_delay_sum"))
+    keys = PERIOD + ["source_file"]
+    sums = [F.count_if(accepted).alias("scheduled_flights"),
+            F.count_if(accepted & ~cancelled).alias("operated_flights"),
+            F.count_if(result).alias("arrival_result_flights"),
+            F.count_if(result & (delay >= F.lit(float(threshold)))).alias("delayed_flights"),
+            F.count_if(accepted & cancelled).alias("cancelled_flights"),
+            F.sum(F.when(result, delay)).alias("arrival_delay_sum")]
+    names = ["scheduled_flights", "operated_flights", "arrival_result_flights", "delayed_flights", "cancelled_flights",
+             "arrival_delay_sum"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _write_batch(batch, f"{out}/file_rows", batch_id)
-        touched = batch.select(*PERIOD).distinct()
-        files = latest_by_key(spark.read.parquet(f"{out}/file_rows"), PERIOD + ["source_file"])
-        files = files.join(touched, PERIOD, "left_semi")
-        sums = [F.sum(c).alias(c) for c in ["scheduled_flights", "operated_flights", "arrival_result_flights",
-                                            "delayed_flights", "cancelled_flights", "arrival_delay_sum"]]
-        months = files.groupBy(*PERIOD).agg(
-            *sums, F.count_if(F.col("input_rows") > 0).alias("files_with_rows"))
-        _write_batch(months, f"{out}/month_rows", batch_id)
-        years = touched.select("report_year").distinct()
-        current = month_summaries(spark, out).join(years, "report_year", "left_semi")
-        seasons = summaries.season_summary(current.drop("restatements"))
-        _write_batch(seasons, f"{out}/season_rows", batch_id)
-
-    return _start(per_file, sink, checkpoint, available_now, "update")
+        files = _add_to_totals(batch.groupBy(*keys).agg(*sums), f"{out}/file_totals", batch_id, keys)
+        months = files.groupBy(*PERIOD).agg(*[F.sum(c).alias(c) for c in names], F.count(F.lit(1)).alias("files_with_rows"),
+                                            F.max("changed").alias("changed"))
+        _write_batch(months.where("changed").drop("changed"), f"{out}/month_rows", batch_id)
+        years = files.where("changed").select("report_year").distinct()
+        current = _current_months(months.join(years, "report_year", "left_semi"))
+        _write_batch(summaries.season_summary(current.drop("restatements")), f"{out}/season_rows", batch_id)
+
+    return _start(typed, sink, checkpoint, available_now)
+
+
+def _current_months(latest: DataFrame) -> DataFrame:
+    rows = latest.where(F.col("scheduled_flights") > 0)
+    m = _finish(rows.withColumn("season", season_of("report_month")), PERIOD + ["season"])
+    r = rows.select(*PERIOD, (F.col("files_with_rows") - 1).cast("bigint").alias("restatements"))
+    return m.join(r, PERIOD)
 
 
 def month_summaries(spark: SparkSession, out: str) -> DataFrame:
     """Current month rows with their season and how many later files restated them."""
-    latest = latest_by_key(spark.read.parquet(f"{out}/month_rows"), PERIOD).where(F.col("scheduled_flights") > 0)
-    m = _finish(latest.withColumn("season", season_of("report_month")), PERIOD + ["season"])
-    r = latest.select(*PERIOD, (F.col("files_with_rows") - 1).cast("bigint").alias("restatements"))
-    return m.join(r, PERIOD)
+    return _current_months(latest_by_key(spark.read.parquet(f"{out}/month_rows"), PERIOD))
 
 
 def season_summaries(spark: SparkSession, out: str) -> DataFrame:

@@ -69,7 +69,7 @@ def test_a_batch_of_a_summary_stream_reads_its_flights_once(spark, small, scratc
     rows = spark.read.parquet(f"{small}/flight_rows.parquet")
     files = sorted(r.source_file for r in rows.select("source_file").distinct().collect())[:4]
     _land(spark, small, f"{scratch}/landing", files, 0)
-    for name, start in (("carriers", intake.start_carrier_months),):
+    for name, start in (("months", intake.start_month_summaries), ("carriers", intake.start_carrier_months)):
         stream = intake.flight_stream(spark, f"{scratch}/landing/*", rows.schema, max_files_per_trigger=2)
         query = start(stream, f"{scratch}/{name}", f"{scratch}/{name}-progress")
         intake.run_to_end(query)
