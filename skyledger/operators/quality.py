@@ -105,11 +105,15 @@ def schema_check_rows(columns: list[str]) -> list[tuple[str, bool, int]]:
 def duplicate_flight_rows(raw: DataFrame) -> DataFrame:
     """Per source file: rows, distinct rows over all columns (NULLs equal) and the repeats.
 
-    Identical rows are first counted as one group each; Spark combines them
-    in every task before the shuffle, so a heavily repeated row costs one
-    partial row per task.
+    Rows are told apart by the SHA-256 of all their values, each with its
+    length, so only 32 bytes of a row are shuffled.  Identical rows are first
+    counted as one group each; Spark combines them in every task before the
+    shuffle, so a heavily repeated row costs one partial row per task.
     """
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    values = [F.col(c).cast("string") for c in raw.columns]
+    fields = [F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]
+    rows = raw.select("source_file", F.unhex(F.sha2(F.concat(*fields), 256)).alias("_row"))
+    groups = rows.groupBy("source_file", "_row").agg(F.count(F.lit(1)).alias("_n"))
     per_file = groups.groupBy("source_file").agg(F.sum("_n").cast("bigint").alias("rows"),
                                                  F.count(F.lit(1)).alias("distinct_rows"))
     return per_file.select("source_file", "rows", "distinct_rows",
