@@ -45,11 +45,12 @@ def schedule_features(flights: DataFrame) -> DataFrame:
 
 
 def _feature_stages(categorical: list[str] = CATEGORICAL) -> list:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
+    # One indexer for all columns counts their values in one pass.
+    idx = StringIndexer(inputCols=categorical, outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical],
                         outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep")
     asm = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + ["f_log_distance"], outputCol="features")
-    return idx + [ohe, asm]
+    return [idx, ohe, asm]
 
 
 def delay_labels(flights: DataFrame, threshold: float = DEFAULT_DELAY_THRESHOLD) -> DataFrame:

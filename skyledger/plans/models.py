@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import models
 from skyledger.plans.inputs import StageInputs
-from skyledger.plans.storage import shared_dir
+from skyledger.plans.storage import materialize, shared_dir
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or f"{shared_dir(spark)}/models/{name}-{uuid.uuid4().hex}"
 
 
+FLIGHT_COLUMNS = ["report_year", "report_month", "source_file", "Reporting_Airline", "Flight_Number_Reporting_Airline", "FlightDate",
+                  "Origin", "Dest", "CRSDepTime", "DayOfWeek", "Distance", "Cancelled", "ArrDelay"]
+
+
+def _flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted flights with the columns that models use, written once: a fit reads them several times."""
+    return materialize(StageInputs(spark, folder).accepted_flights.select(*FLIGHT_COLUMNS), "model-flights")
+
+
 def _save(model, scored: DataFrame, out: str, score_col: str) -> None:
     model.write().overwrite().save(f"{out}/model")
     keep = ["report_year", "report_month", "source_file", "Reporting_Airline", "Flight_Number_Reporting_Airline",
@@ -43,8 +52,8 @@ def cancellation_risk_model(spark: SparkSession, folder: str, out_dir: str | Non
 
 def arrival_delay_regressor(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Arrival delay minutes; model MAE against the training-median baseline. Saves the model."""
-    flights = StageInputs(spark, folder).accepted_flights
+    flights = _flights(spark, folder)
     model, predicted = models.fit_regressor(models.regression_labels(flights))
     out = _out(spark, out_dir, "arrival_delay_regressor")
     model.write().overwrite().save(f"{out}/model")
-    return models.regressor_quality(predicted)
+    return models.regressor_quality(materialize(predicted.select("split", "label", "prediction"), "predictions"))
