@@ -43,11 +43,11 @@ def arrival_delay_classifier(spark: SparkSession, folder: str, out_dir: str | No
 
 def cancellation_risk_model(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Chance that a scheduled flight is cancelled; quality per split. Saves the model and test scores."""
-    flights = StageInputs(spark, folder).accepted_flights
+    flights = _flights(spark, folder)
     model, scored = models.fit_classifier(models.cancellation_labels(flights), models.CANCELLATION_CATEGORICAL,
                                           reg=0.03)
     _save(model, scored, _out(spark, out_dir, "cancellation_risk_model"), "score")
-    return models.classifier_quality(scored)
+    return models.classifier_quality(materialize(scored.select("split", "label", "score"), "scores"))
 
 
 def arrival_delay_regressor(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
