@@ -1,7 +1,8 @@
 """Continuous validation and summaries of flight files as they land.
 
-Flight rows are read with Spark's file stream source, oldest file first;
-``max_files_per_trigger`` bounds each micro-batch.  Progress lives in the
+Flight rows are read with Spark's file stream source, oldest file first; each
+micro-batch is bounded by a number of files, or by their size, so that a
+backlog of many small files takes few batches.  Progress lives in the
 checkpoint folder, so a restarted query resumes with the next unprocessed
 file and processes each file exactly once.
 
@@ -27,10 +28,15 @@ from skyledger.operators import quality, summaries, validation
 from skyledger.operators.validation import PERIOD
 
 
-def flight_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw flight rows of the Parquet files landing under ``source``, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", "false").parquet(source))
+def flight_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int = 1,
+                  max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Raw flight rows of the Parquet files landing under ``source``, oldest first.
+
+    A micro-batch takes up to ``max_files_per_trigger`` files or, if given,
+    whole files of up to ``max_bytes_per_trigger`` together, and at least one.
+    """
+    bound = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_bytes_per_trigger else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schema).option(*bound).option("latestFirst", "false").parquet(source)
 
 
 def _start(df: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:

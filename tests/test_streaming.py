@@ -76,3 +76,15 @@ def test_a_batch_of_a_summary_stream_reads_its_flights_once(spark, small, scratc
         assert sum(p["numInputRows"] for p in query.recentProgress) == rows.where(F.col("source_file").isin(files)).count()
         # Progress is kept in small totals, not in a state store for each shuffle partition.
         assert all(not p["stateOperators"] for p in query.recentProgress)
+
+
+def test_a_backlog_is_taken_in_batches_by_size(spark, small, scratch):
+    rows = spark.read.parquet(f"{small}/flight_rows.parquet")
+    files = sorted(r.source_file for r in rows.select("source_file").distinct().collect())[:6]
+    _land(spark, small, f"{scratch}/landing", files, 0)
+    for size, batches in ((1_000_000_000, 1), (1, 6)):
+        stream = intake.flight_stream(spark, f"{scratch}/landing/*", rows.schema, max_bytes_per_trigger=size)
+        query = intake.start_flight_intake(stream, f"{scratch}/{size}", f"{scratch}/{size}-progress")
+        intake.run_to_end(query)
+        assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == batches
+        assert {r.source_file for r in intake.intake_counts(spark, f"{scratch}/{size}").collect()} == set(files)
