@@ -32,7 +32,7 @@ from skyledger.operators import enrichment, quality, serving, summaries, validat
 from skyledger.operators.validation import PERIOD
 from skyledger.operators.sizing import checked_broadcast
 from skyledger.operators.versions import latest_records
-from skyledger.plans.storage import materialize
+from skyledger.plans.storage import materialize, unsorted_partitions
 from skyledger.sources.ledger import append_records, read_ledger
 
 
@@ -198,7 +198,8 @@ def build_flight_silver(spark: SparkSession, raw: DataFrame, checksums: DataFram
     sums = checked_broadcast(sums)
     files, sums = sums, sums.drop("file_year", "file_month")
     raw = raw.join(sums.select("source_file"), "source_file", "left_semi")
-    classified = validation.classify_flights(raw)
+    # Written once: the records and both tables read the outcome instead of validating every row again.
+    classified = materialize(validation.classify_flights(raw), "classified")
     records = quality.flight_quality_record(classified).cache()
     bad = records.where(F.col("input_rows") != F.col("accepted_rows") + F.col("rejected_rows")).count()
     if bad:
@@ -209,9 +210,10 @@ def build_flight_silver(spark: SparkSession, raw: DataFrame, checksums: DataFram
     accepted = validation.type_accepted(validation.accepted_raw(classified).join(sums, "source_file"),
                                         ["flight_source_sha256"])
     rejected = validation.flight_rejects(raw, classified).join(sums, "source_file")
-    for name, df in (("accepted", accepted), ("rejected", rejected)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
-         .parquet(f"{store}/silver/{name}"))
+    with unsorted_partitions(spark):
+        for name, df in (("accepted", accepted), ("rejected", rejected)):
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+             .parquet(f"{store}/silver/{name}"))
     _check_written(spark, store, records, sums)
     rec = (files.join(records, "source_file", "left")
            .select(F.lit(None).cast("bigint").alias("run_id"), F.lit("silver").alias("stage"), "source_file",
@@ -307,7 +309,8 @@ def build_enriched(spark: SparkSession, store: str, airport_sha256: str, now: da
     airports = validation.unique_airports(
         spark.read.parquet(f"{store}/airports/accepted/source_sha256={airport_sha256}"))
     enriched = enrichment.enrich_flights(flights, airports).withColumn("airport_source_sha256", F.lit(airport_sha256))
-    enriched.write.mode("append").partitionBy(*ENRICHED_KEYS).parquet(f"{store}/enriched")
+    with unsorted_partitions(spark):
+        enriched.write.mode("append").partitionBy(*ENRICHED_KEYS).parquet(f"{store}/enriched")
     written = spark.read.schema(enriched.schema).parquet(f"{store}/enriched").join(checked_broadcast(todo.select(*ENRICHED_KEYS)), ENRICHED_KEYS, "left_semi")
     coverage = materialize(quality.enrichment_coverage(written, airports.count()), "coverage")
     before = flights.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_before"))

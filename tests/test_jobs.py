@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from skyledger.operators import serving, summaries
 from skyledger.plans import builds, jobs, operations
@@ -118,3 +119,18 @@ def test_ledger_read_fails_on_extra_field(spark, scratch):
     spark.createDataFrame([("{\"run_id\": 1, \"extra\": 2}",)], "value string").write.text(path)
     with pytest.raises(Exception, match="wrong fields"):
         read_ledger(spark, path).collect()
+
+
+def test_flights_are_not_sorted_to_be_written_by_file(spark, small, scratch, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        seen[path.removeprefix(scratch)] = int(spark.conf.get(setting, "0"))
+        return write(self, path, *args, **kwargs)
+
+    before = spark.conf.get(setting, "0")
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    builds.run_all(spark, small, scratch, through="enriched")
+    assert all(seen[path] > 1 for path in ("/silver/accepted", "/silver/rejected", "/enriched"))
+    assert spark.conf.get(setting, "0") == before
+    assert all(r.passed for r in jobs.enrichment_readback(spark, scratch).collect())
