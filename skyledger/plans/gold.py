@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,32 +17,38 @@ ANALYTICS_TABLES = ["month_summary", "season_summary", "airport_summary", "airpo
                     "route_summary", "cancellation_summary", "route_scores", "airport_scores"]
 
 
-def tables_from_cells(cells: DataFrame, attributes: DataFrame) -> dict[str, DataFrame]:
-    """The eight month-level tables, all rolled up from one set of flight cells."""
-    months = summaries.month_summary_from_cells(cells)
-    airports = summaries.airport_summary_from_cells(cells, attributes)
-    connectivity = summaries.airport_connectivity_from_cells(cells, attributes)
-    routes = summaries.route_summary_from_cells(cells, attributes)
+def tables_from_cells(cells: DataFrame, attributes: DataFrame,
+                      keep: Callable[[DataFrame, str], DataFrame] = lambda table, name: table) -> dict[str, DataFrame]:
+    """The eight month-level tables, all rolled up from one set of flight cells.
+
+    Each table goes through ``keep`` with its name before others use it; ``materialize`` there computes every table only once.
+    """
+    months = keep(summaries.month_summary_from_cells(cells), "month_summary")
+    airports = keep(summaries.airport_summary_from_cells(cells, attributes), "airport_summary")
+    connectivity = keep(summaries.airport_connectivity_from_cells(cells, attributes), "airport_connectivity")
+    routes = keep(summaries.route_summary_from_cells(cells, attributes), "route_summary")
     return {
         "month_summary": months,
-        "season_summary": summaries.season_summary(months),
+        "season_summary": keep(summaries.season_summary(months), "season_summary"),
         "airport_summary": airports,
         "airport_connectivity": connectivity,
         "route_summary": routes,
-        "cancellation_summary": summaries.cancellation_summary_from_cells(cells),
-        "route_scores": scores.route_scores(routes),
-        "airport_scores": scores.airport_scores(airports, connectivity),
+        "cancellation_summary": keep(summaries.cancellation_summary_from_cells(cells), "cancellation_summary"),
+        "route_scores": keep(scores.route_scores(routes), "route_scores"),
+        "airport_scores": keep(scores.airport_scores(airports, connectivity), "airport_scores"),
     }
 
 
-def month_records(cells: DataFrame, threshold: float = DEFAULT_DELAY_THRESHOLD) -> DataFrame:
+def month_records(cells: DataFrame, threshold: float = DEFAULT_DELAY_THRESHOLD, built: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per period: input flights, carrier totals, rows of each summary table, the threshold and the score formulas.
 
     ``cells`` are the flight cells that the tables are rolled up from.  Each table's rows are counted from the table
-    itself; a season row counts once for every month that it includes.
+    itself, which ``built`` has if it is there already; a season row counts once for every month that it includes.
     """
-    no_airports = cells.sparkSession.createDataFrame([], "code string, name string, latitude double, longitude double")
-    tables = {n: t for n, t in tables_from_cells(cells, no_airports).items() if n != "season_summary"}
+    if built is None:
+        no_airports = cells.sparkSession.createDataFrame([], "code string, name string, latitude double, longitude double")
+        built = tables_from_cells(cells, no_airports)
+    tables = {n: t for n, t in built.items() if n != "season_summary"}
     rows = None
     for name, table in tables.items():
         counted = table.groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("rows")).select(*PERIOD, F.lit(name).alias("name"), "rows")

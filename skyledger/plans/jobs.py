@@ -200,7 +200,7 @@ def build_flight_silver(spark: SparkSession, raw: DataFrame, checksums: DataFram
     raw = raw.join(sums.select("source_file"), "source_file", "left_semi")
     # Written once: the records and both tables read the outcome instead of validating every row again.
     classified = materialize(validation.classify_flights(raw), "classified")
-    records = quality.flight_quality_record(classified).cache()
+    records = materialize(quality.flight_quality_record(classified), "quality-records")
     bad = records.where(F.col("input_rows") != F.col("accepted_rows") + F.col("rejected_rows")).count()
     if bad:
         raise CheckFailed("input rows differ from accepted plus rejected rows")
@@ -225,7 +225,6 @@ def build_flight_silver(spark: SparkSession, raw: DataFrame, checksums: DataFram
                    F.lit(utc_now(now)).cast("timestamp").alias("processed_at"))
            .withColumn("run_id", F.xxhash64("stage", "source_file", "flight_source_sha256", "processed_at")))
     append_records(rec, f"{store}/ledger")
-    records.unpersist()
     return records
 
 
@@ -441,6 +440,11 @@ def _record_rows(table: DataFrame, name: str, store: str, now: datetime | None)
      .write.mode("append").json(f"{store}/records/gold"))
 
 
+def _store_gold(table: DataFrame, path: str) -> None:
+    """Append a Gold table by version, with the rows of a month in few files however many tasks made them."""
+    table.hint("rebalance", *[F.col(c) for c in PERIOD]).write.mode("append").partitionBy(*GOLD_PARTITIONS).parquet(path)
+
+
 def build_carrier_gold(spark: SparkSession, store: str, threshold: int = DEFAULT_DELAY_THRESHOLD,
                        now: datetime | None = None, files: DataFrame | None = None) -> DataFrame:
     """Carrier summary of the periods to rebuild: invariants first, then write, record, read back.
@@ -448,18 +452,15 @@ def build_carrier_gold(spark: SparkSession, store: str, threshold: int = DEFAULT
     ``files`` limits the run to periods that its ``source_file`` values make stale.
     """
     flights, todo, periods = _gold_input(spark, store, "carrier_gold", threshold, files)
-    flights = flights.select(*PERIOD, "Reporting_Airline", "Cancelled", "ArrDelay").persist()
-    summary = summaries.carrier_summary(flights, threshold).persist()
+    summary = materialize(summaries.carrier_summary(flights, threshold), "carrier-summary")
     if not periods.isEmpty():
         _raise_on_failed(quality.carrier_invariant_violations(flights, summary), "carrier invariants")
     _check_unwritten(spark, f"{store}/carrier_gold", periods, GOLD_PARTITIONS)
     table = summary.join(checked_broadcast(periods), PERIOD)
-    table.write.mode("append").partitionBy(*GOLD_PARTITIONS).parquet(f"{store}/carrier_gold")
+    _store_gold(table, f"{store}/carrier_gold")
     _record_rows(table, "carrier_summary", store, now)
     # A file without accepted flights has no carriers to sum up, so its stage is not recorded as done.
     append_records(_gold_records("carrier_gold", todo.where(F.col("input_rows") > 0), now), f"{store}/ledger")
-    summary.unpersist()
-    flights.unpersist()
     return gold_readback(spark, store, threshold)
 
 
@@ -487,30 +488,29 @@ def build_analytics_gold(spark: SparkSession, store: str, threshold: int = DEFAU
     from skyledger.plans.gold import month_records, tables_from_cells
 
     flights, todo, periods = _gold_input(spark, store, "analytics_gold", threshold, files)
-    cells = summaries.flight_cells(flights, threshold).persist()
-    built = tables_from_cells(cells, checked_broadcast(materialize(_stored_attributes(flights), "airports")))
+    cells = materialize(summaries.flight_cells(flights, threshold), "cells")
+    # Each table is computed once: scores, checks, the store and the records read what was written.
+    built = tables_from_cells(cells, checked_broadcast(materialize(_stored_attributes(flights), "airports")), materialize)
     _raise_on_failed(quality.gold_reconciliation(flights.select("Cancelled"), built), "analytics reconciliation")
     for name, df in built.items():
         if name == "season_summary":
             continue
         _check_unwritten(spark, f"{store}/gold/{name}", periods, GOLD_PARTITIONS)
-        table = df.join(checked_broadcast(periods), PERIOD).persist()
-        table.write.mode("append").partitionBy(*GOLD_PARTITIONS).parquet(f"{store}/gold/{name}")
+        table = df.join(checked_broadcast(periods), PERIOD)
+        _store_gold(table, f"{store}/gold/{name}")
         _record_rows(table, name, store, now)
-        table.unpersist()
     sources = (latest_records(ledger(spark, store).where(F.col("stage") == "enriched")).where(F.col("input_rows") > 0)
                .groupBy(*PERIOD).agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in ("flight_source_sha256", "airport_source_sha256")]))
-    (month_records(cells, threshold).join(checked_broadcast(periods.select(*PERIOD, "version_sha256")), PERIOD).join(sources, PERIOD)
+    (month_records(cells, threshold, built).join(checked_broadcast(periods.select(*PERIOD, "version_sha256")), PERIOD).join(sources, PERIOD)
      .withColumn("processed_at", F.lit(utc_now(now)).cast("timestamp")).write.mode("append").json(f"{store}/records/months"))
     append_records(_gold_records("analytics_gold", todo, now), f"{store}/ledger")
     years = periods.select("report_year").distinct()
     stored_months = current_gold(spark, store, "gold/month_summary", threshold).join(years, "report_year")
-    seasons = summaries.season_summary(stored_months).withColumn("delay_threshold_minutes", F.lit(int(threshold))).persist()
+    seasons = summaries.season_summary(stored_months).withColumn("delay_threshold_minutes", F.lit(int(threshold)))
+    seasons = materialize(seasons, "seasons")
     (seasons.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_year", "delay_threshold_minutes").parquet(f"{store}/gold/season_summary"))
     _record_rows(seasons, "season_summary", store, now)
-    seasons.unpersist()
-    cells.unpersist()
     stored = []
     for n in built:
         df = (_read_gold(spark, f"{store}/gold/season_summary", threshold) if n == "season_summary"

@@ -134,3 +134,25 @@ def test_flights_are_not_sorted_to_be_written_by_file(spark, small, scratch, mon
     assert all(seen[path] > 1 for path in ("/silver/accepted", "/silver/rejected", "/enriched"))
     assert spark.conf.get(setting, "0") == before
     assert all(r.passed for r in jobs.enrichment_readback(spark, scratch).collect())
+
+
+def test_months_of_stored_tables_are_not_scattered_over_files(spark, scratch):
+    rows = spark.range(0, 240, 1, 12).selectExpr("2024 AS report_year", "CAST(id % 6 AS int) AS report_month", "'v' AS version_sha256",
+                                                 "15 AS delay_threshold_minutes", "id")
+    jobs._store_gold(rows, f"{scratch}/table")
+    stored = spark.read.parquet(f"{scratch}/table")
+    assert stored.select(F.input_file_name()).distinct().count() == 6
+    assert sorted(r.id for r in stored.collect()) == list(range(240))
+
+
+def test_each_analytics_table_is_computed_once(spark, small):
+    from skyledger.plans import gold
+    inputs, kept = StageInputs(spark, small), {}
+
+    def keep(table, name):
+        assert name not in kept
+        kept[name] = spark.createDataFrame([], table.schema)
+        return kept[name]
+
+    built = gold.tables_from_cells(inputs.cells, inputs.airport_attributes, keep)
+    assert built == kept and set(kept) == set(gold.ANALYTICS_TABLES)
