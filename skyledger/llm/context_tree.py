@@ -10,7 +10,8 @@ score is the log10 probability of its bytes and its end.
 Neither the model nor the words of the corpus are ever sent to every task.  Documents
 lie in chunks; a chunk asks only for the contexts and words that occur in it.  Its request
 is one row per bucket of keys, with the sorted keys packed into a few bytes each, so a
-shuffle moves far less than the texts have places.
+shuffle moves far less than the texts have places.  The answer holds values alone, in the
+order of the keys, which the chunk finds in its texts again.
 
 A-Z is lower-cased.  A null text is empty: it has one token, its end.
 """
@@ -92,6 +93,13 @@ def _sum_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nd
     return key, np.bincount(at, np.concatenate(counts), len(key)).astype(np.int64)
 
 
+def _by_bucket(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts sorted keys into their buckets, words first, and each key's bucket in that order."""
+    bucket = np.where(key < 0, -1 - (-key) % BUCKETS, (key >> (8 * (DEPTH - 1))) % BUCKETS)
+    order = np.argsort(bucket, kind="stable")
+    return order, bucket[order]
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     shift = np.ones_like(x)
     for k in range(8):
@@ -196,16 +204,20 @@ class ShortContexts:
 
 
 def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compressed slices of each chunk's documents, so that texts take as little room in a shuffle as in their table."""
+    """Compressed, numbered slices of each chunk's documents, so that texts take as little room in a shuffle as in their table."""
+    chunk, number = None, 0
     for batch in batches:
         chunks = batch.column(0).to_numpy()
         edges = np.flatnonzero(np.concatenate([[True], chunks[1:] != chunks[:-1], [True]])) if len(chunks) else []
         for a, b in zip(edges[:-1], edges[1:]):
+            if chunks[a] != chunk:
+                chunk, number = chunks[a], 0
             for x, y, _, _ in text_slices(batch.column("text").slice(a, b - a)):
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                     out.write_batch(batch.slice(a + x, y - x))
-                yield pa.record_batch([pa.array([chunks[a]]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["chunk", "documents"])
+                yield pa.record_batch([pa.array([chunk]), pa.array([number]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["chunk", "slice", "documents"])
+                number += 1
 
 
 def _unpack_texts(column: pa.Array) -> Iterator[pa.Table]:
@@ -214,26 +226,29 @@ def _unpack_texts(column: pa.Array) -> Iterator[pa.Table]:
 
 
 def _requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct context and word keys of each chunk by bucket, with how often training texts have them."""
-    chunk, keys, counts = None, [], []
+    """Distinct context and word keys of each chunk by bucket, with how often training texts have them.
+
+    A chunk that is read in several pieces makes a request for each, named by its first slice.
+    """
+    chunk, start, following, keys, counts = None, 0, 0, [], []
 
     def request() -> pa.RecordBatch:
         key, n = _sum_counts(keys, counts)
-        bucket = np.where(key < 0, -1 - (-key) % BUCKETS, (key >> (8 * (DEPTH - 1))) % BUCKETS)
-        order = np.argsort(bucket, kind="stable")
-        edges = np.flatnonzero(np.diff(bucket[order], prepend=-BUCKETS - 1, append=BUCKETS))
+        order, bucket = _by_bucket(key)
+        edges = np.flatnonzero(np.diff(bucket, prepend=-BUCKETS - 1, append=BUCKETS))
         parts = [order[a:b] for a, b in zip(edges[:-1], edges[1:])]
-        return pa.record_batch([pa.array(np.full(len(parts), chunk)), pa.array(bucket[order][edges[:-1]]), pa.array([len(x) for x in parts], pa.int64()),
+        return pa.record_batch([pa.array(np.full(len(parts), chunk)), pa.array(np.full(len(parts), start)), pa.array(bucket[edges[:-1]]), pa.array([len(x) for x in parts], pa.int64()),
                                 pa.array([pack_keys(key[x]) for x in parts], pa.binary()), pa.array([pack(n[x]) for x in parts], pa.binary())],
-                               ["chunk", "bucket", "size", "keys", "counts"])
+                               ["chunk", "start", "bucket", "size", "keys", "counts"])
 
     merged = 0
     for batch in batches:
-        for at_chunk, texts in zip(batch.column(0).to_pylist(), _unpack_texts(batch.column(1))):
-            if at_chunk != chunk and keys:
-                yield request()
-                keys, counts, merged = [], [], 0
-            chunk = at_chunk
+        for at_chunk, number, texts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _unpack_texts(batch.column(2))):
+            if (at_chunk, number) != (chunk, following):
+                if keys:
+                    yield request()
+                chunk, start, keys, counts, merged = at_chunk, number, [], [], 0
+            following = number + 1
             training = ~texts.column("held_out").to_numpy()
             for x, y, data, offsets in text_slices(texts.column("text")):
                 learn = training[x:y]
@@ -259,29 +274,57 @@ def _add_up(part: pa.Table) -> pa.Table:
 
 
 def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-    """The requests of some chunks for one bucket, with the values of their keys."""
+    """For the requests of some chunks for one bucket, the values of their keys, in the order of the keys."""
     bucket, size, keys, values = (known.column(c)[0].as_py() for c in ("bucket", "size", "keys", "values"))
     keys, values = unpack_keys(keys, size), unpack(values, size, _value_kind(bucket))
     found = [pack(values[np.searchsorted(keys, unpack_keys(k.as_py(), n.as_py()))]) for k, n in zip(asked.column("keys"), asked.column("size"))]
-    return asked.select(["chunk", "bucket", "size", "keys"]).append_column("values", pa.array(found, pa.binary()))
+    return asked.select(["chunk", "start", "bucket", "size"]).append_column("values", pa.array(found, pa.binary()))
+
+
+def _distinct(keys: list[np.ndarray]) -> np.ndarray:
+    """Distinct keys in order; sorting them is several times faster than NumPy's hashing where most keys differ."""
+    keys = np.sort(np.concatenate(keys))
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
+
+
+def _distinct_keys(slices: pa.ChunkedArray) -> np.ndarray:
+    """The context and word keys that these slices have asked for, in order."""
+    known, fresh = np.array([_END_WORD]), []
+    for texts in _unpack_texts(slices):
+        for _, _, data, offsets in text_slices(texts.column("text")):
+            fresh.append(_distinct([context_keys(data, offsets)[0], word_keys(data, offsets)[0]]))
+            if sum(map(len, fresh)) > 0.5 * len(known) + 1_000_000:
+                known, fresh = _distinct([known, *fresh]), []
+    return _distinct([known, *fresh])
 
 
-def _lookup(answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in order, and their values."""
-    keys = np.concatenate([np.zeros(0, np.int64), *(unpack_keys(r["keys"], r["size"]) for r in answers)])
-    values = np.concatenate([np.zeros(0, np.int64), *(unpack(r["values"], r["size"], _value_kind(r["bucket"])) for r in answers)])
-    order = np.argsort(keys)
-    return keys[order], values[order]
+def _values_of(keys: np.ndarray, answers: list[dict]) -> np.ndarray:
+    """The values of sorted keys, all of them words or all contexts, from the answers for their buckets."""
+    order, _ = _by_bucket(keys)
+    found = [unpack(r["values"], r["size"], _value_kind(r["bucket"])) for r in sorted(answers, key=lambda r: r["bucket"])]
+    values = np.empty(len(keys), found[0].dtype if found else np.int64)
+    values[order] = np.concatenate(found) if found else values
+    return values
 
 
 def _score_chunk(slices: pa.Table, answers: pa.Table, unseen: float) -> pa.Table:
-    """Score a chunk's texts with the answers to its request; ``unseen`` is the log10 probability of a word that training texts lack."""
-    answers = answers.to_pylist()
-    keys, chance = _lookup([r for r in answers if r["bucket"] >= 0])
-    words, count = _lookup([r for r in answers if r["bucket"] < 0])
+    """Score a chunk's texts with the answers to its requests; ``unseen`` is the log10 probability of a word that training texts lack."""
+    number, start = slices.column("slice").to_numpy(), answers.column("start").to_numpy()
+    starts = np.unique(start)
+    request = np.searchsorted(starts, number, "right") - 1
+    return pa.concat_tables([_score_slices(slices.column("documents").filter(pa.array(request == i)), answers.filter(pa.array(start == first)).to_pylist(), unseen)
+                             for i, first in enumerate(starts)])
+
+
+def _score_slices(slices: pa.ChunkedArray, answers: list[dict], unseen: float) -> pa.Table:
+    """Score the texts that made one request."""
+    keys = _distinct_keys(slices)
+    words, keys = np.split(keys, [np.searchsorted(keys, 0)])
+    chance = _values_of(keys, [r for r in answers if r["bucket"] >= 0])
+    count = _values_of(words, [r for r in answers if r["bucket"] < 0])
     value, end = np.log10(count + 1) + unseen, np.searchsorted(words, _END_WORD)
     scored = []
-    for texts in _unpack_texts(slices.column("documents")):
+    for texts in _unpack_texts(slices):
         columns: list[list] = [[] for _ in range(4)]
         for _, _, data, offsets in text_slices(texts.column("text")):
             contexts, first = context_keys(data, offsets)
@@ -315,8 +358,8 @@ def score_documents(documents: DataFrame, held_out_fold: int = 2, folds: int = 7
     texts = materialize(documents.select(
         F.floor(F.monotonically_increasing_id() / CHUNK_ROWS).cast("bigint").alias("chunk"), "doc_id", "text",
         (fold == held_out_fold).alias("held_out"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
-        .mapInArrow(_pack_texts, "chunk bigint, documents binary"), "chunks")
-    asked = materialize(texts.mapInArrow(_requests, "chunk bigint, bucket bigint, size bigint, keys binary, counts binary"), "requests")
+        .mapInArrow(_pack_texts, "chunk bigint, slice bigint, documents binary"), "chunks")
+    asked = materialize(texts.mapInArrow(_requests, "chunk bigint, start bigint, bucket bigint, size bigint, keys binary, counts binary"), "requests")
     groups = parts = max(1, -(-asked.select("chunk").distinct().count() // FAN))
     part = F.pmod(F.xxhash64("chunk"), F.lit(groups)).alias("part")
     counts = asked.select("bucket", part, "size", "keys", "counts")
@@ -355,8 +398,8 @@ def score_documents(documents: DataFrame, held_out_fold: int = 2, folds: int = 7
     values = (contexts.groupBy("bucket").applyInArrow(chances, "bucket bigint, size bigint, keys binary, values binary")
               .union(counts.filter("bucket < 0").select("bucket", "size", "keys", F.col("counts").alias("values")))
               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<bigint>"))))
-    answers = (asked.select("chunk", "bucket", part, "size", "keys").groupBy("bucket", "part").cogroup(values.groupBy("bucket", "part"))
-               .applyInArrow(_answer, "chunk bigint, bucket bigint, size bigint, keys binary, values binary"))
+    answers = (asked.select("chunk", "start", "bucket", part, "size", "keys").groupBy("bucket", "part").cogroup(values.groupBy("bucket", "part"))
+               .applyInArrow(_answer, "chunk bigint, start bigint, bucket bigint, size bigint, values binary"))
     kind = "doc_id {}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, bits_per_byte double".format(
         documents.schema["doc_id"].dataType.simpleString())
     scored = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(lambda a, b: _score_chunk(a, b, unseen), kind)
