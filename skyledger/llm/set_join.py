@@ -8,9 +8,10 @@ Relations between sets keep the work near the size of the index:
 
 * Equal sets are one entry, whatever the number of copies.
 * Lists with equal members are one list, so documents that share a passage meet once, not once a shingle.
-* Every list has a leader.  Members are first compared with leaders only, and a member
-  linked to a leader takes over its answers: two members of one leader's group are known
-  to be connected and are never compared.
+* Members are first compared with leaders only: with one in each list, then, where a list
+  still has several groups, with about as many as the square root of its members.  Members
+  linked to a leader are known to be connected and are never compared, so a large group
+  of near copies costs few pairs.
 * Lists whose members have one leader are skipped as blocks.  In the others each pair from
   different groups is looked at, unless sizes or positions in the list already rule it out.
 * A set carries the parity of its keys in ``MARKS`` cells.  Two sets differ in at least as
@@ -37,8 +38,6 @@ from skyledger.llm.text_arrays import LOWER, SpanHashes, mix, owners, text_slice
 from skyledger.plans.storage import materialize
 
 SHINGLE = 5
-#: How often groups are joined through their leaders before the pairs that are left are compared.
-LEADER_ROUNDS = 1
 #: Shingles counted this often are frequent.  An input partition reports those that it has more than once.
 FREQUENT = 8
 #: At most this many frequent shingles are sent to the tasks, the most frequent first.  They only order the keys.
@@ -252,11 +251,28 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _open_entries(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """Entries with the ``group`` that ``links`` put their set in, of the lists where more than one group meets."""
+    """Entries with the ``group`` that ``links`` put their set in and the ``size`` of their list, of lists where more than one group meets."""
     group = components(links).select(F.col("node").alias("set"), F.col("component").alias("group"))
     grouped = entries.join(group, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).filter("_a <> _b").select("key")
-    return grouped.join(mixed, "key", "left_semi")
+    mixed = (grouped.groupBy("key").agg(F.min("group").alias("_a"), F.max("group").alias("_b"), F.count(F.lit(1)).alias("size"))
+             .filter("_a <> _b").select("key", "size"))
+    return grouped.join(mixed, "key")
+
+
+def _leads() -> Column:
+    """Whether an entry's set is a leader of its list, as about the square root of ``size`` members are.
+
+    A leader of one list also leads the smaller lists that it is in.
+    """
+    return F.pmod(F.xxhash64("set"), F.lit(1 << 20)) * F.sqrt("size") < (1 << 20)
+
+
+def _meeting(one: DataFrame, other: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of sets from different groups that share a list and can reach the similarity."""
+    once = F.col("x.set") < F.col("y.set") if one is other else F.lit(True)
+    return (one.alias("x").join(other.alias("y"), (F.col("x.key") == F.col("y.key")) & once & (F.col("x.group") != F.col("y.group"))
+                                & _near_places(percent) & _near_marks("x", "y", FOLDED, percent))
+            .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -299,29 +315,19 @@ def _grouped(documents: DataFrame, percent: int) -> DataFrame:
     # All sets have their keys in one order, so the first key of equal lists is the same one in each member.
     entries = materialize(shared.groupBy(F.col("list").alias("key"), "set", "n_shingles").agg(F.min("place").alias("place")), "shared-entries")
 
-    def with_leaders(entries: DataFrame, turn: int) -> DataFrame:
-        """Pairs of each group's first set in a list and the first of all there, in an order that changes by turn."""
-        order = F.struct(F.xxhash64("set", F.lit(turn)).alias("order"), "set", "n_shingles", "place")
-        heads = entries.groupBy("key", "group").agg(F.min(order).alias("x"))
-        head = heads.groupBy("key").agg(F.min("x").alias("y"))
-        return (heads.join(head, "key").filter((F.col("x.set") != F.col("y.set")) & _near_places(percent))
-                .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct())
-
-    led = materialize(verified(with_leaders(entries.withColumn("group", F.col("set")), 0)), "leader-links")
-    # The more is known to be connected, the fewer pairs are left: groups meet through their leaders first.
-    open_ = materialize(_open_entries(entries, led), "open-entries")
-    for turn in range(1, LEADER_ROUNDS + 1):
-        more = materialize(verified(with_leaders(open_, turn)), "leader-links")
-        if more.isEmpty():
-            break
-        led = led.union(more)
-        open_ = materialize(_open_entries(entries, led), "open-entries")
-    open_ = open_.join(sets.select("set", _folded_marks().alias("marks")), "set")
-    x, y = open_.alias("x"), open_.alias("y")
-    pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.group") != F.col("y.group"))
-                    & _near_places(percent) & _near_marks("x", "y", FOLDED, percent))
-             .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
-    links = led.union(verified(pairs))
+    # The more is known to be connected, the fewer pairs are left: members meet their leaders first.
+    head = entries.groupBy("key").agg(F.min(F.struct(F.xxhash64("set").alias("order"), "set", "n_shingles", "place")).alias("y"))
+    pairs = (entries.alias("x").join(head, "key").filter((F.col("x.set") != F.col("y.set")) & _near_places(percent))
+             .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct())
+    led = materialize(verified(pairs), "leader-links")
+    open_ = _open_entries(entries, led).join(sets.select("set", _folded_marks().alias("marks")), "set")
+    open_ = materialize(open_, "open-entries")
+    led = led.union(materialize(verified(_meeting(open_.filter(_leads()), open_, percent)), "leader-links"))
+    # Groups only grow, so lists of one group stay out.
+    open_ = materialize(_open_entries(open_.drop("group", "size"), led), "open-entries")
+    # Leaders have met all members.
+    left = open_.filter(~_leads())
+    links = led.union(verified(_meeting(left, left, percent)))
 
     name = lambda c: sets.select(F.col("set").alias(c), place.alias(f"row_{c}"))
     found = components(links.join(name("a"), "a").join(name("b"), "b").select(F.col("row_a").alias("a"), F.col("row_b").alias("b")))
