@@ -198,18 +198,10 @@ def _whole_sets(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(keys))
 
 
-def _linked(percent: int):
-    """Whether two whole sets reach the similarity."""
-
-    def linked(one: pa.Array, other: pa.Array) -> pa.Array:
-        out = np.zeros(len(one), bool)
-        for i, (x, y) in enumerate(zip(one, other)):
-            x, y = x.values.to_numpy(), y.values.to_numpy()
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out[i] = 100 * both >= percent * (len(x) + len(y) - both) and both > 0
-        return pa.array(out)
-
-    return linked
+def _linked(percent: int) -> Column:
+    """Whether the whole sets ``keys_a`` and ``keys_b`` reach the similarity."""
+    both = F.size(F.array_intersect("keys_a", "keys_b"))
+    return (both > 0) & (100 * both >= percent * (F.size("keys_a") + F.size("keys_b") - both))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
@@ -226,7 +218,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, percent:
     whole = materialize(texts.join(owner, "text_key").select("set", F.arrow_udf(_whole_sets, "array<bigint>")("text").alias("keys")), "near-sets")
     return (near.join(whole.select(F.col("set").alias("a"), F.col("keys").alias("keys_a")), "a")
             .join(whole.select(F.col("set").alias("b"), F.col("keys").alias("keys_b")), "b")
-            .filter(F.arrow_udf(_linked(percent), "boolean")("keys_a", "keys_b")).select("a", "b").distinct())
+            .filter(_linked(percent)).select("a", "b").distinct())
 
 
 def components(links: DataFrame) -> DataFrame:
